@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.operators.joins import lookup_join
+from quadrel.operators.joins import keyed_join
 
 
 def count_with_zeros(
@@ -32,7 +32,7 @@ def count_with_zeros(
     on = list(on)
     measure = F.count(F.col(counted)) if counted else F.count(F.lit(1))
     counts = child.groupBy(*on).agg(measure.alias(name))
-    joined = lookup_join(parent, counts, on, "left")
+    joined = keyed_join(parent, counts, on, "left")
     return joined.select(
         *parent.columns, F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
     )

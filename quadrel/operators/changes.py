@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadrel.operators.joins import lookup_join
+from quadrel.operators.joins import keyed_join, lookup_join
 
 _MATCHED = "__matched"
 _VALUE = "__value"
@@ -31,14 +31,18 @@ def insert_select(target: DataFrame, rows: DataFrame) -> DataFrame:
     return target.unionByName(conform(rows, target.schema))
 
 
-def insert_missing(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def insert_missing(
+    target: DataFrame, rows: DataFrame, key: Sequence[str], rows_unique: bool = False
+) -> DataFrame:
     """Appends the ``rows`` whose key does not yet occur in ``target``.
 
-    Running it again with the same rows adds nothing.
+    Running it again with the same rows adds nothing.  With ``rows_unique``
+    (one row per key in ``rows``) the test is a plain shuffle anti join.
     """
     key = list(key)
     existing = target.select(*key).distinct()
-    new = lookup_join(rows, existing, key, "left_anti")
+    join = keyed_join if rows_unique else lookup_join
+    new = join(rows, existing, key, "left_anti")
     return target.unionByName(conform(new, target.schema))
 
 
@@ -83,6 +87,7 @@ def update_lookup(
     value: Column | str,
     default=None,
     source_unique: bool = False,
+    target_unique: bool = False,
 ) -> DataFrame:
     """``UPDATE target SET column = COALESCE((SELECT value ...), default)``.
 
@@ -90,7 +95,9 @@ def update_lookup(
     a NULL value gets ``default`` (NULL when ``default`` is None).  Like a
     scalar subquery, a key with several ``source`` rows is an error; pass
     ``source_unique=True`` when ``source`` is unique by construction (a
-    ``groupBy`` on ``key``) to skip that check.
+    ``groupBy`` on ``key``) to skip that check, and ``target_unique=True``
+    when ``target`` has one row per key, which makes the join a plain
+    shuffle join.
     """
     key = list(key)
     value = F.col(value) if isinstance(value, str) else value
@@ -98,7 +105,8 @@ def update_lookup(
         lookup = source.select(*key, value.alias(_VALUE))
     else:
         lookup = _checked_unique(source, key, value)
-    joined = lookup_join(target, lookup, key, "left")
+    join = keyed_join if target_unique else lookup_join
+    joined = join(target, lookup, key, "left")
     new = F.col(_VALUE)
     if default is not None:
         new = F.coalesce(new, F.lit(default))
@@ -117,15 +125,18 @@ def update_from(
     key: Sequence[str],
     column: str,
     expression: Column,
+    target_unique: bool = False,
 ) -> DataFrame:
     """``UPDATE target SET column = expression FROM source WHERE keys match``.
 
     Only matched rows change; the others keep their value.  ``source`` must be
-    unique on ``key``; ``expression`` may use columns of both tables.
+    unique on ``key``; ``expression`` may use columns of both tables.  With
+    ``target_unique`` the join is a plain shuffle join.
     """
     key = list(key)
     flagged = source.withColumn(_MATCHED, F.lit(True))
-    joined = lookup_join(target, flagged, key, "left")
+    join = keyed_join if target_unique else lookup_join
+    joined = join(target, flagged, key, "left")
     dtype = target.schema[column].dataType
     changed = F.when(F.col(_MATCHED), expression).otherwise(F.col(column))
     return joined.select(

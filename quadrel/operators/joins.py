@@ -144,6 +144,19 @@ def lookup_join(
     return salted_join(fact, dim, on, how)
 
 
+def keyed_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Joins two tables that are both unique on ``on``.
+
+    With at most one row per key on each side no key can be hot, so a plain
+    shuffle join is balanced; nothing is measured and Spark's adaptive
+    execution may still switch to a broadcast once the shuffle sizes are
+    known.
+    """
+    return left.join(right, list(on), how)
+
+
 def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Joins on every column name the two tables share, each emitted once.
 
@@ -157,7 +170,11 @@ def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
 
 
 def not_in_anti_join(
-    left: DataFrame, right: DataFrame, left_col: str, right_col: str
+    left: DataFrame,
+    right: DataFrame,
+    left_col: str,
+    right_col: str,
+    left_unique: bool = False,
 ) -> DataFrame:
     """``left WHERE left_col NOT IN (SELECT right_col FROM right)``.
 
@@ -172,25 +189,39 @@ def not_in_anti_join(
     is_empty = values.select(F.count(F.lit(1)) == F.lit(0)).scalar()
     has_null = values.select(F.count(F.lit(1)) > F.count(F.col(left_col))).scalar()
     known = values.where(F.col(left_col).isNotNull()).distinct()
-    absent = lookup_join(left, known, [left_col], "left_anti")
+    absent = _key_join(left, known, [left_col], "left_anti", left_unique)
     return absent.where(is_empty | (~has_null & F.col(left_col).isNotNull()))
 
 
-def semi_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` with at least one match in ``right``, each kept once."""
+def _key_join(left, keys, on, how, left_unique):
+    if left_unique:
+        return keyed_join(left, keys, on, how)
+    return lookup_join(left, keys, on, how)
+
+
+def semi_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_unique: bool = False
+) -> DataFrame:
+    """Rows of ``left`` with at least one match in ``right``, each kept once.
+
+    ``right`` is reduced to its distinct keys first.  Pass ``left_unique``
+    when ``left`` has one row per key: the join is then a plain shuffle join.
+    """
     on = list(on)
     keys = right.select(*on).where(_all_known(on)).distinct()
-    return lookup_join(left, keys, on, "left_semi")
+    return _key_join(left, keys, on, "left_semi", left_unique)
 
 
-def anti_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def anti_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_unique: bool = False
+) -> DataFrame:
     """Rows of ``left`` with no match in ``right`` (``NOT EXISTS``).
 
     NULL keys never match, so a NULL on either side is simply no match.
     """
     on = list(on)
     keys = right.select(*on).where(_all_known(on)).distinct()
-    return lookup_join(left, keys, on, "left_anti")
+    return _key_join(left, keys, on, "left_anti", left_unique)
 
 
 def _all_known(cols: Sequence[str]) -> Column:
@@ -201,14 +232,18 @@ def _all_known(cols: Sequence[str]) -> Column:
 
 
 def match_flag(
-    left: DataFrame, right: DataFrame, on: Sequence[str], flag: str
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    flag: str,
+    left_unique: bool = False,
 ) -> DataFrame:
     """``left`` with a boolean column telling whether ``right`` has its key."""
     on = list(on)
     keys = (
         right.select(*on).where(_all_known(on)).distinct().withColumn(flag, F.lit(True))
     )
-    joined = lookup_join(left, keys, on, "left")
+    joined = _key_join(left, keys, on, "left", left_unique)
     return joined.select(
         *left.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag)
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.operators.joins import lookup_join
+from quadrel.operators.joins import keyed_join, lookup_join
 
 
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def divide(
         F.count_distinct(F.col(member)).alias("__reached")
     )
     ids = candidates.select(candidate).distinct()
-    joined = lookup_join(ids, reached, [candidate], "left")
+    joined = keyed_join(ids, reached, [candidate], "left")
     return joined.where(F.coalesce(F.col("__reached"), F.lit(0)) == size).select(
         candidate
     )

@@ -47,7 +47,7 @@ def append_dept_instructors(
 
 def enroll_instructors(student: DataFrame, instructor: DataFrame) -> DataFrame:
     """Adds each instructor whose id is no student id as a zero-credit student."""
-    return insert_missing(student, _as_students(instructor), ["id"])
+    return insert_missing(student, _as_students(instructor), ["id"], rows_unique=True)
 
 
 def insert_missing_dept_instructors(
@@ -55,7 +55,7 @@ def insert_missing_dept_instructors(
 ) -> DataFrame:
     """Adds one department's instructors as students, skipping existing ids."""
     mine = instructor.where(F.col("dept_name") == F.lit(dept))
-    return insert_missing(student, _as_students(mine), ["id"])
+    return insert_missing(student, _as_students(mine), ["id"], rows_unique=True)
 
 
 def remove_instructor_students(student: DataFrame, instructor: DataFrame) -> DataFrame:
@@ -74,13 +74,15 @@ def delete_failing_high_credit_students(
 def set_attempted_credits(student: DataFrame, takes: DataFrame, course: DataFrame) -> DataFrame:
     """Sets every stored total to attempted credits, 0 when there are none."""
     totals = attempted_credits(takes, course, "c_sum")
-    return update_lookup(student, totals, ["id"], "tot_cred", "c_sum", 0, source_unique=True)
+    return update_lookup(student, totals, ["id"], "tot_cred", "c_sum", 0, source_unique=True,
+                         target_unique=True)
 
 
 def recompute_credits(student: DataFrame, takes: DataFrame, course: DataFrame) -> DataFrame:
     """Sets every stored total to earned credits, 0 when nothing is earned."""
     totals = earned_credits(takes, course)
-    return update_lookup(student, totals, ["id"], "tot_cred", "earned", 0, source_unique=True)
+    return update_lookup(student, totals, ["id"], "tot_cred", "earned", 0, source_unique=True,
+                         target_unique=True)
 
 
 def recompute_credits_nullable(
@@ -88,7 +90,8 @@ def recompute_credits_nullable(
 ) -> DataFrame:
     """Sets every stored total to earned credits, NULL when nothing is earned."""
     totals = earned_credits(takes, course)
-    return update_lookup(student, totals, ["id"], "tot_cred", "earned", None, source_unique=True)
+    return update_lookup(student, totals, ["id"], "tot_cred", "earned", None, source_unique=True,
+                         target_unique=True)
 
 
 def recompute_salaries(
@@ -99,7 +102,7 @@ def recompute_salaries(
     new = linear(base, rate, F.coalesce(F.col("sec_cnt"), F.lit(0)))
     return update_lookup(
         instructor, counts.select("id", new.alias("new_salary")), ["id"], "salary",
-        "new_salary", base, source_unique=True,
+        "new_salary", base, source_unique=True, target_unique=True,
     )
 
 
@@ -111,6 +114,7 @@ def raise_salary_per_section(
     return update_from(
         instructor, counts, ["id"], "salary",
         F.col("salary") + F.lit(amount) * F.col("sec_cnt"),
+        target_unique=True,
     )
 
 

@@ -17,6 +17,7 @@ from quadrel.functions.columns import coalesce_default, earns_credit, linear
 from quadrel.operators.aggregates import count_with_zeros, min_max, rows_at_max
 from quadrel.operators.joins import (
     anti_join,
+    keyed_join,
     lookup_join,
     match_flag,
     natural_join,
@@ -145,13 +146,13 @@ def students_credit_not_in_set(
 
 def students_who_instruct(student: DataFrame, instructor: DataFrame) -> DataFrame:
     """Students whose id is also an instructor id, each once."""
-    return semi_join(student, instructor, ["id"])
+    return semi_join(student, instructor, ["id"], left_unique=True)
 
 
 def instructor_student_credits(instructor: DataFrame, student: DataFrame) -> DataFrame:
     """Each instructor's stored total as a student, NULL if not a student."""
     ids = instructor.select("id")
-    return lookup_join(ids, student.select("id", "tot_cred"), ["id"], "left")
+    return keyed_join(ids, student.select("id", "tot_cred"), ["id"], "left")
 
 
 # ---------------------------------------------------------------- enrollments
@@ -220,7 +221,7 @@ def orphan_enrollments(
 
 def students_without_enrollment(student: DataFrame, takes: DataFrame) -> DataFrame:
     """Students with no enrollment at all."""
-    return anti_join(student, takes, ["id"])
+    return anti_join(student, takes, ["id"], left_unique=True)
 
 
 def enrollment_details_for_year(
@@ -311,7 +312,7 @@ def top_attempted_credit_students(takes: DataFrame, course: DataFrame) -> DataFr
 
 
 def _stored_with(student: DataFrame, totals: DataFrame, how: str) -> DataFrame:
-    return lookup_join(student.select("id", "tot_cred"), totals, ["id"], how)
+    return keyed_join(student.select("id", "tot_cred"), totals, ["id"], how)
 
 
 def credits_matching(student: DataFrame, takes: DataFrame, course: DataFrame) -> DataFrame:
@@ -411,7 +412,7 @@ def section_enrollment_all(course_section: DataFrame, takes: DataFrame) -> DataF
     """Every catalog section with its enrollment, empty sections as 0."""
     sections = course_section.select(*SECTION_KEY)
     counts = section_counts(takes)
-    joined = lookup_join(sections, counts, list(SECTION_KEY), "left")
+    joined = keyed_join(sections, counts, list(SECTION_KEY), "left")
     return joined.select(
         *SECTION_KEY, coalesce_default("student_count", 0).cast("bigint").alias("student_count")
     )
@@ -447,7 +448,9 @@ def sections_never_enrolled(course_section: DataFrame, takes: DataFrame) -> Data
 def unstaffed_sections(course_section: DataFrame, teaches: DataFrame) -> DataFrame:
     """Catalog sections without any named instructor."""
     named = teaches.where(F.col("id").isNotNull())
-    return anti_join(course_section.select(*SECTION_KEY), named, list(SECTION_KEY))
+    return anti_join(
+        course_section.select(*SECTION_KEY), named, list(SECTION_KEY), left_unique=True
+    )
 
 
 # ---------------------------------------------------------------- teaching
@@ -488,7 +491,7 @@ def idle_instructors(
 ) -> DataFrame:
     """A department's instructors who never taught (``NOT EXISTS``): id, name."""
     mine = instructor.where(F.col("dept_name") == F.lit(dept)).select("id", "name")
-    return anti_join(mine, teaches, ["id"])
+    return anti_join(mine, teaches, ["id"], left_unique=True)
 
 
 def idle_instructor_ids(
@@ -503,7 +506,7 @@ def idle_instructors_not_in(
 ) -> DataFrame:
     """As :func:`idle_instructors` with ``NOT IN``: a NULL teaching id empties it."""
     mine = instructor.where(F.col("dept_name") == F.lit(dept)).select("id", "name")
-    return not_in_anti_join(mine, teaches, "id", "id")
+    return not_in_anti_join(mine, teaches, "id", "id", left_unique=True)
 
 
 def instructors_teaching_all(

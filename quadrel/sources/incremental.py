@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrel.operators.joins import lookup_join
+from quadrel.operators.joins import keyed_join, lookup_join
 from quadrel.schemas import ENROLLMENT_KEY, TAKES
 from quadrel.sources.storage import read_written
 
@@ -29,7 +29,7 @@ def new_enrollments(table: DataFrame, batch: DataFrame) -> DataFrame:
     rows = batch.select(*TAKES.fieldNames()).dropDuplicates(list(ENROLLMENT_KEY))
     years = rows.select("year").distinct()
     present = lookup_join(table.select(*ENROLLMENT_KEY), years, ["year"], "left_semi")
-    return lookup_join(rows, present.distinct(), list(ENROLLMENT_KEY), "left_anti")
+    return keyed_join(rows, present.distinct(), list(ENROLLMENT_KEY), "left_anti")
 
 
 def append_enrollments(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
