@@ -247,3 +247,31 @@ def match_flag(
     return joined.select(
         *left.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag)
     )
+
+
+def scalar_lookup(
+    outer: DataFrame, inner: DataFrame, on: Sequence[str], value: str, name: str | None = None
+) -> DataFrame:
+    """``outer`` with ``(SELECT value FROM inner WHERE inner.key = outer.key)``.
+
+    One value per outer row: NULL when ``inner`` has no row for the key, and
+    a failed query when it has several, as a scalar subquery in SQL.  The
+    subquery is decorrelated into an aggregation of ``inner`` by key and a
+    left join, so it runs as two shuffles however many outer rows there are.
+    """
+    on = list(on)
+    name = name or value
+    grouped = inner.groupBy(*on).agg(
+        F.count(F.lit(1)).alias("__n"), F.first(F.col(value)).alias("__v")
+    )
+    checked = grouped.select(
+        *on,
+        F.when(
+            F.col("__n") > 1,
+            F.raise_error(F.lit("scalar subquery returned more than one row")),
+        )
+        .otherwise(F.col("__v"))
+        .cast(inner.schema[value].dataType)
+        .alias(name),
+    )
+    return outer.join(checked, on, "left")

@@ -8,12 +8,11 @@ stored rows and a rerun after a stop resumes from the last finished step.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrel.functions.columns import linear
+from quadrel.operators.joins import keyed_join
 from quadrel.operators.changes import (
     delete_where,
     insert_missing,
@@ -22,7 +21,12 @@ from quadrel.operators.changes import (
     update_lookup,
 )
 from quadrel.plans import reports
-from quadrel.plans.enrollment import attempted_credits, earned_credits, sections_taught
+from quadrel.plans.enrollment import (
+    attempted_credits,
+    credit_totals,
+    earned_credits,
+    sections_taught,
+)
 from quadrel.schemas import INSTRUCTOR, STUDENT
 from quadrel.sources.storage import is_committed, read_written, write_new
 
@@ -121,25 +125,6 @@ def raise_salary_per_section(
 # ---------------------------------------------------------------- the run
 
 
-@dataclass(frozen=True)
-class RunStep:
-    name: str
-    kind: str  # "student", "instructor" or "report"
-
-
-# The maintenance steps in order: enroll instructors, delete them again,
-# audit, recompute credits, audit again, recompute salaries, list instructors.
-MAINTENANCE_STEPS: tuple[RunStep, ...] = (
-    RunStep("enroll_instructors", "student"),
-    RunStep("remove_instructor_students", "student"),
-    RunStep("credits_matching", "report"),
-    RunStep("recompute_credits", "student"),
-    RunStep("credit_mismatches", "report"),
-    RunStep("recompute_salaries", "instructor"),
-    RunStep("first_instructors", "report"),
-)
-
-
 def _stored(spark: SparkSession, path: str, build, schema=None) -> DataFrame:
     """Reads the step stored at ``path``, computing and storing it first if needed."""
     if not is_committed(spark, path):
@@ -158,26 +143,46 @@ def maintenance_run(
 ) -> dict[str, DataFrame]:
     """Runs the maintenance steps in order, each seeing the previous ones.
 
-    Every step's table or report is stored under ``run_dir/<step>``.  A step
-    already committed there is read instead of recomputed, so rerunning with
-    the same ``run_dir`` after a stop resumes where it stopped and ends with
-    the same tables.  Returns every step's stored result by name.
+    The steps: enroll instructors as students, delete zero-credit students
+    who are instructors, report totals that match attempted credits, set
+    totals to earned credits, report remaining mismatches, recompute
+    salaries, list the first instructors.
+
+    Attempted and earned credits depend only on enrollments and the catalog,
+    not on the student table being changed, so they are computed once, in one
+    pass over the enrollments, and stored as the first step.  Every step's
+    table or report is stored under ``run_dir/<step>``; a step already
+    committed there is read instead of recomputed, so rerunning with the same
+    ``run_dir`` after a stop resumes where it stopped and ends with the same
+    tables.  Returns every step's stored result by name.
     """
-    out: dict[str, DataFrame] = {}
     path = lambda step: f"{run_dir.rstrip('/')}/{step}"
+    totals = _stored(spark, path("credit_totals"), lambda: credit_totals(takes, course))
+    attempted = totals.select("id", F.col("attempted").alias("c_sum"))
+    earned = totals.select("id", "earned")
+    out: dict[str, DataFrame] = {}
     s1 = _stored(spark, path("enroll_instructors"),
                  lambda: enroll_instructors(student, instructor), STUDENT)
     out["enroll_instructors"] = s1
     s2 = _stored(spark, path("remove_instructor_students"),
                  lambda: remove_instructor_students(s1, instructor), STUDENT)
     out["remove_instructor_students"] = s2
-    out["credits_matching"] = _stored(spark, path("credits_matching"),
-                                      lambda: reports.credits_matching(s2, takes, course))
-    s4 = _stored(spark, path("recompute_credits"),
-                 lambda: recompute_credits(s2, takes, course), STUDENT)
+    out["credits_matching"] = _stored(
+        spark, path("credits_matching"),
+        lambda: keyed_join(s2.select("id", "tot_cred"), attempted, ["id"])
+        .where(F.col("tot_cred") == F.col("c_sum")),
+    )
+    s4 = _stored(
+        spark, path("recompute_credits"),
+        lambda: update_lookup(s2, earned, ["id"], "tot_cred", "earned", 0,
+                              source_unique=True, target_unique=True),
+        STUDENT,
+    )
     out["recompute_credits"] = s4
-    out["credit_mismatches"] = _stored(spark, path("credit_mismatches"),
-                                       lambda: reports.credit_mismatches(s4, takes, course))
+    out["credit_mismatches"] = _stored(
+        spark, path("credit_mismatches"),
+        lambda: reports.mismatches_against(s4, earned.withColumnRenamed("earned", "sum")),
+    )
     i6 = _stored(spark, path("recompute_salaries"),
                  lambda: recompute_salaries(instructor, teaches), INSTRUCTOR)
     out["recompute_salaries"] = i6

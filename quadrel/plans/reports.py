@@ -22,6 +22,7 @@ from quadrel.operators.joins import (
     match_flag,
     natural_join,
     not_in_anti_join,
+    scalar_lookup,
     semi_join,
 )
 from quadrel.operators.ordering import sort_rows, top_n
@@ -151,8 +152,7 @@ def students_who_instruct(student: DataFrame, instructor: DataFrame) -> DataFram
 
 def instructor_student_credits(instructor: DataFrame, student: DataFrame) -> DataFrame:
     """Each instructor's stored total as a student, NULL if not a student."""
-    ids = instructor.select("id")
-    return keyed_join(ids, student.select("id", "tot_cred"), ["id"], "left")
+    return scalar_lookup(instructor.select("id"), student, ["id"], "tot_cred")
 
 
 # ---------------------------------------------------------------- enrollments
@@ -344,7 +344,15 @@ def earned_credit_mismatches_inner(
 
 def credit_mismatches(student: DataFrame, takes: DataFrame, course: DataFrame) -> DataFrame:
     """Students whose stored total differs from earned credits (0 if none), by id."""
-    rows = _stored_with(student, earned_credits(takes, course, "sum"), "left")
+    return mismatches_against(student, earned_credits(takes, course, "sum"))
+
+
+def mismatches_against(student: DataFrame, earned: DataFrame) -> DataFrame:
+    """Students whose known stored total differs from ``earned.sum`` (NULL as 0), by id.
+
+    ``earned`` holds one row per id with a ``sum`` column.
+    """
+    rows = _stored_with(student, earned, "left")
     rows = rows.select("id", "tot_cred", coalesce_default("sum", 0).cast("bigint").alias("sum"))
     return sort_rows(rows.where(F.col("tot_cred") != F.col("sum")), "id")
 

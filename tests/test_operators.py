@@ -12,6 +12,7 @@ from quadrel.operators.joins import (
     natural_join,
     not_in_anti_join,
     salted_join,
+    scalar_lookup,
 )
 from quadrel.operators.ordering import top_n
 from quadrel.operators.setops import divide, except_distinct
@@ -161,3 +162,12 @@ def test_update_from_changes_matched_rows_only(spark):
     src = spark.createDataFrame([("1", 2), ("3", 1)], "id string, n bigint")
     got = update_from(t, src, ["id"], "c", F.col("c") + 100 * F.col("n"))
     assert_same_rows(spark_rows(got), [("1", 205), ("2", 6), ("3", None)])
+
+
+def test_scalar_lookup_gives_null_or_fails_on_several(spark):
+    outer = spark.createDataFrame([("1",), ("2",), ("2",)], "id string")
+    inner = spark.createDataFrame([("1", 7), ("3", 9)], "id string, v int")
+    assert_same_rows(spark_rows(scalar_lookup(outer, inner, ["id"], "v")),
+                     [("1", 7), ("2", None), ("2", None)])
+    with pytest.raises(Exception):
+        scalar_lookup(outer, inner.unionByName(inner), ["id"], "v").collect()
