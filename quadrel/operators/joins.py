@@ -118,7 +118,8 @@ def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str) ->
     )
     joined = fact_salted.join(dim_salted, on + [_SALT], how).drop(_SALT)
     if how in ("left_semi", "left_anti"):
-        return joined.select(*fact.columns)
+        # As in a plain using-column join: the keys first, then the rest.
+        return joined.select(*on, *[c for c in fact.columns if c not in on])
     return joined
 
 
