@@ -59,37 +59,50 @@ def broadcast_size_ok(
     return row["rows"] <= max_rows and (row["bytes"] or 0) <= max_bytes
 
 
-def _hot_keys(fact: DataFrame, on: list[str]) -> tuple[list, int]:
-    """Keys of ``fact`` carrying more rows than one shuffle partition should.
+def _hot_keys(source: DataFrame, on: list[str]) -> list:
+    """Keys of ``source`` carrying more rows than one shuffle partition should.
 
     A key is hot when it holds more than ``rows / shuffle partitions`` rows;
     there can be at most as many hot keys as shuffle partitions, so the list
-    that comes back to the driver is bounded.  Returns the hot keys with the
-    number of salt values each needs, and the per-task row target.
+    that comes back to the driver is bounded.  Each hot key comes with the
+    number of salt values it needs.  The total is an uncorrelated scalar
+    subquery over the same per-key counts, so the counts are shuffled once
+    and the whole measurement is one Spark job.
     """
-    spark = fact.sparkSession
+    spark = source.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    counts = fact.groupBy(*on).agg(F.count(F.lit(1)).alias("__rows"))
-    total = counts.agg(F.sum("__rows")).first()[0] or 0
-    target = max(1, total // max(1, partitions))
-    hot = (
+    counts = source.groupBy(*on).agg(F.count(F.lit(1)).alias("__rows"))
+    total = counts.select(F.sum("__rows")).scalar()
+    target = F.greatest(F.lit(1), F.floor(total / F.lit(max(1, partitions))))
+    return (
         counts.where(F.col("__rows") > target)
-        .select(*on, F.ceil(F.col("__rows") / F.lit(target)).cast("int").alias(_SALTS))
+        .select(*on, F.ceil(F.col("__rows") / target).cast("int").alias(_SALTS))
         .collect()
     )
-    return hot, target
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: Sequence[str],
+    how: str,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
     """Shuffle join of ``fact`` with ``dim`` (unique on ``on``), hot keys salted.
 
     Each hot key's fact rows are spread over ``n`` salt values by a hash of the
     whole row (deterministic, so a retried task sees the same split); its
     single ``dim`` row is copied ``n`` times.  Other keys keep salt 0.  No row
     is dropped or duplicated in the result.
+
+    Hot keys are found by counting rows per key of ``key_source`` (default
+    ``fact``).  Pass a cheaper frame with the same key distribution, such as
+    the raw table under a ``distinct``, so that finding them does not compute
+    ``fact`` a second time.
     """
     on = list(on)
-    hot_rows, _ = _hot_keys(fact, on)
+    source = fact if key_source is None else key_source
+    hot_rows = _hot_keys(source.select(*on), on)
     if not hot_rows:
         return fact.join(dim, on, how)
     spark = fact.sparkSession
@@ -131,18 +144,21 @@ def lookup_join(
     *,
     max_rows: int = BROADCAST_MAX_ROWS,
     max_bytes: int = BROADCAST_MAX_BYTES,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Joins ``fact`` to ``dim``, whose rows are unique on ``on``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, with
     ``fact`` on the left.  Output columns are as ``fact.join(dim, on, how)``.
+    ``key_source`` is passed on to :func:`salted_join` when ``dim`` is too
+    large to broadcast.
     """
     if how not in LOOKUP_HOWS:
         raise ValueError(f"lookup_join supports {LOOKUP_HOWS}, not {how!r}")
     on = list(on)
     if broadcast_size_ok(dim, max_rows, max_bytes):
         return fact.join(F.broadcast(dim), on, how)
-    return salted_join(fact, dim, on, how)
+    return salted_join(fact, dim, on, how, key_source)
 
 
 def keyed_join(

@@ -40,9 +40,16 @@ def teaching_assignments(teaches: DataFrame) -> DataFrame:
     return teaches.distinct()
 
 
-def _with_credits(rows: DataFrame, course: DataFrame) -> DataFrame:
-    """Enrollment rows joined to their catalog course's credits."""
-    return lookup_join(rows, course.select("course_id", "credits"), ["course_id"])
+def _with_credits(rows: DataFrame, course: DataFrame, takes: DataFrame) -> DataFrame:
+    """Enrollment rows (derived from ``takes``) joined to their course's credits.
+
+    Should the catalog be too large to broadcast, hot courses are found by
+    counting course ids of the raw ``takes``, which only reads that column,
+    rather than by computing the distinct ``rows`` twice.
+    """
+    return lookup_join(
+        rows, course.select("course_id", "credits"), ["course_id"], key_source=takes
+    )
 
 
 def attempted_credits(takes: DataFrame, course: DataFrame, name: str = "credit_sum") -> DataFrame:
@@ -51,20 +58,20 @@ def attempted_credits(takes: DataFrame, course: DataFrame, name: str = "credit_s
     One row per ``takes`` id with at least one enrollment in a catalog
     course; NULL credits add nothing, so the sum is NULL when all are NULL.
     """
-    rows = _with_credits(enrollment_keys(takes), course)
+    rows = _with_credits(enrollment_keys(takes), course, takes)
     return rows.groupBy("id").agg(F.sum("credits").alias(name))
 
 
 def earned_credits(takes: DataFrame, course: DataFrame, name: str = "earned") -> DataFrame:
     """``(id, name)``: credits over a student's enrollments that earn credit."""
     passed = takes.where(earns_credit("grade")).select(*ENROLLMENT_KEY).distinct()
-    rows = _with_credits(passed, course)
+    rows = _with_credits(passed, course, takes)
     return rows.groupBy("id").agg(F.sum("credits").alias(name))
 
 
 def credit_totals(takes: DataFrame, course: DataFrame) -> DataFrame:
     """``(id, attempted, earned)`` in one pass over the enrollments."""
-    rows = _with_credits(enrollments(takes), course)
+    rows = _with_credits(enrollments(takes), course, takes)
     return rows.groupBy("id").agg(
         F.sum("credits").alias("attempted"),
         F.sum(F.when(earns_credit("grade"), F.col("credits"))).alias("earned"),

@@ -271,7 +271,8 @@ def course_histories(takes: DataFrame, course: DataFrame) -> DataFrame:
         F.count(F.when(earns_credit("grade"), F.lit(1))).alias("passed"),
     )
     rows = lookup_join(
-        per_course, course.select("course_id", "title", "credits"), ["course_id"]
+        per_course, course.select("course_id", "title", "credits"), ["course_id"],
+        key_source=takes,
     )
     return rows.select(
         "id",

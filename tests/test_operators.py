@@ -45,6 +45,16 @@ def test_salted_join_equals_plain_join(skewed, how):
     assert_same_rows(spark_rows(forced), expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_with_keys_counted_elsewhere(skewed, how):
+    # Hot keys counted on the rows before a distinct, the join run after it.
+    fact, dim = skewed
+    repeated = fact.unionAll(fact.where(F.col("k") == "hot"))
+    expected = spark_rows(repeated.distinct().join(dim, "k", how))
+    got = lookup_join(repeated.distinct(), dim, ["k"], how, max_rows=0, key_source=repeated)
+    assert_same_rows(spark_rows(got), expected)
+
+
 def test_salted_join_splits_the_hot_key(spark, skewed):
     fact, dim = skewed
     settings = {"spark.sql.adaptive.enabled": "false",
