@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quadrel.schemas import FAILING_GRADE
+from quadrel.schemas import FAILING_GRADE, SEMESTER_ORDER
 
 
 def col(c: Column | str) -> Column:
@@ -34,3 +34,28 @@ def all_true(*conditions: Column) -> Column:
     for c in conditions:
         result = result & c
     return result
+
+
+def term_number(year: Column | str = "year", semester: Column | str = "semester") -> Column:
+    """A number that orders terms in time: later terms get larger numbers.
+
+    ``year * terms per year + position of the semester in the year``; NULL
+    for a semester outside :data:`quadrel.schemas.SEMESTER_ORDER`.
+    """
+    sem = col(semester)
+    first, *rest = SEMESTER_ORDER
+    position = F.when(sem == F.lit(first), F.lit(0))
+    for i, name in enumerate(rest, start=1):
+        position = position.when(sem == F.lit(name), F.lit(i))
+    return col(year) * F.lit(len(SEMESTER_ORDER)) + position
+
+
+def term_year(term: Column | str) -> Column:
+    """The year of a :func:`term_number`."""
+    return F.floor(col(term) / F.lit(len(SEMESTER_ORDER))).cast("int")
+
+
+def term_semester(term: Column | str) -> Column:
+    """The semester of a :func:`term_number`."""
+    names = F.array(*[F.lit(name) for name in SEMESTER_ORDER])
+    return F.element_at(names, (F.pmod(col(term), F.lit(len(SEMESTER_ORDER))) + F.lit(1)).cast("int"))

@@ -324,6 +324,24 @@ def preview_salaries(spark, sf_dir):
     return r.preview_salaries(t.instructor, t.teaches)
 
 
+def grade_distribution(spark, sf_dir):
+    return r.grade_distribution(_t(spark, sf_dir).takes)
+
+
+def department_enrollment_trend(spark, sf_dir):
+    t = _t(spark, sf_dir)
+    return r.department_enrollment_trend(t.takes, t.course)
+
+
+def instructor_enrollment_load(spark, sf_dir):
+    t = _t(spark, sf_dir)
+    return r.instructor_enrollment_load(t.teaches, t.takes)
+
+
+def retakes_after_pass(spark, sf_dir):
+    return r.retakes_after_pass(_t(spark, sf_dir).takes)
+
+
 # ---------------------------------------------------------------- table changes
 
 

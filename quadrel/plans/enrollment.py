@@ -8,11 +8,13 @@
   not failing.
 * **section enrollment**: distinct enrollments counted per section key.
 
-Each one aggregates with partial (map-side) aggregation, so the shuffle that
-follows carries at most one row per key and task; a section or course with a
-large share of all enrollments is no slower than a small one.  Joins to the
-course catalog go through :func:`quadrel.operators.joins.lookup_join`, which
-broadcasts the catalog only after measuring it.
+Copies are removed by shuffling on the enrollment key, with no map-side
+hash table, since copies are rare.  Counts and sums then use partial
+(map-side) aggregation, so the shuffle that follows carries at most one row
+per key and task; a section or course with a large share of all enrollments
+is no slower than a small one.  Joins to the course catalog go through
+:func:`quadrel.operators.joins.lookup_join`, which broadcasts the catalog
+only after measuring it.
 """
 
 from __future__ import annotations
@@ -21,23 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.functions.columns import earns_credit
+from quadrel.operators.aggregates import distinct_rows
 from quadrel.operators.joins import lookup_join
 from quadrel.schemas import ENROLLMENT_KEY, SECTION_KEY
 
 
 def enrollments(takes: DataFrame) -> DataFrame:
     """Distinct enrollment rows, all six columns."""
-    return takes.distinct()
+    return distinct_rows(takes, ENROLLMENT_KEY)
 
 
 def enrollment_keys(takes: DataFrame) -> DataFrame:
     """Distinct enrollment keys (student and section), without the grade."""
-    return takes.select(*ENROLLMENT_KEY).distinct()
+    return distinct_rows(takes.select(*ENROLLMENT_KEY), ENROLLMENT_KEY)
 
 
 def teaching_assignments(teaches: DataFrame) -> DataFrame:
     """Distinct ``teaches`` rows."""
-    return teaches.distinct()
+    return distinct_rows(teaches, teaches.columns)
 
 
 def _with_credits(rows: DataFrame, course: DataFrame, takes: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def attempted_credits(takes: DataFrame, course: DataFrame, name: str = "credit_s
 
 def earned_credits(takes: DataFrame, course: DataFrame, name: str = "earned") -> DataFrame:
     """``(id, name)``: credits over a student's enrollments that earn credit."""
-    passed = takes.where(earns_credit("grade")).select(*ENROLLMENT_KEY).distinct()
+    passed = enrollment_keys(takes.where(earns_credit("grade")))
     rows = _with_credits(passed, course, takes)
     return rows.groupBy("id").agg(F.sum("credits").alias(name))
 

@@ -13,7 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrel.functions.columns import coalesce_default, earns_credit, linear
+from quadrel.functions.columns import (
+    coalesce_default,
+    earns_credit,
+    linear,
+    term_number,
+    term_semester,
+    term_year,
+)
 from quadrel.operators.aggregates import count_with_zeros, min_max, rows_at_max
 from quadrel.operators.joins import (
     anti_join,
@@ -22,6 +29,7 @@ from quadrel.operators.joins import (
     match_flag,
     natural_join,
     not_in_anti_join,
+    salted_join,
     scalar_lookup,
     semi_join,
 )
@@ -547,3 +555,87 @@ def preview_salaries(
         linear(base, rate, "sec_cnt").cast("bigint").alias("new_salary"),
     )
     return sort_rows(rows, "name", "id")
+
+
+# ---------------------------------------------------------------- trends and advising
+
+
+def grade_distribution(takes: DataFrame) -> DataFrame:
+    """Per course and grade, the number of distinct enrollments.
+
+    Ungraded enrollments form their own group (grade NULL).  Courses missing
+    from the catalog are counted too.  Partial aggregation keeps a course
+    with a large share of all enrollments as cheap as any other.
+    """
+    return enrollments(takes).groupBy("course_id", "grade").agg(
+        F.count(F.lit(1)).alias("enrollments")
+    )
+
+
+def department_enrollment_trend(takes: DataFrame, course: DataFrame) -> DataFrame:
+    """Per offering department and year: distinct enrollments and students.
+
+    Only enrollments in catalog courses count; the department is the
+    course's, not the student's.  The distinct student count is planned by
+    Spark as two aggregations, the first keyed by department, year and
+    student, so no department's students meet in one task.
+    """
+    rows = lookup_join(
+        enrollment_keys(takes), course.select("course_id", "dept_name"), ["course_id"],
+        key_source=takes,
+    )
+    return rows.groupBy("dept_name", "year").agg(
+        F.count(F.lit(1)).alias("enrollments"),
+        F.count_distinct("id").alias("students"),
+    )
+
+
+def instructor_enrollment_load(teaches: DataFrame, takes: DataFrame) -> DataFrame:
+    """Per instructor and year: sections taught and enrollments in them.
+
+    ``sections`` counts the distinct sections an instructor taught in the
+    year; ``enrollments`` sums their distinct enrollments (0 for empty
+    sections).  A co-taught section counts fully for each of its
+    instructors.  Unnamed (NULL) instructors are skipped.  Enrollments are
+    counted per section before the join, so the join sees one row per
+    section and instructor, never one per enrollment.  The counts are
+    derived, so they are not measured for a broadcast (that would compute
+    them twice); the join is a shuffle join with hot sections of ``teaches``
+    salted, and adaptive execution may still broadcast small counts.
+    """
+    taught = (
+        teaches.where(F.col("id").isNotNull()).select("id", *SECTION_KEY).distinct()
+    )
+    sized = salted_join(
+        taught, section_counts(takes), list(SECTION_KEY), "left", key_source=teaches
+    )
+    return sized.groupBy("id", "year").agg(
+        F.count(F.lit(1)).alias("sections"),
+        F.coalesce(F.sum("student_count"), F.lit(0)).cast("bigint").alias("enrollments"),
+    )
+
+
+def retakes_after_pass(takes: DataFrame) -> DataFrame:
+    """Enrollments in a course the student had already passed in an earlier term.
+
+    A pass is an enrollment whose grade earns credit.  Terms are ordered by
+    year, then semester within the year.  Each distinct enrollment in a term
+    strictly after the student's first pass of that course is reported,
+    with the year and semester of that first pass.  The first passes are
+    one aggregation keyed by student and course; joining them back is a
+    shuffle join on that key, salted should one pair be hot (hot pairs are
+    counted on the raw ``takes``, so the first passes are computed once).
+    """
+    rows = enrollments(takes).withColumn("__term", term_number())
+    first_pass = (
+        rows.where(earns_credit("grade"))
+        .groupBy("id", "course_id")
+        .agg(F.min("__term").alias("__first"))
+    )
+    joined = salted_join(rows, first_pass, ["id", "course_id"], "inner", key_source=takes)
+    return joined.where(F.col("__term") > F.col("__first")).select(
+        *ENROLLMENT_KEY,
+        "grade",
+        term_year("__first").alias("first_pass_year"),
+        term_semester("__first").alias("first_pass_semester"),
+    )

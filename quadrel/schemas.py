@@ -84,3 +84,7 @@ DEDUPLICATED_TABLES: tuple[str, ...] = ("takes", "teaches")
 
 # Grade that earns no credit; a null grade earns none either.
 FAILING_GRADE = "F"
+
+# The terms of one year in calendar order; a term's position orders the
+# offerings of a year.
+SEMESTER_ORDER: tuple[str, ...] = ("Spring", "Summer", "Fall")
