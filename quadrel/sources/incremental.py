@@ -1,6 +1,7 @@
 """Incremental loading of new enrollments into the loaded ``takes`` table.
 
-A batch is appended as new files beside the existing ones; only rows whose
+A batch is appended as new files beside the existing ones, laid out as the
+load lays out ``takes``; only rows whose
 enrollment key is not yet in the table are added.  Because "already there" is
 decided against the table as it is when the load runs, rerunning a batch
 (after a stop, or by mistake) adds nothing twice.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quadrel.operators.joins import keyed_join, lookup_join
 from quadrel.schemas import ENROLLMENT_KEY, TAKES
+from quadrel.sources.loading import PARTITION_COLUMNS, laid_out
 from quadrel.sources.storage import read_written
 
 
@@ -38,6 +40,6 @@ def append_enrollments(spark: SparkSession, table_path: str, batch: DataFrame) -
     Returns the grown table, read back from storage.
     """
     table = read_written(spark, table_path, TAKES)
-    added = new_enrollments(table, batch)
-    added.write.mode("append").partitionBy("year").parquet(table_path)
+    added = laid_out(new_enrollments(table, batch), "takes")
+    added.write.mode("append").partitionBy(*PARTITION_COLUMNS["takes"]).parquet(table_path)
     return read_written(spark, table_path, TAKES)

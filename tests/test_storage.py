@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,19 @@ def test_load_round_trips_with_declared_types(spark, odd, scratch):
         assert report[name] == back.count()
 
 
+def test_loaded_takes_files_are_in_section_order(spark, sf0001, scratch):
+    out = f"{scratch}/loaded"
+    loading.load_dataset(spark, sf0001, out)
+    files = [os.path.join(folder, name)
+             for folder, _, names in os.walk(f"{out}/takes")
+             for name in names if name.endswith(".parquet")]
+    assert files
+    for path in files:
+        table = pq.read_table(path, columns=["course_id", "sec_id", "semester"])
+        keys = list(zip(*(table.column(c).to_pylist() for c in table.column_names)))
+        assert keys == sorted(keys), path
+
+
 def test_load_refuses_to_write_into_the_export(spark, sf0001):
     with pytest.raises(ValueError):
         loading.load_dataset(spark, sf0001, f"{sf0001}/loaded")
