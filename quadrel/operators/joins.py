@@ -210,35 +210,45 @@ def not_in_anti_join(
     return absent.where(is_empty | (~has_null & F.col(left_col).isNotNull()))
 
 
-def _key_join(left, keys, on, how, left_unique):
+def _key_join(left, keys, on, how, left_unique, key_source=None):
     if left_unique:
         return keyed_join(left, keys, on, how)
-    return lookup_join(left, keys, on, how)
+    return lookup_join(left, keys, on, how, key_source=key_source)
 
 
 def semi_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_unique: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_unique: bool = False,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of ``left`` with at least one match in ``right``, each kept once.
 
     ``right`` is reduced to its distinct keys first.  Pass ``left_unique``
     when ``left`` has one row per key: the join is then a plain shuffle join.
+    ``key_source`` is as in :func:`salted_join`.
     """
     on = list(on)
     keys = right.select(*on).where(_all_known(on)).distinct()
-    return _key_join(left, keys, on, "left_semi", left_unique)
+    return _key_join(left, keys, on, "left_semi", left_unique, key_source)
 
 
 def anti_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_unique: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_unique: bool = False,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of ``left`` with no match in ``right`` (``NOT EXISTS``).
 
     NULL keys never match, so a NULL on either side is simply no match.
+    ``key_source`` is as in :func:`salted_join`.
     """
     on = list(on)
     keys = right.select(*on).where(_all_known(on)).distinct()
-    return _key_join(left, keys, on, "left_anti", left_unique)
+    return _key_join(left, keys, on, "left_anti", left_unique, key_source)
 
 
 def _all_known(cols: Sequence[str]) -> Column:
@@ -254,13 +264,17 @@ def match_flag(
     on: Sequence[str],
     flag: str,
     left_unique: bool = False,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """``left`` with a boolean column telling whether ``right`` has its key."""
+    """``left`` with a boolean column telling whether ``right`` has its key.
+
+    ``key_source`` is as in :func:`salted_join`.
+    """
     on = list(on)
     keys = (
         right.select(*on).where(_all_known(on)).distinct().withColumn(flag, F.lit(True))
     )
-    joined = _key_join(left, keys, on, "left", left_unique)
+    joined = _key_join(left, keys, on, "left", left_unique, key_source)
     return joined.select(
         *left.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag)
     )

@@ -218,8 +218,10 @@ def orphan_enrollments(
 ) -> DataFrame:
     """Distinct enrollments whose student or section is not in the master tables."""
     rows = enrollments(takes)
-    rows = match_flag(rows, student, ["id"], "__has_student")
-    rows = match_flag(rows, course_section, list(SECTION_KEY), "__has_section")
+    rows = match_flag(rows, student, ["id"], "__has_student", key_source=takes)
+    rows = match_flag(
+        rows, course_section, list(SECTION_KEY), "__has_section", key_source=takes
+    )
     return rows.where(~F.col("__has_student") | ~F.col("__has_section")).select(
         *takes.columns,
         (~F.col("__has_student")).alias("missing_student"),
@@ -236,9 +238,12 @@ def enrollment_details_for_year(
     student: DataFrame, takes: DataFrame, course: DataFrame, year: int = 2009
 ) -> DataFrame:
     """A year's distinct enrollments with the student's name and course title."""
-    rows = enrollments(takes.where(F.col("year") == F.lit(year)))
-    rows = lookup_join(rows, student.select("id", "name"), ["id"])
-    rows = lookup_join(rows, course.select("course_id", "title"), ["course_id"])
+    of_year = takes.where(F.col("year") == F.lit(year))
+    rows = enrollments(of_year)
+    rows = lookup_join(rows, student.select("id", "name"), ["id"], key_source=of_year)
+    rows = lookup_join(
+        rows, course.select("course_id", "title"), ["course_id"], key_source=of_year
+    )
     return rows.select(
         "id", "name", "course_id", "title", "sec_id", "semester", "year", "grade"
     )
@@ -303,7 +308,7 @@ def students_with_grade(
     graded = takes.where(F.col("grade") == F.lit(grade)).select("id", "course_id")
     in_dept = course.where(F.col("dept_name") == F.lit(dept)).select("course_id")
     ids = semi_join(graded, in_dept, ["course_id"]).select("id").distinct()
-    names = lookup_join(ids, student.select("id", "name"), ["id"])
+    names = keyed_join(ids, student.select("id", "name"), ["id"])
     return sort_rows(names.select("name").distinct(), "name")
 
 
@@ -386,7 +391,9 @@ def students_in_every_department(
 ) -> DataFrame:
     """Students who took a course of every department that offers courses."""
     pairs = takes.select("id", "course_id").distinct()
-    with_dept = lookup_join(pairs, course.select("course_id", "dept_name"), ["course_id"])
+    with_dept = lookup_join(
+        pairs, course.select("course_id", "dept_name"), ["course_id"], key_source=takes
+    )
     return divide(student, with_dept, "id", "dept_name", course.select("dept_name"))
 
 
@@ -488,7 +495,8 @@ def instructor_sections_distinct(teaches: DataFrame, id: str = "19368") -> DataF
 def teaching_with_titles(teaches: DataFrame, course: DataFrame) -> DataFrame:
     """Distinct teaching rows of catalog courses, with the course title."""
     rows = lookup_join(
-        teaching_assignments(teaches), course.select("course_id", "title"), ["course_id"]
+        teaching_assignments(teaches), course.select("course_id", "title"), ["course_id"],
+        key_source=teaches,
     )
     return rows.select("id", *SECTION_KEY, "title")
 

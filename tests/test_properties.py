@@ -32,7 +32,10 @@ instructors = st.lists(st.tuples(IDS, st.sampled_from(["Cy", "Di", None]),
 courses = st.lists(st.tuples(COURSES, st.just("T"), st.sampled_from(["Biology", "History"]),
                              st.one_of(st.none(), st.integers(1, 4))),
                    max_size=3, unique_by=lambda row: row[0])
-takes = st.lists(st.tuples(IDS, SECTION, GRADES), max_size=14).map(
+# Rows with the same student and section are exact copies, as the tables
+# promise: one grade per enrollment, and the first two rows delivered twice.
+takes = st.lists(st.tuples(IDS, SECTION, GRADES), max_size=14,
+                 unique_by=lambda row: (row[0], row[1])).map(
     lambda rows: [(i, *sk, g) for i, sk, g in rows] + [(i, *sk, g) for i, sk, g in rows[:2]])
 teaches = st.lists(st.tuples(st.one_of(IDS, st.none()), SECTION), max_size=6).map(
     lambda rows: [(i, *sk) for i, sk in rows])
