@@ -25,7 +25,7 @@ from quadrel.sources.storage import (
     save_and_reload,
     write_new,
 )
-from quadrel.sources.tables import Tables
+from quadrel.sources.tables import Tables, read_delivered
 from quadrel.streaming.enrollment_stream import section_enrollment_stream as _stream
 
 
@@ -342,6 +342,10 @@ def retakes_after_pass(spark, sf_dir):
     return r.retakes_after_pass(_t(spark, sf_dir).takes)
 
 
+def late_enrollments(spark, sf_dir):
+    return r.late_enrollments(read_delivered(spark, sf_dir, "takes"))
+
+
 # ---------------------------------------------------------------- table changes
 
 

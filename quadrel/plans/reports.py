@@ -33,7 +33,7 @@ from quadrel.operators.joins import (
     scalar_lookup,
     semi_join,
 )
-from quadrel.operators.ordering import sort_rows, top_n
+from quadrel.operators.ordering import BLOCK_ROWS, max_before, sort_rows, top_n
 from quadrel.operators.setops import divide, except_distinct
 from quadrel.plans.enrollment import (
     attempted_credits,
@@ -647,3 +647,21 @@ def retakes_after_pass(takes: DataFrame) -> DataFrame:
         term_year("__first").alias("first_pass_year"),
         term_semester("__first").alias("first_pass_semester"),
     )
+
+
+def late_enrollments(delivered: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Validation: enrollment rows delivered after a row of a later year.
+
+    ``delivered`` is ``takes`` with ``file_path`` and ``position`` (see
+    :func:`quadrel.sources.tables.read_delivered`).  A row is late when an
+    earlier row of the same file has a later year; every delivered row is
+    judged, copies included.  Returns the row, where it was delivered, and
+    the latest year delivered before it in its file.  ``block_rows`` is
+    passed on to :func:`quadrel.operators.ordering.max_before`.
+    """
+    marked = max_before(
+        delivered, "file_path", "position", "year", "latest_year_before", block_rows
+    )
+    return marked.where(F.col("year") < F.col("latest_year_before")).select(
+        *ENROLLMENT_KEY, "grade", "file_path", "position", "latest_year_before"
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrel.schemas import SCHEMAS
 
@@ -20,6 +21,20 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(raw_path(root, name))
 
 
+def read_delivered(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Reads table ``name`` with each row's place in the delivery.
+
+    Adds ``file_path`` (the file a row came in) and ``position`` (its index
+    within that file, from 0), taken from the Parquet reader's row metadata.
+    """
+    df = read_raw(spark, root, name)
+    return df.select(
+        *df.columns,
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.row_index").alias("position"),
+    )
+
+
 class Tables:
     """The six tables of one export folder, each read lazily on first use."""
 

@@ -1,8 +1,11 @@
-"""Trend and advising reports on rows made up here, with results worked out by hand."""
+"""Trend, advising and delivery reports: on rows made up here and worked out by hand,
+and against DuckDB windows over whole test tables."""
 
+import duckdb
 import pytest
 
 from quadrel.plans import reports as r
+from quadrel.sources.tables import read_delivered, read_raw
 from tests.helpers import assert_same_rows, spark_rows, tables
 
 TAKES = [
@@ -70,3 +73,36 @@ def test_instructor_enrollment_load_counts_co_taught_sections_for_each(t):
     assert_same_rows(spark_rows(r.instructor_enrollment_load(t["teaches"], t["takes"])), [
         ("10", 2008, 2, 3), ("11", 2008, 1, 2), ("10", 2009, 1, 2), ("12", 2009, 1, 0),
     ])
+
+
+def _late_by_window(pattern):
+    """Late rows by a window over each whole file, in DuckDB."""
+    return duckdb.sql(f"""
+        WITH t AS (
+          SELECT *, MAX(year) OVER (PARTITION BY filename ORDER BY file_row_number
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+          FROM read_parquet('{pattern}', file_row_number = true, filename = true))
+        SELECT id, course_id, sec_id, semester, year, grade, filename, file_row_number, before
+        FROM t WHERE year < before""").fetchall()
+
+
+def _late_by_spark(spark, root, block_rows):
+    rows = r.late_enrollments(read_delivered(spark, root, "takes"), block_rows).collect()
+    return [(*row[:6], row["file_path"].removeprefix("file:"), *row[7:]) for row in rows]
+
+
+@pytest.mark.parametrize("block_rows", [97, 1_000_000])
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_late_enrollments_equal_a_window_over_the_file(spark, request, folder, block_rows):
+    root = request.getfixturevalue(folder)
+    expected = _late_by_window(f"{root}/takes.parquet")
+    assert expected
+    assert_same_rows(_late_by_spark(spark, root, block_rows), expected)
+
+
+def test_late_enrollments_are_judged_per_file(spark, sf0001, scratch):
+    # The same rows delivered as three files: positions restart in each.
+    read_raw(spark, sf0001, "takes").repartition(3).write.parquet(f"{scratch}/takes.parquet")
+    expected = _late_by_window(f"{scratch}/takes.parquet/*.parquet")
+    assert len({row[6] for row in expected}) == 3
+    assert_same_rows(_late_by_spark(spark, scratch, 50), expected)
