@@ -14,7 +14,7 @@ from quadrel.operators.joins import (
     salted_join,
     scalar_lookup,
 )
-from quadrel.operators.ordering import top_n
+from quadrel.operators.ordering import max_before, top_n
 from quadrel.operators.setops import divide, except_distinct
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -181,3 +181,17 @@ def test_scalar_lookup_gives_null_or_fails_on_several(spark):
                      [("1", 7), ("2", None), ("2", None)])
     with pytest.raises(Exception):
         scalar_lookup(outer, inner.unionByName(inner), ["id"], "v").collect()
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 3, 100])
+def test_max_before_equals_a_scan_of_earlier_rows(spark, block_rows):
+    rows = [("a", i, v) for i, v in enumerate([3, None, 1, 5, 2, 5, 4])]
+    rows += [("b", 0, None), ("b", 1, 7), ("b", 2, 6)]
+    expected = []
+    for group, pos, value in rows:
+        earlier = [v for g, p, v in rows if g == group and p < pos and v is not None]
+        expected.append((group, pos, value, max(earlier) if earlier else None))
+    df = spark.createDataFrame(rows, "g string, pos long, v int")
+    got = max_before(df, "g", "pos", "v", "before", block_rows)
+    assert got.columns == ["g", "pos", "v", "before"]
+    assert_same_rows(spark_rows(got), expected)
