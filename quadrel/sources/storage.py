@@ -27,10 +27,11 @@ VERSION_PREFIX = "v"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a local session without that setting gets a fresh folder of its own,
-    which is then also made its checkpoint directory.  A cluster session
-    without the setting is refused, because a machine-local folder would not
-    be visible to its executors.
+    Failing that, the context's checkpoint directory.  Only a local session
+    with neither gets a fresh folder of its own, which is then made its
+    checkpoint directory (``spark.checkpoint.dir`` itself cannot be changed
+    in a running session).  A cluster session with neither is refused,
+    because a machine-local folder would not be visible to its executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -41,10 +42,8 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder that all executors share"
         )
-    root = tempfile.mkdtemp(prefix="quadrel-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quadrel-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def _stamp() -> str:

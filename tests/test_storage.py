@@ -1,6 +1,9 @@
 """Loading, restoring, appending and the enrollment stream, on written tables."""
 
 import os
+import subprocess
+import sys
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -135,3 +138,28 @@ def test_stream_over_several_files_equals_the_batch_count(spark, sf0001, scratch
     assert_same_rows(spark_rows(got), spark_rows(expected))
     batches = [n for n in os.listdir(out) if n.startswith("batch_id=")]
     assert len(batches) > 1
+
+
+_WITHOUT_SHARED_FOLDER = """
+import sys
+from pyspark.sql import SparkSession
+from quadrel.sources.storage import new_location, shared_root
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false").getOrCreate())
+assert spark.conf.get("spark.checkpoint.dir", None) is None
+root = shared_root(spark)
+assert root == shared_root(spark)
+spark.range(3).write.parquet(new_location(spark, "probe"))
+print("ROOT", root)
+"""
+
+
+def test_local_session_without_a_shared_folder_gets_its_own(scratch):
+    # A separate process whose Spark defaults name no checkpoint folder.
+    empty_conf = tempfile.mkdtemp(prefix="conf-", dir=scratch)
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "SPARK_CONF_DIR": empty_conf, "PYTHONPATH": repo}
+    done = subprocess.run([sys.executable, "-c", _WITHOUT_SHARED_FOLDER], env=env,
+                          capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "ROOT file:/" in done.stdout
