@@ -58,4 +58,5 @@ def term_year(term: Column | str) -> Column:
 def term_semester(term: Column | str) -> Column:
     """The semester of a :func:`term_number`."""
     names = F.array(*[F.lit(name) for name in SEMESTER_ORDER])
-    return F.element_at(names, (F.pmod(col(term), F.lit(len(SEMESTER_ORDER))) + F.lit(1)).cast("int"))
+    position = F.pmod(col(term), F.lit(len(SEMESTER_ORDER))) + F.lit(1)
+    return F.element_at(names, position.cast("int"))

@@ -63,8 +63,8 @@ def max_before(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     rows = rows.withColumn("__earlier_rows", F.max(value).over(earlier_rows))
-    # Both sides are keyed by (group, block) and a block is bounded, so this
-    # join cannot be skewed; it reuses the window's partitioning.
+    # Both sides are keyed by (group, block) and a block holds at most
+    # block_rows rows, so this join cannot be skewed.
     joined = rows.join(prefix, [group, block], "left")
     return joined.select(
         *df.columns,

@@ -611,9 +611,7 @@ def instructor_enrollment_load(teaches: DataFrame, takes: DataFrame) -> DataFram
     them twice); the join is a shuffle join with hot sections of ``teaches``
     salted, and adaptive execution may still broadcast small counts.
     """
-    taught = (
-        teaches.where(F.col("id").isNotNull()).select("id", *SECTION_KEY).distinct()
-    )
+    taught = teaching_assignments(teaches.where(F.col("id").isNotNull()))
     sized = salted_join(
         taught, section_counts(takes), list(SECTION_KEY), "left", key_source=teaches
     )
