@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrel.schemas import SCHEMAS
+from quadrel.schemas import SCHEMAS, TABLE_NAMES
 
 
 def raw_path(root: str, name: str) -> str:
@@ -35,6 +35,19 @@ def read_delivered(spark: SparkSession, root: str, name: str) -> DataFrame:
     )
 
 
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Registers the six tables of ``root`` as temporary views of the session.
+
+    Each view reads its table lazily with the declared schema, so ad hoc
+    queries can name the tables in ``spark.sql``, for example
+    ``spark.sql("SELECT name FROM instructor WHERE dept_name = 'Biology'")``.
+    Returns the view names.
+    """
+    for name in TABLE_NAMES:
+        read_raw(spark, root, name).createOrReplaceTempView(name)
+    return list(TABLE_NAMES)
+
+
 class Tables:
     """The six tables of one export folder, each read lazily on first use."""
 
