@@ -45,14 +45,18 @@ def _field_bytes(df: DataFrame) -> Column:
 
 def broadcast_size_ok(
     df: DataFrame,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    max_bytes: int = BROADCAST_MAX_BYTES,
+    max_rows: int | None = None,
+    max_bytes: int | None = None,
 ) -> bool:
     """Measures ``df`` and tells whether it is small enough to broadcast.
 
     This runs one aggregation over ``df`` (partial aggregates per task, one
-    row back to the driver), so it is a proof of size, not an estimate.
+    row back to the driver), so it is a proof of size, not an estimate.  The
+    bounds default to :data:`BROADCAST_MAX_ROWS` and
+    :data:`BROADCAST_MAX_BYTES`, read when called.
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    max_bytes = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
     row = df.agg(
         F.count(F.lit(1)).alias("rows"), F.sum(_field_bytes(df)).alias("bytes")
     ).first()
@@ -142,16 +146,17 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    max_bytes: int = BROADCAST_MAX_BYTES,
+    max_rows: int | None = None,
+    max_bytes: int | None = None,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Joins ``fact`` to ``dim``, whose rows are unique on ``on``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, with
     ``fact`` on the left.  Output columns are as ``fact.join(dim, on, how)``.
-    ``key_source`` is passed on to :func:`salted_join` when ``dim`` is too
-    large to broadcast.
+    ``max_rows`` and ``max_bytes`` bound the broadcast as in
+    :func:`broadcast_size_ok`.  ``key_source`` is passed on to
+    :func:`salted_join` when ``dim`` is too large to broadcast.
     """
     if how not in LOOKUP_HOWS:
         raise ValueError(f"lookup_join supports {LOOKUP_HOWS}, not {how!r}")

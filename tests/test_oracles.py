@@ -31,3 +31,40 @@ def test_reference_sql_selects_rows(sf001):
                     "listed_courses", "students_in_every_department"}
     empty = [n for n in NAMES if n not in may_be_empty and not duckdb_rows(sf001, oracle_sql(n))]
     assert not empty, empty
+
+
+# Reports whose joins go through lookup_join; at full scale the catalog and
+# the student table exceed the broadcast bound, so they take the salted path.
+LOOKUP_QUERIES = [
+    "students_above_credits", "top_attempted_credit_students", "credits_matching",
+    "credit_audit", "credit_mismatches", "earned_credits_or_null", "recompute_credits",
+    "set_attempted_credits", "course_histories", "enrollment_details_for_year",
+    "orphan_enrollments", "students_in_every_department", "teaching_with_titles",
+    "students_with_grade", "department_enrollment_trend", "instructor_enrollment_load",
+    "retakes_after_pass",
+]
+
+
+@pytest.fixture()
+def no_broadcasts(spark, monkeypatch):
+    """Every lookup shuffled, with enough partitions that course 101 is hot."""
+    from quadrel.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    settings = {"spark.sql.shuffle.partitions": "40",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield joins
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", LOOKUP_QUERIES)
+def test_salted_path_matches_reference_sql(spark, sf001, no_broadcasts, name):
+    takes = spark.read.parquet(f"{sf001}/takes.parquet")
+    assert no_broadcasts._hot_keys(takes.select("course_id"), ["course_id"])
+    expected = duckdb_rows(sf001, oracle_sql(name))
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same_rows(spark_rows(df), expected, ordered=name in ORDERED_QUERIES)
