@@ -26,11 +26,36 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
+def unpartitioned_windows(df) -> list[str]:
+    """Window steps of the physical plan that have no partition key."""
+    found = []
+
+    def walk(node):
+        if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+            found.append(node.toString())
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
+
+    walk(df._jdf.queryExecution().sparkPlan())
+    return found
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_has_no_python_or_cartesian_step(spark, sf0001, name):
-    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    df = getattr(jobs, name)(spark, sf0001)
+    text = plan_text(df)
     for word in FORBIDDEN:
         assert word not in text, f"{name} plans {word}"
+    assert not unpartitioned_windows(df), f"{name} sorts everything in one window"
+
+
+def test_unpartitioned_windows_are_found(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    ranked = spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert unpartitioned_windows(ranked)
 
 
 def test_filters_reach_the_scan(spark, sf0001):
