@@ -15,19 +15,6 @@ from pyspark.sql import functions as F
 from quadrel.operators.joins import keyed_join
 
 
-def distinct_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Distinct rows of a table whose exact copies are rare, such as delivery copies.
-
-    Rows are shuffled on ``key`` (columns that identify a row up to its
-    copies) and made distinct after the shuffle.  Spark's plain
-    ``distinct()`` would first build a hash table of all rows in every map
-    task, which removes almost nothing when copies are rare and costs memory
-    and spills; here the map side only hashes the key.  A key holds a row
-    and its few copies, so the shuffle cannot be skewed.
-    """
-    return df.repartition(*key).distinct()
-
-
 def count_with_zeros(
     parent: DataFrame,
     child: DataFrame,

@@ -8,11 +8,12 @@
   not failing.
 * **section enrollment**: distinct enrollments counted per section key.
 
-Copies are removed by shuffling on the enrollment key, with no map-side
-hash table, since copies are rare.  Counts and sums then use partial
-(map-side) aggregation, so the shuffle that follows carries at most one row
-per key and task; a section or course with a large share of all enrollments
-is no slower than a small one.  Joins to the course catalog go through
+Copies are removed by ``distinct``, which Spark runs partly in every map task
+before the shuffle, so the shuffle carries at most one row per key and task:
+even a row delivered so often that its copies are a large share of the table
+costs no more than any other.  Counts and sums likewise use partial (map-side)
+aggregation, so a section or course with a large share of all enrollments is
+no slower than a small one.  Joins to the course catalog go through
 :func:`quadrel.operators.joins.lookup_join`, which broadcasts the catalog
 only after measuring it.
 """
@@ -23,24 +24,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrel.functions.columns import earns_credit
-from quadrel.operators.aggregates import distinct_rows
 from quadrel.operators.joins import lookup_join
 from quadrel.schemas import ENROLLMENT_KEY, SECTION_KEY
 
 
 def enrollments(takes: DataFrame) -> DataFrame:
     """Distinct enrollment rows, all six columns."""
-    return distinct_rows(takes, ENROLLMENT_KEY)
+    return takes.distinct()
 
 
 def enrollment_keys(takes: DataFrame) -> DataFrame:
     """Distinct enrollment keys (student and section), without the grade."""
-    return distinct_rows(takes.select(*ENROLLMENT_KEY), ENROLLMENT_KEY)
+    return takes.select(*ENROLLMENT_KEY).distinct()
 
 
 def teaching_assignments(teaches: DataFrame) -> DataFrame:
     """Distinct ``teaches`` rows."""
-    return distinct_rows(teaches, teaches.columns)
+    return teaches.distinct()
 
 
 def _with_credits(rows: DataFrame, course: DataFrame, takes: DataFrame) -> DataFrame:
