@@ -20,12 +20,13 @@ from quadrel.schemas import INSTRUCTOR, STUDENT
 from quadrel.sources import loading
 from quadrel.sources.storage import (
     is_committed,
+    is_directory,
     new_location,
     read_written,
     save_and_reload,
     write_new,
 )
-from quadrel.sources.tables import Tables, read_delivered
+from quadrel.sources.tables import Tables, raw_path, read_delivered
 from quadrel.streaming.enrollment_stream import section_enrollment_stream as _stream
 
 
@@ -448,11 +449,18 @@ def load_dataset(spark, sf_dir):
 
 
 def section_enrollment_stream(spark, sf_dir):
-    """Streams the export's ``takes`` file and returns the running section counts."""
+    """Streams the export's ``takes`` table and returns the running section counts.
+
+    A table stored as a folder of files is streamed file by file from that
+    folder; a table stored as one file is picked out of the export folder.
+    """
     run = new_location(spark, "section_enrollment_stream")
-    return _stream(
-        spark, sf_dir, f"{run}/counts", f"{run}/checkpoint", file_glob="takes.parquet"
-    )
+    takes = raw_path(sf_dir, "takes")
+    if is_directory(spark, takes):
+        source, glob = takes, None
+    else:
+        source, glob = sf_dir, takes.rsplit("/", 1)[-1]
+    return _stream(spark, source, f"{run}/counts", f"{run}/checkpoint", file_glob=glob)
 
 
 # ---------------------------------------------------------------- the full run

@@ -66,6 +66,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists and is a folder (a table of several files)."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True once Spark has finished writing the table at ``path``."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")

@@ -163,3 +163,17 @@ def test_local_session_without_a_shared_folder_gets_its_own(scratch):
                           capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
     assert "ROOT file:/" in done.stdout
+
+
+def test_stream_job_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
+    # An export whose takes table is a folder of part files, as large exports are.
+    from quadrel import jobs
+
+    export = f"{scratch}/export"
+    takes = read_raw(spark, sf0001, "takes")
+    takes.repartition(3).write.parquet(f"{export}/takes.parquet")
+    got = jobs.section_enrollment_stream(spark, export)
+    expected = (takes.select("id", "course_id", "sec_id", "semester", "year").distinct()
+                .groupBy("course_id", "sec_id", "semester", "year").count())
+    assert got.count() > 0
+    assert_same_rows(spark_rows(got), spark_rows(expected))
