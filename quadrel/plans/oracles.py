@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, one ``sql/<query>.sql`` file per query.
+"""Result SQL for the reports, one ``sql/<query>.sql`` file per query.
 
 Each file states in plain SQL (valid in DuckDB, over views named after the
 six tables) what the query of the same name returns.  They are written with
@@ -27,11 +27,11 @@ ORDERED_QUERIES = frozenset(
 
 
 def oracle_names() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have result SQL."""
     folder = resources.files("quadrel.plans") / "sql"
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
 def oracle_sql(name: str) -> str:
-    """The reference SQL of query ``name``."""
+    """The result SQL of query ``name``."""
     return (resources.files("quadrel.plans") / "sql" / f"{name}.sql").read_text()

@@ -147,8 +147,8 @@ def students_credit_not_in_set(
     student: DataFrame, ids: Sequence[str] = ("4", "6", "10")
 ) -> DataFrame:
     """Students whose total is ``NOT IN`` the totals of the students ``ids``."""
-    reference = student.where(F.col("id").isin(list(ids))).select("tot_cred")
-    return not_in_anti_join(student, reference, "tot_cred", "tot_cred").select(
+    listed = student.where(F.col("id").isin(list(ids))).select("tot_cred")
+    return not_in_anti_join(student, listed, "tot_cred", "tot_cred").select(
         "id", "tot_cred"
     )
 

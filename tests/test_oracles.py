@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what the SQL returns.
+"""Every query with result SQL returns what the SQL returns.
 
 Runs on sf0.01 and on the small folder whose tables hold NULLs, repeated
 rows and repeated keys.
@@ -17,14 +17,14 @@ NAMES = oracle_names()
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_query_matches_reference_sql(spark, request, folder, name):
+def test_query_matches_result_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     expected = duckdb_rows(root, oracle_sql(name))
     df = getattr(jobs, name)(spark, root)
     assert_same_rows(spark_rows(df), expected, ordered=name in ORDERED_QUERIES)
 
 
-def test_reference_sql_selects_rows(sf001):
+def test_result_sql_selects_rows(sf001):
     # Queries whose default parameters may pick nobody in generated data are exempt.
     may_be_empty = {"student_courses", "student_course_credits", "instructor_sections",
                     "instructor_sections_distinct", "idle_instructors_not_in",
@@ -62,7 +62,7 @@ def no_broadcasts(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("name", LOOKUP_QUERIES)
-def test_salted_path_matches_reference_sql(spark, sf001, no_broadcasts, name):
+def test_salted_path_matches_result_sql(spark, sf001, no_broadcasts, name):
     takes = spark.read.parquet(f"{sf001}/takes.parquet")
     assert no_broadcasts._hot_keys(takes.select("course_id"), ["course_id"])
     expected = duckdb_rows(sf001, oracle_sql(name))
