@@ -339,6 +339,11 @@ def instructor_enrollment_load(spark, sf_dir):
     return r.instructor_enrollment_load(t.teaches, t.takes)
 
 
+def instructor_student_reach(spark, sf_dir):
+    t = _t(spark, sf_dir)
+    return r.instructor_student_reach(t.teaches, t.takes)
+
+
 def retakes_after_pass(spark, sf_dir):
     return r.retakes_after_pass(_t(spark, sf_dir).takes)
 

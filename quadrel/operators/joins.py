@@ -92,12 +92,14 @@ def salted_join(
     how: str,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Shuffle join of ``fact`` with ``dim`` (unique on ``on``), hot keys salted.
+    """Shuffle join of ``fact`` with ``dim``, hot keys salted.
 
     Each hot key's fact rows are spread over ``n`` salt values by a hash of the
     whole row (deterministic, so a retried task sees the same split); its
-    single ``dim`` row is copied ``n`` times.  Other keys keep salt 0.  No row
-    is dropped or duplicated in the result.
+    ``dim`` rows are copied ``n`` times, once per salt.  Other keys keep salt
+    0.  No row is dropped or duplicated in the result.  ``dim`` is usually
+    unique on ``on``; a few rows per key (two instructors of one section, say)
+    are fine too, since every copy meets every fact row of its salt.
 
     Hot keys are found by counting rows per key of ``key_source`` (default
     ``fact``).  Pass a cheaper frame with the same key distribution, such as

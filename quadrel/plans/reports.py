@@ -621,6 +621,36 @@ def instructor_enrollment_load(teaches: DataFrame, takes: DataFrame) -> DataFram
     )
 
 
+def instructor_student_reach(teaches: DataFrame, takes: DataFrame) -> DataFrame:
+    """Per instructor and year: the distinct students in the instructor's sections.
+
+    A student in two of an instructor's sections of a year counts once; a
+    co-taught section counts for each of its instructors; an instructor-year
+    whose sections are all empty gets 0.  Unnamed (NULL) instructors are
+    skipped.  Enrollments are joined to the teaching rows on the section
+    key, with hot sections of the enrollments salted (counted on the raw
+    ``takes``) and their few teaching rows copied to each salt.  The
+    distinct count is planned as two aggregations, the first keyed by
+    instructor, year and student, and is then joined to every
+    instructor-year that taught, both sides unique on that pair.
+    """
+    taught = teaching_assignments(teaches.where(F.col("id").isNotNull())).select(
+        F.col("id").alias("instructor_id"), *SECTION_KEY
+    )
+    enrolled = enrollment_keys(takes).withColumnRenamed("id", "student_id")
+    reached = salted_join(enrolled, taught, list(SECTION_KEY), "inner", key_source=takes)
+    counts = reached.groupBy("instructor_id", "year").agg(
+        F.count_distinct("student_id").alias("students")
+    )
+    years = taught.select("instructor_id", "year").distinct()
+    joined = keyed_join(years, counts, ["instructor_id", "year"], "left")
+    return joined.select(
+        F.col("instructor_id").alias("id"),
+        "year",
+        coalesce_default("students", 0).cast("bigint").alias("students"),
+    )
+
+
 def retakes_after_pass(takes: DataFrame) -> DataFrame:
     """Enrollments in a course the student had already passed in an earlier term.
 

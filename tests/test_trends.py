@@ -106,3 +106,9 @@ def test_late_enrollments_are_judged_per_file(spark, sf0001, scratch):
     expected = _late_by_window(f"{scratch}/takes.parquet/*.parquet")
     assert len({row[6] for row in expected}) == 3
     assert_same_rows(_late_by_spark(spark, scratch, 50), expected)
+
+
+def test_instructor_student_reach_counts_a_student_once_per_instructor_year(t):
+    assert_same_rows(spark_rows(r.instructor_student_reach(t["teaches"], t["takes"])), [
+        ("10", 2008, 2), ("11", 2008, 2), ("10", 2009, 2), ("12", 2009, 0),
+    ])
