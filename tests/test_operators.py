@@ -195,3 +195,12 @@ def test_max_before_equals_a_scan_of_earlier_rows(spark, block_rows):
     got = max_before(df, "g", "pos", "v", "before", block_rows)
     assert got.columns == ["g", "pos", "v", "before"]
     assert_same_rows(spark_rows(got), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_with_a_repeated_lookup_key(skewed, how):
+    # The hot key has two lookup rows, as a section with two instructors does.
+    fact, dim = skewed
+    dim = dim.unionByName(dim.where(F.col("k") == "hot").withColumn("v", F.lit("H2")))
+    expected = spark_rows(fact.join(dim, "k", how))
+    assert_same_rows(spark_rows(salted_join(fact, dim, ["k"], how)), expected)
