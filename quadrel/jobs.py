@@ -344,6 +344,11 @@ def instructor_student_reach(spark, sf_dir):
     return r.instructor_student_reach(t.teaches, t.takes)
 
 
+def student_term_load(spark, sf_dir):
+    t = _t(spark, sf_dir)
+    return r.student_term_load(t.takes, t.course)
+
+
 def retakes_after_pass(spark, sf_dir):
     return r.retakes_after_pass(_t(spark, sf_dir).takes)
 

@@ -651,6 +651,26 @@ def instructor_student_reach(teaches: DataFrame, takes: DataFrame) -> DataFrame:
     )
 
 
+def student_term_load(takes: DataFrame, course: DataFrame) -> DataFrame:
+    """Per student and term: distinct enrollments and their attempted credits.
+
+    Every enrollment counts, whatever its grade.  Enrollments in courses
+    missing from the catalog, or with unknown credits, count as enrollments
+    but add no credits; ``attempted`` is 0 when nothing adds.  The catalog
+    is joined through :func:`quadrel.operators.joins.lookup_join` (measured
+    broadcast, else salted shuffle), and both counts are partial
+    aggregations keyed by student and term.
+    """
+    rows = lookup_join(
+        enrollment_keys(takes), course.select("course_id", "credits"), ["course_id"], "left",
+        key_source=takes,
+    )
+    return rows.groupBy("id", "year", "semester").agg(
+        F.count(F.lit(1)).alias("enrollments"),
+        coalesce_default(F.sum("credits"), 0).cast("bigint").alias("attempted"),
+    )
+
+
 def retakes_after_pass(takes: DataFrame) -> DataFrame:
     """Enrollments in a course the student had already passed in an earlier term.
 

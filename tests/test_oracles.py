@@ -41,7 +41,7 @@ LOOKUP_QUERIES = [
     "set_attempted_credits", "course_histories", "enrollment_details_for_year",
     "orphan_enrollments", "students_in_every_department", "teaching_with_titles",
     "students_with_grade", "department_enrollment_trend", "instructor_enrollment_load",
-    "retakes_after_pass", "instructor_student_reach",
+    "retakes_after_pass", "instructor_student_reach", "student_term_load",
 ]
 
 

@@ -112,3 +112,15 @@ def test_instructor_student_reach_counts_a_student_once_per_instructor_year(t):
     assert_same_rows(spark_rows(r.instructor_student_reach(t["teaches"], t["takes"])), [
         ("10", 2008, 2), ("11", 2008, 2), ("10", 2009, 2), ("12", 2009, 0),
     ])
+
+
+def test_student_term_load(spark, t):
+    # Course 999 is not in the catalog: it counts as an enrollment, adds no credits.
+    takes = t["takes"].unionByName(spark.createDataFrame(
+        [("2", "999", "1", "Fall", 2008, "A")], t["takes"].schema))
+    assert_same_rows(spark_rows(r.student_term_load(takes, t["course"])), [
+        ("1", 2008, "Spring", 1, 3), ("1", 2008, "Fall", 2, 6),
+        ("1", 2009, "Spring", 1, 3), ("1", 2009, "Summer", 1, 3),
+        ("2", 2008, "Fall", 2, 3), ("2", 2009, "Spring", 1, 3),
+        ("3", 2008, "Winter", 1, 2), ("3", 2009, "Spring", 1, 2), ("3", 2009, "Fall", 1, 2),
+    ])
