@@ -107,3 +107,34 @@ def test_salted_join_equals_plain_join(spark, tk, c):
                          spark_rows(plain))
         forced = lookup_join(t["takes"], t["course"], ["course_id"], how, max_rows=0)
         assert_same_rows(spark_rows(forced), spark_rows(plain))
+
+
+@SETTINGS
+@given(c=courses, tk=takes, te=teaches)
+def test_new_reports_agree_with_the_old(spark, c, tk, te):
+    t = world(spark, [], [], c, [], tk, te)
+    # Term loads add up to each student's attempted credits.
+    per_term = {}
+    for row in r.student_term_load(t["takes"], t["course"]).collect():
+        per_term[row["id"]] = per_term.get(row["id"], 0) + row["attempted"]
+    attempted = {row["id"]: row["credit_sum"] or 0
+                 for row in r.students_above_credits(t["takes"], t["course"], -1).collect()}
+    assert {k: v for k, v in per_term.items() if k in attempted} == attempted
+    # An instructor never reaches more students than enrollments taught.
+    load = {(row["id"], row["year"]): row["enrollments"]
+            for row in r.instructor_enrollment_load(t["teaches"], t["takes"]).collect()}
+    reach = {(row["id"], row["year"]): row["students"]
+             for row in r.instructor_student_reach(t["teaches"], t["takes"]).collect()}
+    assert reach.keys() == load.keys()
+    assert all(reach[k] <= load[k] for k in reach)
+    # The pass itself is an attempt that is no retake, so a catalog course
+    # has fewer retakes after a pass than attempts.
+    attempts = {(row["id"], row["course_id"]): row["attempts"]
+                for row in r.course_histories(t["takes"], t["course"]).collect()}
+    retakes = {}
+    for row in r.retakes_after_pass(t["takes"]).collect():
+        key = (row["id"], row["course_id"])
+        retakes[key] = retakes.get(key, 0) + 1
+    for key, n in retakes.items():
+        if key in attempts:
+            assert n < attempts[key]
