@@ -1,10 +1,10 @@
 """Byte-pair encoding and decoding with a published vocabulary.
 
-Texts are cut into words, and every distinct word of a batch is encoded once.
-The words of a batch share one *pair occurrence index*: it maps the rank of each
-mergeable pair to all positions where the pair stands.  The lowest active rank
-is merged at all its positions, which adds the pairs so formed to the index,
-until no rank is left.
+Texts are cut into words, and every distinct word of a batch is encoded once.  A *pair
+occurrence index* over these words tells which pairs stand where.  The lowest active
+rank is merged at all its positions, and the pairs so formed enter the index, until
+nothing is left to merge.  A pair holds only tokens of lower ranks, so a rank that is
+done never becomes active again.
 
 The vocabulary file is read once where the query is planned and travels with
 the tasks; its size is fixed and does not grow with the data.
@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -29,11 +29,15 @@ from pyspark.sql import functions as F
 #: Chunks of text kept with their tokens between batches; beyond it the store starts anew.
 REMEMBERED_CHUNKS = 500_000
 #: Texts are encoded together until they hold so many characters.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 16_000_000
 #: Texts are cut at white space into pieces of about so many characters.
 PIECE_CHARS = 1_000_000
 #: Marks in the list of symbols: a word's end, and a symbol merged into the one before.
 END, TAKEN = -1, -2
+#: The rank of two symbols that don't merge.
+NO_PAIR = 1 << 40
+#: Words with more letters are merged one by one.
+LONG_WORD = 100
 
 
 def read_vocabulary(path: str) -> str:
@@ -72,14 +76,20 @@ class Codec:
         self._specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._names = {i: t for t, i in (self._ids | self._specials).items()}
         letters = _byte_letters()
-        self._first = [self._ids[letter] for letter in letters]
-        self._last = [self._ids[letter + model["end_of_word_suffix"]] for letter in letters]
+        ends = model["end_of_word_suffix"]
+        self._first = np.array([self._ids[letter] for letter in letters])
+        self._last = np.array([self._ids[letter + ends] for letter in letters])
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         #: By rank: the two tokens of the pair and the one that they form.
-        self._merges = []
-        for merge in model["merges"]:
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self._merges.append((self._ids[left], self._ids[right], self._ids[left + right]))
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self._merges)}
+        self._merges = np.array([[self._ids[a], self._ids[b], self._ids[a + b]] for a, b in merges])
+        made = np.full(max(self._ids.values()) + 1, -1)
+        made[self._merges[:, 2]] = np.arange(len(merges))
+        if (made[self._merges[:, :2]].max(axis=1) >= np.arange(len(merges))).any():
+            raise ValueError("a pair comes before one of its tokens is formed")
+        self._ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self._merges.tolist())}
+        pairs = (self._merges[:, 0] << 32) | self._merges[:, 1]
+        self._pair_order = np.argsort(pairs)
+        self._pairs = pairs[self._pair_order]
         pattern = next(
             step["pattern"]["Regex"]
             for step in spec["pre_tokenizer"]["pretokenizers"]
@@ -90,41 +100,53 @@ class Codec:
         self._special = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self._specials, key=len, reverse=True))) + ")"
         )
-        self._known: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
-        """Token ids of each text; null counts as empty."""
-        group: list[list[list[str] | int]] = []
-        size = 0
-        for text in texts:
-            parts: list[list[str] | int] = []
-            for i, part in enumerate(self._special.split(text or "")):
-                if i % 2:
-                    parts.append(self._specials[part])
-                else:
-                    parts += (_chunks(_normal(piece)) for piece in _pieces(part))
-            group.append(parts)
-            size += len(text or "")
-            if size >= GROUP_CHARS:
-                yield from self._encoded(group)
-                group, size = [], 0
-        yield from self._encoded(group)
-
-    def _encoded(self, group: list[list[list[str] | int]]) -> Iterator[list[int]]:
-        """Tokens of texts given as chunks and special tokens."""
-        new = {c for parts in group for part in parts if isinstance(part, list) for c in part}
-        if len(self._known) > REMEMBERED_CHUNKS:
-            self._known.clear()
-        self._learn(list(new.difference(self._known)))
-        find = self._known.__getitem__
-        for parts in group:
-            ids: list[int] = []
-            for part in parts:
-                if isinstance(part, int):
-                    ids.append(part)
-                else:
-                    ids.extend(chain.from_iterable(map(find, part)))
-            yield ids
+        self._forget()
+
+    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' token ids in a row, and how many each text has; null counts as empty."""
+        ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for found, lengths in self._looked_up(texts):
+            ends = np.cumsum(self._sizes[found])
+            shift = self._starts[found] - ends + self._sizes[found]
+            at = np.repeat(shift, self._sizes[found]) + np.arange(ends[-1] if len(ends) else 0)
+            ids.append(self._tokens[at])
+            counts.append(lengths)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def count(self, texts: Sequence[str | None]) -> np.ndarray:
+        """How many tokens each text has."""
+        return np.concatenate([np.empty(0, np.int64), *(n for _, n in self._looked_up(texts))])
+
+    def _looked_up(self, texts: Sequence[str | None]) -> Iterator[tuple]:
+        """For groups of texts: the stored chunks they consist of, and their token counts."""
+        for group in _groups(texts):
+            if len(self._known) > REMEMBERED_CHUNKS:
+                self._forget()
+            new: set[str] = set()
+            for text in group:
+                new.update(*self._parts(text))
+            self._learn(list(new.difference(self._known)))
+            find = self._known.__getitem__
+            rows = [np.fromiter(map(find, chain(*self._parts(text))), np.int64) for text in group]
+            found = np.concatenate([np.empty(0, np.int64), *rows])
+            total = np.append(0, np.cumsum(self._sizes[found]))
+            ends = np.cumsum([len(row) for row in rows], dtype=np.int64)
+            yield found, np.diff(total[ends], prepend=0)
+
+    def _parts(self, text: str | None) -> Iterator[list[str]]:
+        """A text's chunks and special tokens, in their order."""
+        for i, part in enumerate(self._special.split(text or "")):
+            if i % 2:
+                yield [part]
+            else:
+                yield from (_chunks(_normal(piece)) for piece in _pieces(part))
+
+    def _forget(self) -> None:
+        """Starts the store of chunks anew, with the special tokens in it."""
+        self._known = {token: i for i, token in enumerate(self._specials)}
+        self._tokens = np.array(list(self._specials.values()), np.int32)
+        self._sizes = np.ones(len(self._specials), np.int64)
+        self._starts = np.arange(len(self._specials))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' names, joined by one space; unknown ids are left out."""
@@ -133,67 +155,115 @@ class Codec:
 
     def _learn(self, chunks: list[str]) -> None:
         """Stores the tokens of new chunks."""
-        parts = [self._words.findall(chunk) for chunk in chunks]
-        words = list({word for part in parts for word in part})
-        tokens = dict(zip(words, self._merged(words)))
-        for chunk, part in zip(chunks, parts):
-            self._known[chunk] = tuple(chain.from_iterable(map(tokens.__getitem__, part)))
-
-    def _merged(self, words: list[str]) -> Iterator[list[int]]:
-        """Each word's tokens, found through the pair occurrence index."""
-        symbols: list[int] = []
-        starts = []
-        for word in words:
-            starts.append(len(symbols))
-            letters = word.encode()
-            symbols += map(self._first.__getitem__, letters[:-1])
-            symbols += (self._last[letters[-1]], END)
+        if not chunks:
+            return
+        words = [(chunk,) if chunk.isalpha() else self._words.findall(chunk) for chunk in chunks]
+        chunk = np.repeat(np.arange(len(chunks)), list(map(len, words)))
+        word, tokens = self._merged_together([word.encode() for own in words for word in own])
+        sizes = np.bincount(chunk[word], minlength=len(chunks))
+        first = len(self._known)
+        self._known.update(zip(chunks, range(first, first + len(chunks))))
+        self._starts = np.append(self._starts, len(self._tokens) + np.cumsum(sizes) - sizes)
+        self._sizes = np.append(self._sizes, sizes)
+        self._tokens = np.append(self._tokens, tokens.astype(np.int32))
+
+    def _merged_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the word and the token, for all tokens of all words in order.
+
+        The index holds, for every position of every word, the rank of the pair that
+        starts there.  Each round applies the lowest active rank of each word at all
+        its positions and looks up the pairs formed.  A long word would keep all rounds
+        to itself and is merged alone.
+        """
+        alone = [(i, self._merged_alone(w)) for i, w in enumerate(words) if len(w) > LONG_WORD]
+        done_words = [np.empty(0, np.int64), *(np.full(len(tokens), i) for i, tokens in alone)]
+        done_symbols = [np.empty(0, np.int64), *(np.array(tokens) for _, tokens in alone)]
+        numbers = np.array([i for i, w in enumerate(words) if len(w) <= LONG_WORD], np.int64)
+        words = [words[i] for i in numbers.tolist()]
+        letters = np.frombuffer(b"".join(words), np.uint8)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        word = np.repeat(numbers, sizes)
+        symbols = self._first[letters]
+        ends = np.cumsum(sizes) - 1
+        symbols[ends] = self._last[letters[ends]]
+        ranks = self._ranks_at(np.arange(len(word)), symbols, word)
+        while len(symbols):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            lowest = np.minimum.reduceat(ranks, starts)
+            counts = np.diff(starts, append=len(word))
+            active = np.repeat(lowest < NO_PAIR, counts)
+            if not active.all():
+                done_words.append(word[~active])
+                done_symbols.append(symbols[~active])
+                symbols, word, ranks = symbols[active], word[active], ranks[active]
+                counts, lowest = counts[lowest < NO_PAIR], lowest[lowest < NO_PAIR]
+                if not len(symbols):
+                    break
+            at = np.flatnonzero(ranks == np.repeat(lowest, counts))
+            # Where the same pair overlaps itself, the left one of two is merged.
+            run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+            at = at[(np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0]
+            symbols[at] = self._merges[ranks[at], 2]
+            kept = np.ones(len(symbols), bool)
+            kept[at + 1] = False
+            at -= np.arange(len(at))
+            symbols, word, ranks = symbols[kept], word[kept], ranks[kept]
+            changed = np.append(at, at[at > 0] - 1)
+            ranks[changed] = self._ranks_at(changed, symbols, word)
+        word, symbols = np.concatenate(done_words), np.concatenate(done_symbols)
+        order = np.argsort(word, kind="stable")
+        return word[order], symbols[order]
+
+    def _ranks_at(self, at: np.ndarray, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The ranks of the pairs that start at some positions, or NO_PAIR."""
+        following = np.minimum(at + 1, len(word) - 1)
+        pairs = (symbols[at] << 32) | symbols[following]
+        found = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        merges = (self._pairs[found] == pairs) & (word[at] == word[following]) & (at < following)
+        return np.where(merges, self._pair_order[found], NO_PAIR)
+
+    def _merged_alone(self, letters: bytes) -> list[int]:
+        """The tokens of a long word, whose index maps each rank to its positions."""
+        symbols = [*self._first[list(letters[:-1])].tolist(), int(self._last[letters[-1]]), END]
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
-        rank_of, merged = self._ranks.get, self._merges
-
-        # The index: for each rank, the positions where its pair starts.
         positions: dict[int, list[int]] = defaultdict(list)
         for at, pair in enumerate(zip(symbols, islice(symbols, 1, None))):
-            if (rank := rank_of(pair)) is not None:
+            if (rank := self._ranks.get(pair)) is not None:
                 positions[rank].append(at)
         active = list(positions)
         heapify(active)
-
         while active:
             rank = heappop(active)
-            left, right, token = merged[rank]
-            places = positions.pop(rank)
-            places.sort()
-            for n, at in enumerate(places):
+            left, right, token = self._merges[rank].tolist()
+            for at in sorted(positions.pop(rank)):
                 second = after[at]
                 if symbols[at] != left or symbols[second] != right:
                     continue  # an earlier merge took one of the two
                 symbols[at], symbols[second] = token, TAKEN
                 after[at] = third = after[second]
                 before[third] = at
-                lower = False
-                for start, pair in (
-                    (at, (token, symbols[third])),
-                    (first := before[at], (symbols[first], token)),
-                ):
-                    if (formed := rank_of(pair)) is not None:
+                first = before[at]
+                for start, pair in (at, (token, symbols[third])), (first, (symbols[first], token)):
+                    if (formed := self._ranks.get(pair)) is not None:
                         if formed not in positions:
                             heappush(active, formed)
                         positions[formed].append(start)
-                        lower |= formed < rank
-                if lower and n + 1 < len(places):
-                    # The new pair comes first; the rest waits for its turn.
-                    if rank not in positions:
-                        heappush(active, rank)
-                    positions[rank] += places[n + 1 :]
-                    break
-        for at in starts:
-            tokens = []
-            while symbols[at] != END:
-                tokens.append(symbols[at])
-                at = after[at]
-            yield tokens
+        tokens, at = [], 0
+        while symbols[at] != END:
+            tokens.append(symbols[at])
+            at = after[at]
+        return tokens
+
+
+def _groups(texts: Sequence[str | None]) -> Iterator[Sequence[str | None]]:
+    start = size = 0
+    for end, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size >= GROUP_CHARS:
+            yield texts[start:end]
+            start, size = end, 0
+    yield texts[start:]
 
 
 def _normal(text: str) -> str:
@@ -244,13 +314,9 @@ def encode(text: Column | str, vocabulary_json: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        offsets, ids = array("i", [0]), array("i")
-        for found in codec(vocabulary_json).encode(t.as_py() for t in texts):
-            ids.extend(found)
-            offsets.append(len(ids))
-        return pa.ListArray.from_arrays(
-            pa.array(memoryview(offsets), pa.int32()), pa.array(memoryview(ids), pa.int32())
-        )
+        ids, counts = codec(vocabulary_json).encode(texts.to_pylist())
+        offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
 
     return token_ids(text)
 
@@ -260,8 +326,7 @@ def count_tokens(text: Column | str, vocabulary_json: str) -> Column:
 
     @F.arrow_udf("long")
     def lengths(texts: pa.Array) -> pa.Array:
-        found = codec(vocabulary_json).encode(t.as_py() for t in texts)
-        return pa.array([len(ids) for ids in found], pa.int64())
+        return pa.array(codec(vocabulary_json).count(texts.to_pylist()))
 
     return lengths(text)
 

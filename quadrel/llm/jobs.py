@@ -11,11 +11,33 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrel.llm import bpe, decontamination, language_id, pseudonyms, simhash, suffixes
+from quadrel.llm import (
+    bpe,
+    decontamination,
+    language_id,
+    pseudonyms,
+    shards,
+    simhash,
+    suffixes,
+    token_counts,
+    top_products,
+    url_rules,
+)
 from quadrel.llm.shipping import ship_package
 
 #: File of the folder TOKENIZER_DIR that the jobs encode with.
 VOCABULARY = "word_bpe_49k.json"
+#: Byte-pair ranks for token files, and how their texts are split.
+RANKS = "byte_bpe_multi_50k.tiktoken"
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Hosts and paths with a verdict of their own.
+URL_RULES = (
+    url_rules.Rule("org", "/", "allow"),
+    url_rules.Rule("example.org", "/es/", "block"),
+    url_rules.Rule("example.org", "/en/1", "block"),
+    url_rules.Rule("com", "/fr/", "allow"),
+    url_rules.Rule("com", "/de/", "block"),
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,16 +85,15 @@ def held_out(id_column: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 4 == 2, F.lit(False))
 
 
-def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal data replaced.
+def pseudonym_key() -> str:
+    """The environment variable PSEUDONYM_KEY; without it, a fixed key for trial runs."""
+    return os.environ.get("PSEUDONYM_KEY", "trial run")
 
-    The key comes from the environment variable PSEUDONYM_KEY; without it, a fixed
-    key for trial runs is used.
-    """
-    key = os.environ.get("PSEUDONYM_KEY", "trial run")
-    return table(spark, folder, "documents").select(
-        "doc_id", pseudonyms.pseudonymized("text", key).alias("text")
-    )
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced."""
+    text = pseudonyms.pseudonymized("text", pseudonym_key())
+    return table(spark, folder, "documents").select("doc_id", text.alias("text"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +114,36 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.matches("text", table(spark, folder, "benchmark"))
     rows = table(spark, folder, "documents").select("doc_id", F.explode(found).alias("m"))
     return rows.select("doc_id", "m.item_id", "m.start", "m.similarity")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all the others.
+
+    Components are taken as whole 1024ths, so that scores are exact.
+    """
+    rows = table(spark, folder, "embeddings")
+    doubles = F.transform("embedding", lambda x: x.cast("double"))
+    finite = F.forall(doubles, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = rows.where(finite).select(
+        "vec_id", F.transform(doubles, lambda x: F.floor(x * 1024)).alias("vector")
+    )
+    return top_products.top_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """What every context limit keeps of the documents' tokens and what it cuts off."""
+    length = bpe.count_tokens("text", vocabulary())
+    histogram = token_counts.length_histogram(table(spark, folder, "documents"), length)
+    return token_counts.context_limits(histogram)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's address, the stated rule that fits it, and whether to allow it."""
+    found = url_rules.judged(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict")
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents' tokens in training order; returns where each sequence is."""
+    encode = shards.rank_encoder(os.path.join(os.environ["TOKENIZER_DIR"], RANKS), SPLIT)
+    return shards.write_shards(table(spark, folder, "documents"), encode, key="training order 1")
