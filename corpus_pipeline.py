@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrel.llm import bpe, decontamination, jobs, language_id, pseudonyms, simhash
+from quadrel.llm.shipping import ship_package
 from quadrel.sources.storage import save_and_reload
 
 #: Below this probability a text's language is a guess among several.
@@ -23,6 +24,7 @@ def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     The model learns from the documents that name their language; if none does, only
     texts without letters go.
     """
+    ship_package(spark)
     model = language_id.fit(docs)
     found = docs.select(F.struct("*").alias("document"), language_id.predict("text", model).alias("p"))
     if model.languages:
@@ -34,6 +36,7 @@ def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: the one with the smallest id."""
+    ship_package(spark)
     rows = docs.select(F.struct("*").alias("document"), F.xxhash64("*").alias("row"))
     identified = rows.select(
         F.struct(F.isnull("document.doc_id"), "document.doc_id", "row").alias("id"),
@@ -59,6 +62,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids, and the text that they decode to."""
+    ship_package(spark)
     words = jobs.vocabulary()
     ids = docs.select("doc_id", "lang", "source", bpe.encode("text", words).alias("token_ids"))
     return ids.withColumn("decoded", bpe.decode("token_ids", words))
