@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 #: Chunks of text kept with their tokens between batches; beyond it the store starts anew.
 REMEMBERED_CHUNKS = 500_000
 #: Texts are encoded together until they hold so many characters.
-GROUP_CHARS = 16_000_000
+GROUP_CHARS = 4_000_000
 #: Texts are cut at white space into pieces of about so many characters.
 PIECE_CHARS = 1_000_000
 #: Marks in the list of symbols: a word's end, and a symbol merged into the one before.
@@ -74,7 +74,8 @@ class Codec:
         model = spec["model"]
         self._ids = model["vocab"]
         self._specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._names = {i: t for t, i in (self._ids | self._specials).items()}
+        names = {i: t for t, i in (self._ids | self._specials).items()}
+        self._names = np.array([names.get(i) for i in range(max(names) + 1)], object)
         letters = _byte_letters()
         ends = model["end_of_word_suffix"]
         self._first = np.array([self._ids[letter] for letter in letters])
@@ -117,18 +118,16 @@ class Codec:
         """How many tokens each text has."""
         return np.concatenate([np.empty(0, np.int64), *(n for _, n in self._looked_up(texts))])
 
-    def _looked_up(self, texts: Sequence[str | None]) -> Iterator[tuple]:
+    def _looked_up(self, texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For groups of texts: the stored chunks they consist of, and their token counts."""
         for group in _groups(texts):
             if len(self._known) > REMEMBERED_CHUNKS:
                 self._forget()
-            new: set[str] = set()
-            for text in group:
-                new.update(*self._parts(text))
-            self._learn(list(new.difference(self._known)))
-            find = self._known.__getitem__
-            rows = [np.fromiter(map(find, chain(*self._parts(text))), np.int64) for text in group]
-            found = np.concatenate([np.empty(0, np.int64), *rows])
+            # Looking up a chunk that isn't stored yet gives it the next number.
+            number, first = self._known.__getitem__, len(self._known)
+            rows = [np.fromiter(map(number, chain(*self._parts(text))), np.int32) for text in group]
+            self._learn(list(islice(self._known, first, None)))
+            found = np.concatenate([np.empty(0, np.int32), *rows])
             total = np.append(0, np.cumsum(self._sizes[found]))
             ends = np.cumsum([len(row) for row in rows], dtype=np.int64)
             yield found, np.diff(total[ends], prepend=0)
@@ -143,15 +142,15 @@ class Codec:
 
     def _forget(self) -> None:
         """Starts the store of chunks anew, with the special tokens in it."""
-        self._known = {token: i for i, token in enumerate(self._specials)}
+        self._known = _Numbers((token, i) for i, token in enumerate(self._specials))
         self._tokens = np.array(list(self._specials.values()), np.int32)
         self._sizes = np.ones(len(self._specials), np.int64)
         self._starts = np.arange(len(self._specials))
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens' names, joined by one space; unknown ids are left out."""
-        names = self._names
-        return " ".join([names[i] for i in ids if i in names])
+        known = ids[(ids >= 0) & (ids < len(self._names))]
+        return " ".join(filter(None, self._names[known].tolist()))
 
     def _learn(self, chunks: list[str]) -> None:
         """Stores the tokens of new chunks."""
@@ -161,8 +160,6 @@ class Codec:
         chunk = np.repeat(np.arange(len(chunks)), list(map(len, words)))
         word, tokens = self._merged_together([word.encode() for own in words for word in own])
         sizes = np.bincount(chunk[word], minlength=len(chunks))
-        first = len(self._known)
-        self._known.update(zip(chunks, range(first, first + len(chunks))))
         self._starts = np.append(self._starts, len(self._tokens) + np.cumsum(sizes) - sizes)
         self._sizes = np.append(self._sizes, sizes)
         self._tokens = np.append(self._tokens, tokens.astype(np.int32))
@@ -273,10 +270,21 @@ def _normal(text: str) -> str:
     return text.replace("Σ", "σ").lower()
 
 
+class _Numbers(dict):
+    """Numbers its keys in the order in which they are first looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 def _chunks(text: str) -> list[str]:
-    """What stands between white space."""
+    """Parts of a text that no word reaches across."""
     if _SEPARATORS.search(text):
         return _WHITE.split(text)
+    if b"!!" not in text.encode("latin-1", "replace").translate(_SIGNS):
+        # Signs that stand alone are words of their own.
+        text = text.replace(",", " , ").replace(".", " . ")
     return text.split()
 
 
@@ -294,6 +302,11 @@ def _pieces(text: str) -> Iterator[str]:
 
 #: Characters that str.split takes for white space and the vocabulary doesn't.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
+#: Marks what is neither a letter, a number nor white space; two in a row may be one word.
+_SIGNS = bytes(
+    ord(" " if chr(i).isspace() or unicodedata.category(chr(i))[0] in "LN" else "!")
+    for i in range(256)
+)
 _WHITE = regex.compile(r"\p{White_Space}+")
 _SPACE = regex.compile(r"\p{White_Space}(?!\p{M})")
 
@@ -341,6 +354,9 @@ def decode(token_ids: Column | str, vocabulary_json: str) -> Column:
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
         own = codec(vocabulary_json)
-        return pa.array([own.decode(x.as_py() or ()) for x in ids], pa.string())
+        values = ids.values.to_numpy(zero_copy_only=False)
+        ends = ids.offsets.to_pylist()
+        found = (own.decode(values[a:b]) for a, b in zip(ends, ends[1:]))
+        return pa.array(found, pa.string(), size=len(ids))
 
     return text(token_ids)
