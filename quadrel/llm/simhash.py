@@ -11,7 +11,7 @@ here, however many there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -96,8 +96,8 @@ def near_duplicates(
 def links(nodes: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints ``f`` in reach of each other.
 
-    Not every pair in reach gets a link of its own, but the two are connected.
-    Sorting by key and fingerprint deals out a crowded key over several tasks.
+    Not every pair in reach gets a link of its own, but the two are connected.  However
+    many fingerprints are alike, a key holds at most one of each one's 64 rows.
     """
     bit = F.col("bit")
     half = F.when(bit < HALF, F.col("f")).otherwise(F.shiftrightunsigned("f", HALF))
@@ -111,8 +111,8 @@ def links(nodes: DataFrame) -> DataFrame:
         "f",
     )
     near = (
-        keys.repartitionByRange("key", "f")
-        .sortWithinPartitions("key", "f")
+        keys.repartitionByRange("key")
+        .sortWithinPartitions("key")
         .mapInArrow(_near, "differing long, common long, f long")
     )
     # At most four fingerprints share all but two bits.
@@ -130,34 +130,29 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A fingerprint is given with up to two bits and with what it is without them:
     those that agree in both are in reach.  The fingerprints of a key are compared
-    here.  A key that may go on in another task, or that has more of them than a
-    group, has its fingerprints listed under all bits in which a partner under that
-    key can differ.
+    here.  If they are more than a group, they are listed instead, under all bits in
+    which a partner under that key can differ.
     """
     rest = np.empty((2, 0), np.int64)
-    open_key = None
-    for batch in batches:
-        rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+    crowded = None
+    for batch in chain(batches, [None]):
+        if batch is None:
+            # A last row of its own, so that the key before it is complete.
+            rows = np.full((2, 1), 2**63 - 1)
+        else:
+            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
         rows = np.concatenate([rest, rows], axis=1)
-        if not rows.shape[1]:
-            continue
-        if open_key is None:
-            open_key = rows[0, 0]
-        bounds = np.flatnonzero(np.diff(rows[0])) + 1
-        starts, ends = np.append(0, bounds), np.append(bounds, rows.shape[1])
-        if rows[0, 0] == open_key and len(bounds):
-            yield from _listed(rows[:, : ends[0]])
-            starts, ends = starts[1:], ends[1:]
-        found = [
-            _connected(rows[1, a:b]) for a, b in zip(starts[:-1], ends[:-1]) if b - a > 1
-        ]
-        if found:
-            yield _batch(np.concatenate(found, axis=1))
-        rest = rows[:, starts[-1] :]
+        edges = [0, *(np.flatnonzero(np.diff(rows[0])) + 1).tolist()]
+        if len(edges) > 1 and rows[0, 0] == crowded:
+            yield from _listed(rows[:, : edges[1]])
+            edges = edges[1:]
+        groups = [_connected(rows[1, a:b]) for a, b in zip(edges, edges[1:]) if b - a > 1]
+        if groups:
+            yield _batch(np.concatenate(groups, axis=1))
+        rest = rows[:, edges[-1] :]
         if rest.shape[1] > GROUP:
             yield from _listed(rest)
-            open_key, rest = rest[0, 0], rest[:, :0]
-    yield from _listed(rest)
+            crowded, rest = rest[0, 0], rest[:, :0]
 
 
 def _connected(group: np.ndarray) -> np.ndarray:
