@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +32,15 @@ from pyspark.sql import functions as F
 LENGTH, ANCHOR = 100, 32
 #: String starts looked at in one step.
 STEP = 1 << 18
+#: Stands for a missing id, after all others.
+NO_ID = 2**63 - 1
+#: Bundles that a task remembers to tell which ones repeat.
+REMEMBERED = 100_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
-_MARKS = "slot long, place long, span long, known boolean"
-_BUNDLES = "slot binary, id long, place long, start long, count int, anchor int, bytes binary"
+_MARKS = "slot long, place long, span long"
+_BUNDLES = "slot binary, id long, place long, span long"
+_KEPT = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 _FOUND = "slot binary, id long, place long, start long, end long"
 
 
@@ -49,8 +55,7 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     of a hash.  Other columns are ignored.
     """
     texts = documents.select(
-        F.col(id_column).alias("own"),
-        F.coalesce(F.col(id_column).cast("long"), F.lit(2**63 - 1)).alias("id"),
+        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"),
         F.coalesce(F.encode(text_column, "UTF-8"), F.lit(b"")).alias("bytes"),
     ).withColumn("place", F.xxhash64("id", "bytes"))
     long_enough = texts.where(F.length("bytes") >= LENGTH)
@@ -60,19 +65,20 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
         long_enough.select("place", "bytes")
         .mapInArrow(_marked, _MARKS)
         .withColumn("n", F.count("*").over(same_anchor))
-        .where("known OR n > 1")
+        .where("span < 0 OR n > 1")
         .groupBy("place")
-        .agg(F.collect_set("span").alias("spans"))
+        .agg(F.collect_set(F.abs("span")).alias("spans"))
     )
+    # Both joins read the same columns, so the texts are moved once.
     bundles = (
         texts.join(repeated, "place")
         .select("id", "place", "bytes", "spans")
         .mapInArrow(_bundled, _BUNDLES)
     )
-    leading = F.coalesce("slot", F.expr(f"substring(bytes, anchor + 1, {ANCHOR})"))
+    leading = F.substring("slot", 1, ANCHOR)
     found = (
-        bundles.repartitionByRange(leading, "id", "place", "start")
-        .sortWithinPartitions(leading, "id", "place", "start")
+        bundles.repartitionByRange(leading, "id", "place", "span")
+        .sortWithinPartitions(leading, "id", "place", "span")
         .mapInArrow(_compared, _FOUND)
     )
     same_string = Window.partitionBy("slot")
@@ -83,17 +89,15 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
         .groupBy("place")
         .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
     )
-    return texts.join(removed, "place", "left").select("own", "bytes", "runs").mapInArrow(
-        _cut, f"own {documents.schema[id_column].dataType.simpleString()}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
-    ).withColumnRenamed("own", id_column)
+    kind = documents.schema[id_column].dataType
+    cut = texts.join(removed, "place", "left").select("id", "bytes", "runs").mapInArrow(_cut, _KEPT)
+    own = F.when(F.col("id") != NO_ID, F.col("id")).cast(kind)
+    return cut.select(own.alias(id_column), "n_bytes", "removed", "kept")
 
 
 def _words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on, as one number that sorts like them."""
-    out = np.zeros(len(data) - 7, np.uint64)
-    for i in range(8):
-        out = (out << np.uint64(8)) | data[i : len(data) - 7 + i]
-    return out
+    return np.ndarray(len(data) - 7, ">u8", data, strides=(1,)).astype(np.uint64)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -101,10 +105,13 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _anchors(text: np.ndarray) -> Iterator[np.ndarray]:
-    """Hash at the anchor, first string, number of strings and anchor of each bundle."""
-    for start in range(0, len(text) - LENGTH + 1, STEP):
-        part = text[start : start + STEP + LENGTH - 1]
+def _anchors(data: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """Hash at the anchor, first string, number of strings and anchor of each bundle.
+
+    ``data`` holds texts one after the other, and no string reaches across their ends.
+    """
+    for start in range(0, len(data) - LENGTH + 1, STEP):
+        part = data[start : start + STEP + LENGTH - 1]
         words = _words(part)
         at = np.arange(len(part) - ANCHOR + 1, dtype=np.uint64)
         hashes = words[: len(at)]
@@ -121,41 +128,43 @@ def _anchors(text: np.ndarray) -> Iterator[np.ndarray]:
         if rest := window - width:
             least = np.minimum(least[:-rest], least[rest:])
         where = (least & low).astype(np.int64)
-        first = np.flatnonzero(np.diff(where, prepend=-1))
+        near = ends[np.searchsorted(ends, start, "right") :] - start
+        for end in near[: np.searchsorted(near, len(where) + LENGTH)].tolist():
+            where[max(0, end - LENGTH + 1) : end] = -1
+        first = np.flatnonzero(np.diff(where, prepend=-2))
         count = np.diff(first, append=len(where))
-        yield np.stack([hashes[where[first]].view(np.int64), first + start, count, where[first] - first])
+        inside = where[first] >= 0
+        first, count = first[inside], count[inside]
+        anchor = where[first]
+        yield np.stack([hashes[anchor].view(np.int64), first + start, count, anchor - first])
 
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bundles of each text, by the hash at their anchor.
 
-    Of equal anchors in a batch only one is sent under its hash; the others are known
-    to be repeated.  So a passage in many documents crosses the network once per batch.
+    A bundle is told by its first string, its number of strings and its anchor.  Of
+    equal anchors in a step only one is sent under its hash; all of them are known to be
+    repeated and have a negative number.  So a passage in many documents crosses the
+    network under one hash only once per step.
     """
     for batch in batches:
-        rows, size = [], 0
-        for place, data in zip(batch.column("place").to_numpy(), batch.column("bytes")):
-            for found in _anchors(np.frombuffer(data.as_buffer(), np.uint8)):
-                span = (found[1] << 16) | (found[2] << 8) | found[3]
-                rows.append(np.stack([found[0], np.full(len(span), place), span]))
-                size += len(span)
-            if size >= STEP:
-                yield _marks(np.concatenate(rows, axis=1))
-                rows, size = [], 0
-        if rows:
-            yield _marks(np.concatenate(rows, axis=1))
-
-
-def _marks(rows: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(rows[0], kind="stable")
-    hashes = rows[0, order]
-    again = np.zeros(len(order), bool)
-    again[1:] = hashes[1:] == hashes[:-1]
-    known = again.copy()
-    known[:-1] |= again[1:]
-    slots = hashes.copy()
-    slots[again] = _mixed((rows[1, order] ^ rows[2, order]).view(np.uint64)).view(np.int64)[again]
-    return _record([slots, rows[1, order], rows[2, order], known], ["slot", "place", "span", "known"])
+        column = batch.column("bytes")
+        edges = np.frombuffer(column.buffers()[1], np.int32)[column.offset :][: len(column) + 1]
+        data = np.frombuffer(column.buffers()[2], np.uint8)[edges[0] : edges[-1]]
+        edges = (edges - edges[0]).astype(np.int64)
+        places = batch.column("place").to_numpy()
+        for hashes, first, count, anchor in _anchors(data, edges[1:]):
+            text = np.searchsorted(edges, first, "right") - 1
+            spans = ((first - edges[text] + 1) << 16) | (count << 8) | anchor
+            order = np.argsort(hashes, kind="stable")
+            slots, place, spans = hashes[order], places[text[order]], spans[order]
+            again = np.zeros(len(order), bool)
+            again[1:] = slots[1:] == slots[:-1]
+            known = again.copy()
+            known[:-1] |= again[1:]
+            slots[again] = _mixed((place ^ spans).view(np.uint64)).view(np.int64)[again]
+            spans[known] *= -1
+            yield _record([slots, place, spans], ["slot", "place", "span"])
 
 
 def _record(columns: list, names: list[str]) -> pa.RecordBatch:
@@ -165,40 +174,39 @@ def _record(columns: list, names: list[str]) -> pa.RecordBatch:
 
 
 def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the bundles with a repeated anchor.
+    """The bytes of the bundles with a repeated anchor, from the anchor on and up to it.
 
-    A bundle that equals an earlier one of the batch is removed as a whole: its bytes
-    stay behind, and its first and last string go on with a slot of their own.
+    A bundle that equals an earlier one of the task is removed as a whole: its bytes
+    stay behind, and it goes on with a slot of its own.
     """
-    names = ["slot", "id", "place", "start", "count", "anchor", "bytes"]
-    types = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    names, types = ["slot", "id", "place", "span"], [pa.binary(), *[pa.int64()] * 3]
+    seen: dict[bytes, tuple[int, int, int]] = {}
     for batch in batches:
-        seen: set[bytes] = set()
         rows: list[tuple] = []
-        ids, places = batch.column("id").to_numpy(), batch.column("place").to_numpy()
-        for i in np.lexsort([places, ids]):
-            text = batch.column("bytes")[i].as_py()
-            for span in np.sort(batch.column("spans")[i].values.to_numpy()).tolist():
-                start, count, anchor = span >> 16, span >> 8 & 255, span & 255
-                own = text[start : start + count + LENGTH - 1]
-                key = own + bytes([anchor])
-                slot = None
-                if key in seen:
-                    slot, own = _own_slot(places[i], start), None
+        ids, places = batch.column("id").to_pylist(), batch.column("place").to_pylist()
+        for own, place, text, spans in zip(ids, places, batch.column("bytes"), batch.column("spans")):
+            text = text.as_py()
+            for span in np.sort(spans.values.to_numpy()).tolist():
+                start, count, anchor = (span >> 16) - 1, span >> 8 & 255, span & 255
+                end, middle = start + count + LENGTH - 1, start + anchor
+                slot = text[middle:end] + text[start:middle] + bytes([anchor])
+                where = own, place, span
+                if seen.setdefault(slot, where) < where:
+                    slot = _own_slot(place, start)
                 else:
-                    seen.add(key)
-                rows.append((slot, ids[i], places[i], start, count, anchor, own))
+                    seen[slot] = where
+                rows.append((slot, own, place, span))
             if len(rows) >= 20_000:
                 yield _record([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
                 rows = []
-                if len(seen) > 200_000:
-                    seen.clear()
+            if len(seen) > REMEMBERED:
+                seen.clear()
         if rows:
             yield _record([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
 def _own_slot(place: int, start: int) -> bytes:
-    """A key that no string has, spread evenly and longer than a string's digest."""
+    """A key longer than a digest and shorter than a bundle, spread evenly."""
     mixed = (int(place) ^ start * int(_MIX[1])) & (1 << 64) - 1
     return mixed.to_bytes(8) + start.to_bytes(8) + b"+"
 
@@ -210,23 +218,24 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     may also be in another one go on under their digest, to be compared with those.
     """
     for batch in batches:
-        anchors = batch.column("anchor").to_numpy()
-        done = np.asarray(batch.column("slot").is_valid())
-        ids, places, starts, counts = (
-            batch.column(c).to_numpy() for c in ("id", "place", "start", "count")
-        )
+        ids, places, spans = (batch.column(c).to_numpy() for c in ("id", "place", "span"))
+        starts, counts, anchors = (spans >> 16) - 1, spans >> 8 & 255, spans & 255
+        slots = batch.column("slot")
+        done = pc.binary_length(slots).to_numpy() < LENGTH
         if done.any():
-            yield _runs(batch.column("slot").filter(pa.array(done)), ids[done], places[done], starts[done], starts[done] + counts[done] + LENGTH - 1)
+            ends = starts[done] + counts[done] + LENGTH - 1
+            yield _runs(slots.filter(pa.array(done)), ids[done], places[done], starts[done], ends)
         left = np.flatnonzero(~done)
         if not len(left):
             continue
-        texts = batch.column("bytes").take(pa.array(left)).to_pylist()
-        keys = [t[a : a + ANCHOR] for t, a in zip(texts, anchors[left])]
+        turned = slots.take(pa.array(left)).to_pylist()
+        keys = [t[:ANCHOR] for t in turned]
+        texts = [t[-a - 1 : -1] + t[: -a - 1] for t, a in zip(turned, anchors[left].tolist())]
         group = np.append(0, np.cumsum([a != b for a, b in zip(keys, keys[1:])])).astype(np.int64)
         open_group = (group == 0) | (group == group[-1])
         # Equal bundles: all but the first go as a whole.
-        first_of: dict[tuple, int] = {}
-        equal = np.array([first_of.setdefault((t, a), i) for i, (t, a) in enumerate(zip(texts, anchors[left]))])
+        first_of: dict[bytes, int] = {}
+        equal = np.array([first_of.setdefault(t, i) for i, t in enumerate(turned)])
         again = equal != np.arange(len(left))
         if again.any():
             x = left[again]
@@ -332,6 +341,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(merged)
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
         yield _record(
-            [batch.column("own"), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(run)), pa.array(kept, pa.binary())],
-            ["own", "n_bytes", "removed", "kept"],
+            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(run)), pa.array(kept, pa.binary())],
+            ["id", "n_bytes", "removed", "kept"],
         )
