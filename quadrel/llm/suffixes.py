@@ -32,16 +32,17 @@ from pyspark.sql import functions as F
 LENGTH, ANCHOR = 100, 32
 #: String starts looked at in one step.
 STEP = 1 << 18
-#: Stands for a missing id, after all others.
-NO_ID = 2**63 - 1
+#: From here on stand rows without an id, after all others.
+NO_ID = 1 << 62
+#: Bytes of a string's digest.
+DIGEST = 16
 #: Bundles that a task remembers to tell which ones repeat.
-REMEMBERED = 100_000
+REMEMBERED = 250_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
-_MARKS = "slot long, place long, span long"
-_BUNDLES = "slot binary, id long, place long, span long"
+_MARKS = "slot long, id long, span long"
+_BUNDLES = "slot binary, id long, place long, start long, end long"
 _KEPT = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-_FOUND = "slot binary, id long, place long, start long, end long"
 
 
 def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -54,45 +55,51 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     document and get the same result; other rows that share an id come in the order
     of a hash.  Other columns are ignored.
     """
+    own, data = F.col(id_column).cast("long"), F.coalesce(F.encode(text_column, "UTF-8"), F.lit(b""))
+    place = F.xxhash64(own, data)
     texts = documents.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"),
-        F.coalesce(F.encode(text_column, "UTF-8"), F.lit(b"")).alias("bytes"),
-    ).withColumn("place", F.xxhash64("id", "bytes"))
-    long_enough = texts.where(F.length("bytes") >= LENGTH)
-
+        F.coalesce(own, F.shiftrightunsigned(place, 2) + NO_ID).alias("id"),
+        place.alias("place"),
+        data.alias("bytes"),
+    )
     same_anchor = Window.partitionBy("slot")
     repeated = (
-        long_enough.select("place", "bytes")
+        texts.select("id", "bytes")
+        .where(F.length("bytes") >= LENGTH)
         .mapInArrow(_marked, _MARKS)
         .withColumn("n", F.count("*").over(same_anchor))
         .where("span < 0 OR n > 1")
-        .groupBy("place")
+        .groupBy("id")
         .agg(F.collect_set(F.abs("span")).alias("spans"))
     )
-    # Both joins read the same columns, so the texts are moved once.
+    # Both joins read the same columns by the same key, so the texts are moved once.
     bundles = (
-        texts.join(repeated, "place")
+        texts.join(repeated, "id")
         .select("id", "place", "bytes", "spans")
         .mapInArrow(_bundled, _BUNDLES)
     )
     leading = F.substring("slot", 1, ANCHOR)
     found = (
-        bundles.repartitionByRange(leading, "id", "place", "span")
-        .sortWithinPartitions(leading, "id", "place", "span")
-        .mapInArrow(_compared, _FOUND)
+        bundles.repartitionByRange(leading, "id", "place", "start")
+        .sortWithinPartitions(leading, "id", "place", "start")
+        .mapInArrow(_compared, _BUNDLES)
     )
     same_string = Window.partitionBy("slot")
     where = F.struct("id", "place", "start")
     removed = (
         found.withColumn("first", F.min(where).over(same_string))
-        .where((F.length("slot") > 16) | (where > F.col("first")))
-        .groupBy("place")
-        .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+        .where((F.length("slot") < DIGEST) | (where > F.col("first")))
+        .groupBy("id")
+        .agg(F.collect_set(F.struct("place", "start", "end")).alias("runs"))
+    )
+    cut = (
+        texts.join(removed, "id", "left")
+        .select("id", "place", "bytes", "runs")
+        .mapInArrow(_cut, _KEPT)
     )
     kind = documents.schema[id_column].dataType
-    cut = texts.join(removed, "place", "left").select("id", "bytes", "runs").mapInArrow(_cut, _KEPT)
-    own = F.when(F.col("id") != NO_ID, F.col("id")).cast(kind)
-    return cut.select(own.alias(id_column), "n_bytes", "removed", "kept")
+    shown = F.when(F.col("id") < NO_ID, F.col("id")).cast(kind)
+    return cut.select(shown.alias(id_column), "n_bytes", "removed", "kept")
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -152,19 +159,19 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.frombuffer(column.buffers()[1], np.int32)[column.offset :][: len(column) + 1]
         data = np.frombuffer(column.buffers()[2], np.uint8)[edges[0] : edges[-1]]
         edges = (edges - edges[0]).astype(np.int64)
-        places = batch.column("place").to_numpy()
+        ids = batch.column("id").to_numpy()
         for hashes, first, count, anchor in _anchors(data, edges[1:]):
             text = np.searchsorted(edges, first, "right") - 1
             spans = ((first - edges[text] + 1) << 16) | (count << 8) | anchor
             order = np.argsort(hashes, kind="stable")
-            slots, place, spans = hashes[order], places[text[order]], spans[order]
+            slots, own, spans = hashes[order], ids[text[order]], spans[order]
             again = np.zeros(len(order), bool)
             again[1:] = slots[1:] == slots[:-1]
             known = again.copy()
             known[:-1] |= again[1:]
-            slots[again] = _mixed((place ^ spans).view(np.uint64)).view(np.int64)[again]
+            slots[again] = _mixed((own ^ spans).view(np.uint64)).view(np.int64)[again]
             spans[known] *= -1
-            yield _record([slots, place, spans], ["slot", "place", "span"])
+            yield _record([slots, own, spans], ["slot", "id", "span"])
 
 
 def _record(columns: list, names: list[str]) -> pa.RecordBatch:
@@ -176,26 +183,35 @@ def _record(columns: list, names: list[str]) -> pa.RecordBatch:
 def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the bundles with a repeated anchor, from the anchor on and up to it.
 
-    A bundle that equals an earlier one of the task is removed as a whole: its bytes
-    stay behind, and it goes on with a slot of its own.
+    A bundle that equals an earlier one of the task is removed as a whole.  Its bytes
+    stay behind, and those that follow each other go on as one run.
     """
-    names, types = ["slot", "id", "place", "span"], [pa.binary(), *[pa.int64()] * 3]
+    names, types = ["slot", "id", "place", "start", "end"], [pa.binary(), *[pa.int64()] * 4]
     seen: dict[bytes, tuple[int, int, int]] = {}
     for batch in batches:
         rows: list[tuple] = []
         ids, places = batch.column("id").to_pylist(), batch.column("place").to_pylist()
         for own, place, text, spans in zip(ids, places, batch.column("bytes"), batch.column("spans")):
             text = text.as_py()
+            run: tuple[int, int] | None = None
             for span in np.sort(spans.values.to_numpy()).tolist():
                 start, count, anchor = (span >> 16) - 1, span >> 8 & 255, span & 255
                 end, middle = start + count + LENGTH - 1, start + anchor
+                if end > len(text):
+                    break  # the span is of another text with the same id
                 slot = text[middle:end] + text[start:middle] + bytes([anchor])
-                where = own, place, span
-                if seen.setdefault(slot, where) < where:
-                    slot = _own_slot(place, start)
-                else:
+                where = own, place, start
+                if seen.setdefault(slot, where) >= where:
                     seen[slot] = where
-                rows.append((slot, own, place, span))
+                    rows.append((slot, own, place, start, end))
+                elif run and start <= run[1]:
+                    run = run[0], end
+                else:
+                    if run:
+                        rows.append((_own_slot(place, run[0]), own, place, *run))
+                    run = start, end
+            if run:
+                rows.append((_own_slot(place, run[0]), own, place, *run))
             if len(rows) >= 20_000:
                 yield _record([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
                 rows = []
@@ -206,9 +222,8 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _own_slot(place: int, start: int) -> bytes:
-    """A key longer than a digest and shorter than a bundle, spread evenly."""
-    mixed = (int(place) ^ start * int(_MIX[1])) & (1 << 64) - 1
-    return mixed.to_bytes(8) + start.to_bytes(8) + b"+"
+    """A key shorter than a digest, spread evenly, for what needs no more comparing."""
+    return ((place ^ start * int(_MIX[1])) & (1 << 64) - 1).to_bytes(8)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,19 +233,20 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     may also be in another one go on under their digest, to be compared with those.
     """
     for batch in batches:
-        ids, places, spans = (batch.column(c).to_numpy() for c in ("id", "place", "span"))
-        starts, counts, anchors = (spans >> 16) - 1, spans >> 8 & 255, spans & 255
         slots = batch.column("slot")
+        ids, places, starts, ends = (
+            batch.column(c).to_numpy() for c in ("id", "place", "start", "end")
+        )
+        counts = ends - starts - LENGTH + 1
         done = pc.binary_length(slots).to_numpy() < LENGTH
         if done.any():
-            ends = starts[done] + counts[done] + LENGTH - 1
-            yield _runs(slots.filter(pa.array(done)), ids[done], places[done], starts[done], ends)
+            yield batch.filter(pa.array(done))
         left = np.flatnonzero(~done)
         if not len(left):
             continue
         turned = slots.take(pa.array(left)).to_pylist()
         keys = [t[:ANCHOR] for t in turned]
-        texts = [t[-a - 1 : -1] + t[: -a - 1] for t, a in zip(turned, anchors[left].tolist())]
+        texts = [t[-t[-1] - 1 : -1] + t[: -t[-1] - 1] for t in turned]
         group = np.append(0, np.cumsum([a != b for a, b in zip(keys, keys[1:])])).astype(np.int64)
         open_group = (group == 0) | (group == group[-1])
         # Equal bundles: all but the first go as a whole.
@@ -240,7 +256,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if again.any():
             x = left[again]
             slots = pa.array([_own_slot(p, s) for p, s in zip(places[x].tolist(), starts[x].tolist())], pa.binary())
-            yield _runs(slots, ids[x], places[x], starts[x], starts[x] + counts[x] + LENGTH - 1)
+            yield _runs(slots, ids[x], places[x], starts[x], ends[x])
         # Bundles that stand alone with their anchor have nothing to be compared with.
         different = np.bincount(group[~again], minlength=group[-1] + 1)[group]
         chosen = np.flatnonzero(~again & ((different > 1) | open_group))
@@ -317,7 +333,7 @@ def _digests(words: np.ndarray, at: np.ndarray) -> pa.Array:
         a = _mixed(a ^ word) + _MIX[1]
         b = (_mixed(b + word) ^ _MIX[2]) * _MIX[1]
     both = np.stack([a, b], axis=1)
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(at), [None, pa.py_buffer(both.tobytes())]).cast(pa.binary())
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(DIGEST), len(at), [None, pa.py_buffer(both.tobytes())]).cast(pa.binary())
 
 
 def _runs(slots: pa.Array, ids, places, starts, ends) -> pa.RecordBatch:
@@ -329,9 +345,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     run = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
         sizes, removed, kept = [], [], []
-        for text, runs in zip(batch.column("bytes"), batch.column("runs")):
+        places = batch.column("place").to_pylist()
+        for place, text, runs in zip(places, batch.column("bytes"), batch.column("runs")):
             text, merged = text.as_py(), []
-            for start, end in sorted((r["start"], r["end"]) for r in runs.as_py() or ()):
+            own = ((r["start"], r["end"]) for r in runs.as_py() or () if r["place"] == place)
+            for start, end in sorted(own):
                 if merged and start <= merged[-1]["end"]:
                     merged[-1]["end"] = max(end, merged[-1]["end"])
                 else:
