@@ -19,12 +19,10 @@ from quadrel.plans import reports as r
 from quadrel.schemas import INSTRUCTOR, STUDENT
 from quadrel.sources import loading
 from quadrel.sources.storage import (
-    is_committed,
     is_directory,
     new_location,
-    read_written,
     save_and_reload,
-    write_new,
+    stored_step,
 )
 from quadrel.sources.tables import Tables, raw_path, read_delivered
 from quadrel.streaming.enrollment_stream import section_enrollment_stream as _stream
@@ -457,6 +455,9 @@ def load_dataset(spark, sf_dir):
 
 # ---------------------------------------------------------------- streaming
 
+#: Enrollment files that one micro-batch takes in at most.
+FILES_PER_BATCH = 1_000
+
 
 def section_enrollment_stream(spark, sf_dir):
     """Streams the export's ``takes`` table and returns the running section counts.
@@ -470,7 +471,10 @@ def section_enrollment_stream(spark, sf_dir):
         source, glob = takes, None
     else:
         source, glob = sf_dir, takes.rsplit("/", 1)[-1]
-    return _stream(spark, source, f"{run}/counts", f"{run}/checkpoint", file_glob=glob)
+    return _stream(
+        spark, source, f"{run}/counts", f"{run}/checkpoint", file_glob=glob,
+        max_files_per_trigger=FILES_PER_BATCH,
+    )
 
 
 # ---------------------------------------------------------------- the full run
@@ -516,8 +520,8 @@ def hand_in_run(spark, sf_dir, run_dir: str | None = None):
     ]
     counts = []
     for step, (task, query, build) in enumerate(reads, start=1):
-        path = f"{run_dir}/{step:02d}_{query}"
-        counts.append((step, task, query, _stored_count(spark, path, build)))
+        # Tasks that ask the same question read one stored answer.
+        counts.append((step, task, query, stored_step(spark, f"{run_dir}/{query}", build)))
     changed = m.maintenance_run(
         spark, f"{run_dir}/changes", t.student, t.instructor, t.course, t.takes, t.teaches
     )
@@ -537,9 +541,3 @@ def hand_in_run(spark, sf_dir, run_dir: str | None = None):
     for part in parts[1:]:
         report = report.unionByName(part)
     return report
-
-
-def _stored_count(spark, path, build) -> DataFrame:
-    if not is_committed(spark, path):
-        write_new(build(), path)
-    return read_written(spark, path)

@@ -125,16 +125,22 @@ def update_from(
     key: Sequence[str],
     column: str,
     expression: Column,
+    source_unique: bool = False,
     target_unique: bool = False,
 ) -> DataFrame:
     """``UPDATE target SET column = expression FROM source WHERE keys match``.
 
-    Only matched rows change; the others keep their value.  ``source`` must be
-    unique on ``key``; ``expression`` may use columns of both tables.  With
-    ``target_unique`` the join is a plain shuffle join.
+    Only matched rows change; the others keep their value.  ``expression`` may use
+    columns of both tables.  A key with several ``source`` rows is an error, since
+    it would be left open which of them counts; ``source_unique`` and
+    ``target_unique`` are as in :func:`update_lookup`.
     """
     key = list(key)
-    flagged = source.withColumn(_MATCHED, F.lit(True))
+    if not source_unique:
+        rest = [c for c in source.columns if c not in key]
+        checked = _checked_unique(source, key, F.struct(F.lit(True).alias(_MATCHED), *rest))
+        source = checked.select(*key, *(F.col(_VALUE)[c].alias(c) for c in [_MATCHED, *rest]))
+    flagged = source if _MATCHED in source.columns else source.withColumn(_MATCHED, F.lit(True))
     join = keyed_join if target_unique else lookup_join
     joined = join(target, flagged, key, "left")
     dtype = target.schema[column].dataType

@@ -116,10 +116,14 @@ def salted_join(
     hot_schema = StructType(key_fields + [StructField(_SALTS, IntegerType(), False)])
     # Bounded by the number of shuffle partitions (see _hot_keys).
     hot = F.broadcast(spark.createDataFrame(hot_rows, hot_schema))
-    salt_rows = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.col(_SALTS))
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salt = F.coalesce(F.pmod(row_hash, F.col(_SALTS)).cast("int"), F.lit(0))
+    # Rows with a NULL in the key match nothing, so any salt will do for them.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    anywhere = F.pmod(row_hash, F.lit(partitions)).cast("int")
     fact_salted = (
         fact.join(hot, on, "left")
-        .withColumn(_SALT, F.coalesce(salt_rows.cast("int"), F.lit(0)))
+        .withColumn(_SALT, F.when(_all_known(on), salt).otherwise(anywhere))
         .drop(_SALTS)
     )
     dim_salted = (
@@ -181,15 +185,27 @@ def keyed_join(
     return left.join(right, list(on), how)
 
 
-def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+def natural_join(
+    left: DataFrame,
+    right: DataFrame,
+    how: str = "inner",
+    right_unique: bool = False,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
     """Joins on every column name the two tables share, each emitted once.
 
+    With ``right_unique`` (one row per key on the right) the join is a
+    :func:`lookup_join`, which spreads the rows of hot keys; ``key_source`` is
+    passed on to it.
+
     Two tables without a shared column would make a Cartesian product; that
     is refused rather than silently built.
     """
     shared = [c for c in left.columns if c in set(right.columns)]
     if not shared:
         raise ValueError("natural join of tables without a shared column")
+    if right_unique:
+        return lookup_join(left, right, shared, how, key_source=key_source)
     return left.join(right, shared, how)
 
 
@@ -275,6 +291,7 @@ def match_flag(
 ) -> DataFrame:
     """``left`` with a boolean column telling whether ``right`` has its key.
 
+    Pass ``left_unique`` also where ``left`` has a few rows per key at most.
     ``key_source`` is as in :func:`salted_join`.
     """
     on = list(on)

@@ -28,7 +28,7 @@ from quadrel.plans.enrollment import (
     sections_taught,
 )
 from quadrel.schemas import INSTRUCTOR, STUDENT
-from quadrel.sources.storage import is_committed, read_written, write_new
+from quadrel.sources.storage import stored_step
 
 
 def _as_students(instructors: DataFrame) -> DataFrame:
@@ -118,20 +118,13 @@ def raise_salary_per_section(
     return update_from(
         instructor, counts, ["id"], "salary",
         F.col("salary") + F.lit(amount) * F.col("sec_cnt"),
-        target_unique=True,
+        source_unique=True, target_unique=True,
     )
 
 
 # ---------------------------------------------------------------- the run
 
 
-def _stored(spark: SparkSession, path: str, build, schema=None) -> DataFrame:
-    """Reads the step stored at ``path``, computing and storing it first if needed."""
-    if not is_committed(spark, path):
-        write_new(build(), path)
-    return read_written(spark, path, schema)
-
-
 def maintenance_run(
     spark: SparkSession,
     run_dir: str,
@@ -152,40 +145,41 @@ def maintenance_run(
     not on the student table being changed, so they are computed once, in one
     pass over the enrollments, and stored as the first step.  Every step's
     table or report is stored under ``run_dir/<step>``; a step already
-    committed there is read instead of recomputed, so rerunning with the same
+    committed there is read instead of recomputed, and one that stopped half-way is
+    written anew, so rerunning with the same
     ``run_dir`` after a stop resumes where it stopped and ends with the same
     tables.  Returns every step's stored result by name.
     """
     path = lambda step: f"{run_dir.rstrip('/')}/{step}"
-    totals = _stored(spark, path("credit_totals"), lambda: credit_totals(takes, course))
+    totals = stored_step(spark, path("credit_totals"), lambda: credit_totals(takes, course))
     attempted = totals.select("id", F.col("attempted").alias("c_sum"))
     earned = totals.select("id", "earned")
     out: dict[str, DataFrame] = {}
-    s1 = _stored(spark, path("enroll_instructors"),
+    s1 = stored_step(spark, path("enroll_instructors"),
                  lambda: enroll_instructors(student, instructor), STUDENT)
     out["enroll_instructors"] = s1
-    s2 = _stored(spark, path("remove_instructor_students"),
+    s2 = stored_step(spark, path("remove_instructor_students"),
                  lambda: remove_instructor_students(s1, instructor), STUDENT)
     out["remove_instructor_students"] = s2
-    out["credits_matching"] = _stored(
+    out["credits_matching"] = stored_step(
         spark, path("credits_matching"),
         lambda: keyed_join(s2.select("id", "tot_cred"), attempted, ["id"])
         .where(F.col("tot_cred") == F.col("c_sum")),
     )
-    s4 = _stored(
+    s4 = stored_step(
         spark, path("recompute_credits"),
         lambda: update_lookup(s2, earned, ["id"], "tot_cred", "earned", 0,
                               source_unique=True, target_unique=True),
         STUDENT,
     )
     out["recompute_credits"] = s4
-    out["credit_mismatches"] = _stored(
+    out["credit_mismatches"] = stored_step(
         spark, path("credit_mismatches"),
         lambda: reports.mismatches_against(s4, earned.withColumnRenamed("earned", "sum")),
     )
-    i6 = _stored(spark, path("recompute_salaries"),
+    i6 = stored_step(spark, path("recompute_salaries"),
                  lambda: recompute_salaries(instructor, teaches), INSTRUCTOR)
     out["recompute_salaries"] = i6
-    out["first_instructors"] = _stored(spark, path("first_instructors"),
+    out["first_instructors"] = stored_step(spark, path("first_instructors"),
                                        lambda: reports.first_instructors(i6))
     return out

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrel.functions.columns import (
@@ -217,12 +217,11 @@ def orphan_enrollments(
     takes: DataFrame, student: DataFrame, course_section: DataFrame
 ) -> DataFrame:
     """Distinct enrollments whose student or section is not in the master tables."""
-    rows = enrollments(takes)
-    rows = match_flag(rows, student, ["id"], "__has_student", key_source=takes)
-    rows = match_flag(
-        rows, course_section, list(SECTION_KEY), "__has_section", key_source=takes
-    )
-    return rows.where(~F.col("__has_student") | ~F.col("__has_section")).select(
+    # Orphans are few: they are picked out first, and only they are deduplicated.
+    rows = match_flag(takes, course_section, list(SECTION_KEY), "__has_section")
+    rows = match_flag(rows, student, ["id"], "__has_student", left_unique=True)
+    orphans = rows.where(~F.col("__has_student") | ~F.col("__has_section"))
+    return orphans.distinct().select(
         *takes.columns,
         (~F.col("__has_student")).alias("missing_student"),
         (~F.col("__has_section")).alias("missing_section"),
@@ -240,7 +239,8 @@ def enrollment_details_for_year(
     """A year's distinct enrollments with the student's name and course title."""
     of_year = takes.where(F.col("year") == F.lit(year))
     rows = enrollments(of_year)
-    rows = lookup_join(rows, student.select("id", "name"), ["id"], key_source=of_year)
+    # A student has a few enrollments a year, so no id is hot.
+    rows = keyed_join(rows, student.select("id", "name"), ["id"])
     rows = lookup_join(
         rows, course.select("course_id", "title"), ["course_id"], key_source=of_year
     )
@@ -252,7 +252,7 @@ def enrollment_details_for_year(
 def enrollments_with_sections(takes: DataFrame, course_section: DataFrame) -> DataFrame:
     """Distinct enrollments whose section exists, joined on the shared columns."""
     sections = course_section.select(*SECTION_KEY).distinct()
-    joined = natural_join(enrollments(takes), sections)
+    joined = natural_join(enrollments(takes), sections, right_unique=True, key_source=takes)
     return joined.select(*SECTION_KEY, "id", "grade")
 
 
@@ -677,18 +677,13 @@ def retakes_after_pass(takes: DataFrame) -> DataFrame:
     A pass is an enrollment whose grade earns credit.  Terms are ordered by
     year, then semester within the year.  Each distinct enrollment in a term
     strictly after the student's first pass of that course is reported,
-    with the year and semester of that first pass.  The first passes are
-    one aggregation keyed by student and course; joining them back is a
-    shuffle join on that key, salted should one pair be hot (hot pairs are
-    counted on the raw ``takes``, so the first passes are computed once).
+    with the year and semester of that first pass.  The first pass is a minimum
+    over the student's enrollments in the course, which are a few sections.
     """
     rows = enrollments(takes).withColumn("__term", term_number())
-    first_pass = (
-        rows.where(earns_credit("grade"))
-        .groupBy("id", "course_id")
-        .agg(F.min("__term").alias("__first"))
-    )
-    joined = salted_join(rows, first_pass, ["id", "course_id"], "inner", key_source=takes)
+    of_course = Window.partitionBy("id", "course_id")
+    passed = F.when(earns_credit("grade"), F.col("__term"))
+    joined = rows.withColumn("__first", F.min(passed).over(of_course))
     return joined.where(F.col("__term") > F.col("__first")).select(
         *ENROLLMENT_KEY,
         "grade",

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrel.operators.joins import keyed_join, lookup_join
+from quadrel.operators.joins import keyed_join
 from quadrel.schemas import ENROLLMENT_KEY, TAKES
 from quadrel.sources.loading import PARTITION_COLUMNS, laid_out
 from quadrel.sources.storage import read_written
@@ -24,13 +24,13 @@ from quadrel.sources.storage import read_written
 def new_enrollments(table: DataFrame, batch: DataFrame) -> DataFrame:
     """Distinct batch rows whose enrollment key is not yet in ``table``.
 
-    Within the batch one row per key is kept (copies are exact).  The years of
-    the batch are joined to the table first, so partition pruning limits the
-    table scan to those years.
+    Copies within the batch are exact and kept once.  The batch's years, a few
+    dozen at most, are read first and become a filter on the table's partitions,
+    so only those years are scanned.
     """
-    rows = batch.select(*TAKES.fieldNames()).dropDuplicates(list(ENROLLMENT_KEY))
-    years = rows.select("year").distinct()
-    present = lookup_join(table.select(*ENROLLMENT_KEY), years, ["year"], "left_semi")
+    rows = batch.select(*TAKES.fieldNames()).distinct()
+    years = [row["year"] for row in batch.select("year").distinct().collect()]
+    present = table.select(*ENROLLMENT_KEY).where(F.col("year").isin(years))
     return keyed_join(rows, present.distinct(), list(ENROLLMENT_KEY), "left_anti")
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -157,6 +158,21 @@ def read_latest(spark: SparkSession, table_dir: str, schema: StructType) -> Data
     return read_written(spark, path, schema)
 
 
+def stored_step(
+    spark: SparkSession,
+    table_dir: str,
+    build: Callable[[], DataFrame],
+    schema: StructType | None = None,
+) -> DataFrame:
+    """Reads a step's result, computing and storing it first if no attempt has committed.
+
+    Every attempt writes to a folder of its own, so whatever a stopped attempt
+    left behind (a half-written or an empty folder) is not in the way.
+    """
+    path = latest_version(spark, table_dir) or commit_version(build(), table_dir)
+    return read_written(spark, path, schema)
+
+
 def same_or_nested(a: str, b: str) -> bool:
     """True if one path equals the other or lies inside it."""
     a, b = a.rstrip("/") + "/", b.rstrip("/") + "/"

@@ -204,3 +204,26 @@ def test_salted_join_with_a_repeated_lookup_key(skewed, how):
     dim = dim.unionByName(dim.where(F.col("k") == "hot").withColumn("v", F.lit("H2")))
     expected = spark_rows(fact.join(dim, "k", how))
     assert_same_rows(spark_rows(salted_join(fact, dim, ["k"], how)), expected)
+
+
+def test_update_from_rejects_repeated_source_keys(spark):
+    target = spark.createDataFrame([("a", 1), ("b", 2)], "id string, c int")
+    source = spark.createDataFrame([("a", 1), ("a", 2)], "id string, n int")
+    with pytest.raises(Exception, match="more than one row"):
+        update_from(target, source, ["id"], "c", F.col("c") + F.col("n")).collect()
+
+
+def test_salted_join_spreads_hot_null_keys(spark):
+    fact = spark.range(4000).select(F.when(F.col("id") % 2 == 0, F.col("id") % 50).alias("k"), "id")
+    dim = spark.range(50).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    joined = salted_join(fact, dim, ["k"], "left")
+    assert_same_rows(spark_rows(joined), spark_rows(fact.join(dim, ["k"], "left")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        nulls = salted_join(fact, dim, ["k"], "left").where("k IS NULL")
+        tasks = nulls.groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert tasks > 3

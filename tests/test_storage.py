@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from quadrel.plans import maintenance as m
 from quadrel.schemas import SCHEMAS, TABLE_NAMES, TAKES
 from quadrel.sources import loading
-from quadrel.sources.incremental import append_enrollments
-from quadrel.sources.storage import commit_version, latest_version, read_latest, write_new
+from quadrel.sources.incremental import append_enrollments, new_enrollments
+from quadrel.sources.storage import (
+    commit_version,
+    latest_version,
+    read_latest,
+    stored_step,
+    write_new,
+)
 from quadrel.sources.tables import read_raw
 from quadrel.streaming.enrollment_stream import section_enrollment_stream
 from tests.helpers import assert_same_rows, spark_rows
@@ -177,3 +183,30 @@ def test_stream_job_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
                 .groupBy("course_id", "sec_id", "semester", "year").count())
     assert got.count() > 0
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+@pytest.mark.parametrize("left_behind", ["failed", "half-written", "empty"])
+def test_a_stopped_step_is_written_anew(spark, scratch, left_behind):
+    step = f"{scratch}/step"
+    wanted = spark.range(5)
+    if left_behind == "failed":
+        broken = wanted.select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+        with pytest.raises(Exception, match="stopped"):
+            stored_step(spark, step, lambda: broken)
+    elif left_behind == "half-written":
+        commit_version(wanted.limit(2), step)
+        (attempt,) = os.listdir(step)
+        os.remove(f"{step}/{attempt}/_SUCCESS")
+    else:
+        os.makedirs(f"{step}/v0")
+    assert stored_step(spark, step, lambda: wanted).count() == 5
+    assert stored_step(spark, step, lambda: wanted.limit(1)).count() == 5
+
+
+def test_append_reads_only_the_years_of_the_batch(spark, sf001, scratch):
+    takes = spark.read.parquet(f"{sf001}/takes.parquet")
+    takes.write.partitionBy("year").parquet(f"{scratch}/takes")
+    takes.where("year = 2004").limit(10).write.parquet(f"{scratch}/batch")
+    table, batch = (spark.read.parquet(f"{scratch}/{name}") for name in ("takes", "batch"))
+    plan = new_enrollments(table, batch)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "2004" in plan
