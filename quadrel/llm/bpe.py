@@ -27,9 +27,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Chunks of text kept with their tokens between batches; beyond it the store starts anew.
-REMEMBERED_CHUNKS = 500_000
+REMEMBERED_CHUNKS = 200_000
 #: Texts are encoded together until they hold so many characters.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 #: Texts are cut at white space into pieces of about so many characters.
 PIECE_CHARS = 1_000_000
 #: Marks in the list of symbols: a word's end, and a symbol merged into the one before.
