@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrel.llm.stored import stored
+
 #: Lengths that are summed together before the sums run over all lengths.
-BLOCK = 1_024
+BLOCK = 64
 
 
 def length_histogram(documents: DataFrame, length: Column) -> DataFrame:
@@ -27,10 +29,11 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     document at the limit, ``cut_tokens`` what is lost by it, and ``longer_documents``
     how many are cut.  An empty histogram gives no rows.
     """
+    histogram = stored(histogram)
     blocks = histogram.groupBy(F.floor(F.col("length") / BLOCK).alias("block")).agg(
         F.sum("documents").alias("n"), F.sum(F.col("documents") * F.col("length")).alias("t")
     )
-    # A row for each thousand lengths: a few, however many documents there are.
+    # A row for each block of lengths: a few, however many documents there are.
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     sums = blocks.select(
