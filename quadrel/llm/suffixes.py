@@ -34,6 +34,8 @@ LENGTH, ANCHOR = 100, 32
 STEP = 1 << 18
 #: From here on stand rows without an id, after all others.
 NO_ID = 1 << 62
+#: Flags a bundle whose anchor is known to be repeated.
+KNOWN = 1 << 16
 #: Bytes of a string's digest.
 DIGEST = 16
 #: Bundles that a task remembers to tell which ones repeat.
@@ -68,9 +70,9 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
         .where(F.length("bytes") >= LENGTH)
         .mapInArrow(_marked, _MARKS)
         .withColumn("n", F.count("*").over(same_anchor))
-        .where("span < 0 OR n > 1")
+        .where((F.col("span").bitwiseAND(F.lit(KNOWN)) > 0) | (F.col("n") > 1))
         .groupBy("id")
-        .agg(F.collect_set(F.abs("span")).alias("spans"))
+        .agg(F.collect_set(F.col("span").bitwiseAND(F.lit(~KNOWN))).alias("spans"))
     )
     # Both joins read the same columns by the same key, so the texts are moved once.
     bundles = (
@@ -151,7 +153,7 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A bundle is told by its first string, its number of strings and its anchor.  Of
     equal anchors in a step only one is sent under its hash; all of them are known to be
-    repeated and have a negative number.  So a passage in many documents crosses the
+    repeated and carry a flag.  So a passage in many documents crosses the
     network under one hash only once per step.
     """
     for batch in batches:
@@ -162,7 +164,7 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column("id").to_numpy()
         for hashes, first, count, anchor in _anchors(data, edges[1:]):
             text = np.searchsorted(edges, first, "right") - 1
-            spans = ((first - edges[text] + 1) << 16) | (count << 8) | anchor
+            spans = ((first - edges[text]) << 17) | (count << 8) | anchor
             order = np.argsort(hashes, kind="stable")
             slots, own, spans = hashes[order], ids[text[order]], spans[order]
             again = np.zeros(len(order), bool)
@@ -170,7 +172,9 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = again.copy()
             known[:-1] |= again[1:]
             slots[again] = _mixed((own ^ spans).view(np.uint64)).view(np.int64)[again]
-            spans[known] *= -1
+            spans[known] |= KNOWN
+            # Fewer bits of the hash are enough, and zeros take no room when moved.
+            slots &= ~0xFFFF
             yield _record([slots, own, spans], ["slot", "id", "span"])
 
 
@@ -195,7 +199,7 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py()
             run: tuple[int, int] | None = None
             for span in np.sort(spans.values.to_numpy()).tolist():
-                start, count, anchor = (span >> 16) - 1, span >> 8 & 255, span & 255
+                start, count, anchor = span >> 17, span >> 8 & 255, span & 255
                 end, middle = start + count + LENGTH - 1, start + anchor
                 if end > len(text):
                     break  # the span is of another text with the same id
