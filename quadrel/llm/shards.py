@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -90,9 +91,9 @@ def write_shards(
             ids = batch.column("id").fill_null(most + 1).to_numpy()
             found = []
             for own, tokens in zip(ids.tolist(), encode(batch.column("text").to_pylist())):
-                for part, start in enumerate(range(0, len(tokens), length)):
-                    data = np.array(tokens[start : start + length], np.uint16).tobytes()
-                    found.append((own, part, data))
+                data = array("H", tokens).tobytes()
+                for part, start in enumerate(range(0, len(data), 2 * length)):
+                    found.append((own, part, data[start : start + 2 * length]))
             if found:
                 own, part, data = zip(*found)
                 place = permuted((np.array(own) - least) * parts + np.array(part), size, key)
