@@ -35,7 +35,7 @@ STEP = 1 << 18
 #: From here on stand rows without an id, after all others.
 NO_ID = 1 << 62
 #: Flags a bundle whose anchor is known to be repeated.
-KNOWN = 1 << 16
+KNOWN = 1 << 14
 #: Bytes of a string's digest.
 DIGEST = 16
 #: Bundles that a task remembers to tell which ones repeat.
@@ -58,9 +58,11 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     of a hash.  Other columns are ignored.
     """
     own, data = F.col(id_column).cast("long"), F.coalesce(F.encode(text_column, "UTF-8"), F.lit(b""))
-    place = F.xxhash64(own, data)
+    hashed = F.xxhash64(own, data)
+    # Tells apart the few rows that share an id, which takes fewer bits.
+    place = F.shiftrightunsigned(hashed, 24)
     texts = documents.select(
-        F.coalesce(own, F.shiftrightunsigned(place, 2) + NO_ID).alias("id"),
+        F.coalesce(own, F.shiftrightunsigned(hashed, 2) + NO_ID).alias("id"),
         place.alias("place"),
         data.alias("bytes"),
     )
@@ -153,7 +155,7 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A bundle is told by its first string, its number of strings and its anchor.  Of
     equal anchors in a step only one is sent under its hash; all of them are known to be
-    repeated and carry a flag.  So a passage in many documents crosses the
+    repeated and carry a flag.  The others go under a hash of their text's id.  So a passage in many documents crosses the
     network under one hash only once per step.
     """
     for batch in batches:
@@ -164,18 +166,20 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column("id").to_numpy()
         for hashes, first, count, anchor in _anchors(data, edges[1:]):
             text = np.searchsorted(edges, first, "right") - 1
-            spans = ((first - edges[text]) << 17) | (count << 8) | anchor
+            spans = ((first - edges[text]) << 15) | (count << 7) | anchor
             order = np.argsort(hashes, kind="stable")
             slots, own, spans = hashes[order], ids[text[order]], spans[order]
             again = np.zeros(len(order), bool)
             again[1:] = slots[1:] == slots[:-1]
             known = again.copy()
             known[:-1] |= again[1:]
-            slots[again] = _mixed((own ^ spans).view(np.uint64)).view(np.int64)[again]
+            slots[again] = _mixed(own.view(np.uint64)).view(np.int64)[again]
             spans[known] |= KNOWN
             # Fewer bits of the hash are enough, and zeros take no room when moved.
             slots &= ~0xFFFF
-            yield _record([slots, own, spans], ["slot", "id", "span"])
+            # In the order of the texts, neighbours share most bytes of id and span.
+            back = np.argsort(order)
+            yield _record([slots[back], own[back], spans[back]], ["slot", "id", "span"])
 
 
 def _record(columns: list, names: list[str]) -> pa.RecordBatch:
@@ -187,6 +191,7 @@ def _record(columns: list, names: list[str]) -> pa.RecordBatch:
 def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the bundles with a repeated anchor, from the anchor on and up to it.
 
+    Where a bundle ends follows from its bytes, so its end is left null.
     A bundle that equals an earlier one of the task is removed as a whole.  Its bytes
     stay behind, and those that follow each other go on as one run.
     """
@@ -199,7 +204,7 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py()
             run: tuple[int, int] | None = None
             for span in np.sort(spans.values.to_numpy()).tolist():
-                start, count, anchor = span >> 17, span >> 8 & 255, span & 255
+                start, count, anchor = span >> 15, span >> 7 & 127, span & 127
                 end, middle = start + count + LENGTH - 1, start + anchor
                 if end > len(text):
                     break  # the span is of another text with the same id
@@ -207,7 +212,7 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 where = own, place, start
                 if seen.setdefault(slot, where) >= where:
                     seen[slot] = where
-                    rows.append((slot, own, place, start, end))
+                    rows.append((slot, own, place, start, None))
                 elif run and start <= run[1]:
                     run = run[0], end
                 else:
@@ -238,9 +243,9 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         slots = batch.column("slot")
-        ids, places, starts, ends = (
-            batch.column(c).to_numpy() for c in ("id", "place", "start", "end")
-        )
+        ids, places, starts = (batch.column(c).to_numpy() for c in ("id", "place", "start"))
+        sizes = pc.subtract(pc.binary_length(slots), 1).cast(pa.int64())
+        ends = pc.coalesce(batch.column("end"), pc.add(batch.column("start"), sizes)).to_numpy()
         counts = ends - starts - LENGTH + 1
         done = pc.binary_length(slots).to_numpy() < LENGTH
         if done.any():
