@@ -78,6 +78,12 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Marks a folder of several tables as finished, all at once."""
+    fs, marker = _fs(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
+    fs.create(marker).close()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is absent)."""
     fs, hpath = _fs(spark, path)
@@ -138,6 +144,11 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return None
 
 
+def new_version(table_dir: str) -> str:
+    """Path for the next version of a versioned table."""
+    return f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{_stamp()}"
+
+
 def commit_version(
     df: DataFrame, table_dir: str, partition_by: list[str] | None = None
 ) -> str:
@@ -146,8 +157,7 @@ def commit_version(
     The previous version is left in place; it stays the visible one until the
     new write has committed.
     """
-    path = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{_stamp()}"
-    return write_new(df, path, partition_by)
+    return write_new(df, new_version(table_dir), partition_by)
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
@@ -173,7 +183,10 @@ def stored_step(
     return read_written(spark, path, schema)
 
 
-def same_or_nested(a: str, b: str) -> bool:
-    """True if one path equals the other or lies inside it."""
-    a, b = a.rstrip("/") + "/", b.rstrip("/") + "/"
+def same_or_nested(spark: SparkSession, a: str, b: str) -> bool:
+    """True if one path equals the other or lies inside it, however they are written."""
+    a, b = (
+        fs.makeQualified(path).toString().rstrip("/") + "/"
+        for fs, path in (_fs(spark, a), _fs(spark, b))
+    )
     return a.startswith(b) or b.startswith(a)

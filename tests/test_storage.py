@@ -58,9 +58,19 @@ def test_loaded_takes_files_are_in_section_order(spark, sf0001, scratch):
         assert keys == sorted(keys), path
 
 
+def test_loaded_takes_files_hold_narrow_ranges(spark, sf0001, scratch):
+    takes = read_raw(spark, sf0001, "takes").repartition(8)
+    ranges = loading.laid_out(takes, "takes").withColumn("task", F.spark_partition_id())
+    years = ranges.select("task", "year").distinct().count()
+    tasks, found = ranges.select("task").distinct().count(), takes.select("year").distinct().count()
+    # Each further task begins at most one more file of a year already begun.
+    assert years <= found + tasks - 1
+
+
 def test_load_refuses_to_write_into_the_export(spark, sf0001):
-    with pytest.raises(ValueError):
-        loading.load_dataset(spark, sf0001, f"{sf0001}/loaded")
+    for prefix in ("", "file:", "file://"):
+        with pytest.raises(ValueError):
+            loading.load_dataset(spark, sf0001, f"{prefix}{sf0001}/loaded")
 
 
 def test_load_refuses_an_existing_location(spark, sf0001, scratch):
@@ -83,6 +93,27 @@ def test_reset_restores_the_seed_and_repeats(spark, sf0001, scratch):
             assert report[name] == restored.count()
 
 
+def test_failed_reset_changes_no_table(spark, sf0001, scratch):
+    work, partial = f"{scratch}/work", f"{scratch}/partial"
+    for name in TABLE_NAMES:
+        loading.commit_working(spark, work, name, read_raw(spark, sf0001, name).limit(5))
+    before = {name: _multiset(loading.read_working(spark, work, name)) for name in TABLE_NAMES}
+    for name in TABLE_NAMES[:3]:
+        write_new(read_raw(spark, sf0001, name), loading.loaded_path(partial, name))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        loading.reset_dataset(spark, partial, work)
+    for name in TABLE_NAMES:
+        assert _multiset(loading.read_working(spark, work, name)) == before[name]
+
+
+def test_changes_after_a_reset_are_seen(spark, sf0001, scratch):
+    seed, work = f"{scratch}/seed", f"{scratch}/work"
+    loading.load_dataset(spark, sf0001, seed)
+    loading.reset_dataset(spark, seed, work)
+    loading.commit_working(spark, work, "student", loading.read_working(spark, work, "student").limit(3))
+    assert loading.read_working(spark, work, "student").count() == 3
+
+
 def test_reset_never_writes_into_the_seed(spark, scratch):
     with pytest.raises(ValueError):
         loading.reset_dataset(spark, scratch, f"{scratch}/work")
