@@ -77,7 +77,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return F.coalesce(chosen.otherwise(_laid_out(value, _card(digits, key))), value)
 
 
-def permuted(value: Column, left: int, right: int, key: str) -> Column:
+def permuted(value: Column, left: int | Column, right: int | Column, key: str) -> Column:
     """A keyed permutation of the numbers from 0 to ``left * right - 1``.
 
     The two halves of the number take turns in being shifted by a hash of the other.
@@ -186,19 +186,27 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _phone(digits: Column, key: str) -> Column:
-    """Area codes and exchanges run from 200 to 999."""
+    """Area codes and exchanges from 200 on stay in that range, and all others out of it."""
     own = F.right(digits, F.lit(10))
     area, exchange, line = _part(own, 1, 3), _part(own, 4, 3), _part(own, 7, 4)
-    other = permuted(((area - 200) * 800 + exchange - 200) * 10_000 + line, 8_000, 800_000, key)
-    rest = other % 8_000_000
-    return F.when(
-        (area >= 200) & (exchange >= 200),
-        F.concat(
-            F.substr(digits, F.lit(1), F.length(digits) - 10),
-            (F.floor(other / 8_000_000) + 200).cast("string"),
-            (F.floor(rest / 10_000) + 200).cast("string"),
-            _padded(rest % 10_000, 4),
-        ),
+    usual = (area >= 200) & (exchange >= 200)
+    # The others are those with a lower area code, then those with only a lower exchange.
+    index = (
+        F.when(usual, (area - 200) * 800 + exchange - 200)
+        .when(area < 200, area * 1_000 + exchange)
+        .otherwise(200_000 + (area - 200) * 200 + exchange)
+    )
+    # There are 80,000 times 80,000 usual numbers and 60,000 times 60,000 others.
+    side = F.when(usual, 80_000).otherwise(60_000)
+    other = permuted(index * 10_000 + line, side, side, key)
+    index = F.floor(other / 10_000)
+    start = (
+        F.when(usual, (F.floor(index / 800) + 200) * 1_000 + index % 800 + 200)
+        .when(index < 200_000, index)
+        .otherwise((F.floor((index - 200_000) / 200) + 200) * 1_000 + index % 200)
+    )
+    return F.concat(
+        F.substr(digits, F.lit(1), F.length(digits) - 10), _padded(start, 6), _padded(other % 10_000, 4)
     )
 
 

@@ -185,6 +185,22 @@ def test_pseudonyms_keep_format_and_links(spark):
         assert value not in "".join(out[:3])
 
 
+def test_phone_numbers_of_any_area_code_are_replaced(spark):
+    numbers = ["+1 (017) 555-7713", "(139) 555-2766", "212-155-0100", "212-555-0100", "000.000.0000"]
+    numbers += [f"{area:03}-{exchange:03}-0100" for area in range(0, 1000, 37) for exchange in (0, 199, 200, 999)]
+    df = spark.createDataFrame([(n,) for n in numbers], "n string")
+    found = {r.n: r.p for r in df.select("n", pseudonyms.pseudonymized("n", "k").alias("p")).collect()}
+
+    def usual(number):
+        digits = re.sub(r"\D", "", number)[-10:]
+        return digits[0] > "1" and digits[3] > "1"
+
+    assert len({re.sub(r"\D", "", p)[-10:] for p in found.values()}) == len(found)
+    for number, other in found.items():
+        assert other != number and re.sub(r"\d", "9", other) == re.sub(r"\d", "9", number)
+        assert usual(other) == usual(number)
+
+
 def test_permutation_reaches_every_number(spark):
     numbers = spark.range(319 * 7).select(pseudonyms.permuted(F.col("id"), 319, 7, "k").alias("p"))
     assert sorted(r.p for r in numbers.collect()) == list(range(319 * 7))
