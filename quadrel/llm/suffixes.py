@@ -42,7 +42,7 @@ DIGEST = 16
 REMEMBERED = 250_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
-_MARKS = "slot long, id long, span long"
+_MARKS = "slot long, id long, place long, span long"
 _BUNDLES = "slot binary, id long, place long, start long, end long"
 _KEPT = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -68,17 +68,17 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     )
     same_anchor = Window.partitionBy("slot")
     repeated = (
-        texts.select("id", "bytes")
+        texts.select("id", "place", "bytes")
         .where(F.length("bytes") >= LENGTH)
         .mapInArrow(_marked, _MARKS)
         .withColumn("n", F.count("*").over(same_anchor))
         .where((F.col("span").bitwiseAND(F.lit(KNOWN)) > 0) | (F.col("n") > 1))
-        .groupBy("id")
+        .groupBy("id", "place")
         .agg(F.collect_set(F.col("span").bitwiseAND(F.lit(~KNOWN))).alias("spans"))
     )
     # Both joins read the same columns by the same key, so the texts are moved once.
     bundles = (
-        texts.join(repeated, "id")
+        texts.join(repeated, ["id", "place"])
         .select("id", "place", "bytes", "spans")
         .mapInArrow(_bundled, _BUNDLES)
     )
@@ -93,11 +93,11 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     removed = (
         found.withColumn("first", F.min(where).over(same_string))
         .where((F.length("slot") < DIGEST) | (where > F.col("first")))
-        .groupBy("id")
-        .agg(F.collect_set(F.struct("place", "start", "end")).alias("runs"))
+        .groupBy("id", "place")
+        .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
     )
     cut = (
-        texts.join(removed, "id", "left")
+        texts.join(removed, ["id", "place"], "left")
         .select("id", "place", "bytes", "runs")
         .mapInArrow(_cut, _KEPT)
     )
@@ -163,7 +163,7 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.frombuffer(column.buffers()[1], np.int32)[column.offset :][: len(column) + 1]
         data = np.frombuffer(column.buffers()[2], np.uint8)[edges[0] : edges[-1]]
         edges = (edges - edges[0]).astype(np.int64)
-        ids = batch.column("id").to_numpy()
+        ids, places = batch.column("id").to_numpy(), batch.column("place").to_numpy()
         for hashes, first, count, anchor in _anchors(data, edges[1:]):
             text = np.searchsorted(edges, first, "right") - 1
             spans = ((first - edges[text]) << 15) | (count << 7) | anchor
@@ -179,7 +179,7 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slots &= ~0xFFFF
             # In the order of the texts, neighbours share most bytes of id and span.
             back = np.argsort(order)
-            yield _record([slots[back], own[back], spans[back]], ["slot", "id", "span"])
+            yield _record([slots[back], own[back], places[text], spans[back]], ["slot", "id", "place", "span"])
 
 
 def _record(columns: list, names: list[str]) -> pa.RecordBatch:
@@ -206,8 +206,6 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for span in np.sort(spans.values.to_numpy()).tolist():
                 start, count, anchor = span >> 15, span >> 7 & 127, span & 127
                 end, middle = start + count + LENGTH - 1, start + anchor
-                if end > len(text):
-                    break  # the span is of another text with the same id
                 slot = text[middle:end] + text[start:middle] + bytes([anchor])
                 where = own, place, start
                 if seen.setdefault(slot, where) >= where:
@@ -240,6 +238,8 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Each batch is a bucket.  Strings that are first in their bucket but whose anchor
     may also be in another one go on under their digest, to be compared with those.
+    A repeated row brings the same strings again, with the same id, place and start.
+    Those are no later copies.
     """
     for batch in batches:
         slots = batch.column("slot")
@@ -258,12 +258,13 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [t[-t[-1] - 1 : -1] + t[: -t[-1] - 1] for t in turned]
         group = np.append(0, np.cumsum([a != b for a, b in zip(keys, keys[1:])])).astype(np.int64)
         open_group = (group == 0) | (group == group[-1])
-        # Equal bundles: all but the first go as a whole.
+        # Equal bundles: all that stand later than the first go as a whole.
         first_of: dict[bytes, int] = {}
         equal = np.array([first_of.setdefault(t, i) for i, t in enumerate(turned)])
         again = equal != np.arange(len(left))
-        if again.any():
-            x = left[again]
+        x, first = left[again], left[equal[again]]
+        x = x[(ids[x] != ids[first]) | (places[x] != places[first]) | (starts[x] != starts[first])]
+        if len(x):
             slots = pa.array([_own_slot(p, s) for p, s in zip(places[x].tolist(), starts[x].tolist())], pa.binary())
             yield _runs(slots, ids[x], places[x], starts[x], ends[x])
         # Bundles that stand alone with their anchor have nothing to be compared with.
@@ -289,9 +290,12 @@ def _strings(texts, group, open_group, ids, places, starts, counts) -> Iterator[
         offset = np.arange(len(bundle)) - np.repeat(total[begin:end] - total[begin], counts[s])
         at = (np.cumsum(sizes) - sizes)[bundle] + offset
         first = multikey_first(_words(data), at)
-        own = np.arange(len(at))
-        removed = first != own
-        if removed.any():
+        again = np.flatnonzero(first != np.arange(len(at)))
+        b, c = bundle[again], bundle[first[again]]
+        later = (ids[s][b] != ids[s][c]) | (places[s][b] != places[s][c])
+        later |= starts[s][b] + offset[again] != starts[s][c] + offset[first[again]]
+        removed = again[later]
+        if len(removed):
             b, o = bundle[removed], offset[removed]
             where = starts[s][b] + o
             # Strings that follow each other make one run.
@@ -301,7 +305,8 @@ def _strings(texts, group, open_group, ids, places, starts, counts) -> Iterator[
             p = places[s][b[heads]]
             slots = pa.array([_own_slot(x, y) for x, y in zip(p.tolist(), where[heads].tolist())], pa.binary())
             yield _runs(slots, ids[s][b[heads]], p, where[heads], where[tails] + LENGTH)
-        kept = ~removed & open_group[s][bundle]
+        kept = open_group[s][bundle]
+        kept[again] = False
         if kept.any():
             b = bundle[kept]
             where = starts[s][b] + offset[kept]
@@ -354,10 +359,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     run = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
         sizes, removed, kept = [], [], []
-        places = batch.column("place").to_pylist()
-        for place, text, runs in zip(places, batch.column("bytes"), batch.column("runs")):
+        for text, runs in zip(batch.column("bytes"), batch.column("runs")):
             text, merged = text.as_py(), []
-            own = ((r["start"], r["end"]) for r in runs.as_py() or () if r["place"] == place)
+            own = ((r["start"], r["end"]) for r in runs.as_py() or ())
             for start, end in sorted(own):
                 if merged and start <= merged[-1]["end"]:
                     merged[-1]["end"] = max(end, merged[-1]["end"])

@@ -99,24 +99,47 @@ def test_components_of_chains_and_stars(spark):
     assert sorted(map(len, groups.values())) == [30, 41]
 
 
-def test_repeats_are_removed_to_the_byte(documents):
-    rows = documents.where("doc_id IS NOT NULL").distinct()
+def without_repeats_by_brute_force(texts):
+    """What is left of each text, by its key; the texts come in the order of their keys."""
     seen, wanted = set(), {}
-    for row in sorted(rows.collect(), key=lambda r: r.doc_id):
-        data = (row.text or "").encode()
+    for key, text in sorted(texts.items()):
+        data = (text or "").encode()
         gone = bytearray(len(data))
         for at in range(len(data) - 99):
             string = data[at : at + 100]
             if string in seen:
                 gone[at : at + 100] = b"\1" * 100
             seen.add(string)
-        wanted[row.doc_id] = bytes(b for b, g in zip(data, gone) if not g)
+        wanted[key] = bytes(b for b, g in zip(data, gone) if not g)
+    return wanted
+
+
+def test_repeats_are_removed_to_the_byte(documents):
+    rows = documents.where("doc_id IS NOT NULL").distinct()
+    wanted = without_repeats_by_brute_force({r.doc_id: r.text for r in rows.collect()})
     found = {r.doc_id: bytes(r.kept) for r in suffixes.without_repeats(rows).collect()}
     assert found == wanted
     everything = suffixes.without_repeats(documents)
     assert everything.count() == documents.count()
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_repeated_rows_and_shared_ids_keep_what_comes_first(spark, partitions):
+    start, end = prose(50, 60), prose(51, 60)
+    rows = [(i, prose(i)) for i in range(5)] * 3 + [(None, prose(60)), (None, prose(61))] * 2
+    # Different texts under one id: edited, shortened, with passages of their own and shared ones.
+    rows += [(7, f"{start} {prose(52, n)} {end}") for n in (1, 5, 30)] + [(7, start[:150]), (7, end)]
+    rows += [(7, f"{prose(70 + i, 9)} {start[i:]}") for i in range(6)] + [(8, start), (8, prose(3)), (7, end)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+    hashed = F.xxhash64("doc_id", F.encode("text", "UTF-8"))
+    last = F.shiftrightunsigned(hashed, 2) + suffixes.NO_ID
+    keys = documents.select("*", F.coalesce("doc_id", last).alias("id"), F.shiftrightunsigned(hashed, 24).alias("place"))
+    keyed = [((r.id, r.place), r) for r in keys.collect()]
+    wanted = without_repeats_by_brute_force({key: r.text for key, r in keyed})
+    found = Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in suffixes.without_repeats(documents).collect())
+    assert found == Counter((r.doc_id, len(r.text), wanted[key]) for key, r in keyed)
+
+
 def test_benchmark_items_are_found_like_by_comparing_all(spark, documents):
     items = [(1, prose(99, 40)), (2, prose(3, 30)), (3, prose(1234, 30)), (4, "too short"), (5, None)]
     items += [(6, prose(41, 20).upper()), (1, prose(99, 40))]
