@@ -17,14 +17,26 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 #: What is looked for.  Each starts and ends where no word or number goes on.
-CREDENTIAL = r"(?i:\b(?:password|passwd|token|secret|api_?key)\b\s{0,3}[=:]\s{0,3}[\"']?)[A-Za-z0-9]{8,128}(?![A-Za-z0-9])"
+SECRET_NAME = "(?i:password|passwd|token|secret|api_?key)"
+CREDENTIAL = SECRET_NAME + r"\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9]{8,}+"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\w|[./-]\d)"
-PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?![\w]|[.-]\d)"
+DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}|\d\d-\d\d-\d{4})(?!\w|[./-]\d)"
+PHONE = r"(?<![\w+])(?:(?:(?:\+|00)?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10})(?![\w]|[.-]\d)"
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?!\w|-\d)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 CARD = r"(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\w)"
-ANY = "|".join((CREDENTIAL, EMAIL, DATE, PHONE, SOCIAL, ADDRESS, CARD))
+#: Numbers with a country's code (French and Spanish ones have nine digits after it), and
+#: French, Spanish and German ones as they are written at home.
+ABROAD = (
+    r"(?<![\w+]|\d[.,/-])(?:"
+    r"(?:\+|00(?=\d{1,3}[ ./(-]))(?:3[34](?:[ ./-]?\(0\))?(?:[ ./-]?\d){9}|[2-9](?:[ ./()-]{0,3}\d){8,14})"
+    r"|0[1-9](?:[ .-]\d\d){4}"
+    r"|[6-9](?:\d\d \d\d|\d \d{3}) \d\d \d\d"
+    r"|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))\d{5,8}"
+    r")(?!\w|[./-]\d)"
+)
+COUNTRY = "(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+ANY = "|".join((CREDENTIAL, EMAIL, DATE, PHONE, SOCIAL, ADDRESS, CARD, ABROAD))
 
 #: Layouts of dates (the day comes before the month where it isn't the year), with the pattern that tells them apart.
 DATE_LAYOUTS = {
@@ -32,7 +44,10 @@ DATE_LAYOUTS = {
     r"^\d{4}/": "yyyy/MM/dd",
     r"^\d\d\.": "dd.MM.yyyy",
     r"^\d\d/": "dd/MM/yyyy",
+    r"^\d\d-": "dd-MM-yyyy",
 }
+#: Layouts with the month first, for dates whose second number can't be a month.
+MONTH_FIRST = {r"^\d\d/": "MM/dd/yyyy", r"^\d\d-": "MM-dd-yyyy"}
 #: The days of 1900 to 2099 are 319 times 229.
 FIRST_DAY, DAY_SIDES = "1900-01-01", (319, 229)
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -51,7 +66,7 @@ def pseudonymized(text: Column | str, key: str) -> Column:
         lambda between, value: F.concat(between, F.coalesce(value, F.lit(""))),
     )
     # Most texts hold neither a digit nor an address and need no search.
-    worth = text.rlike("[0-9@]|(?i:password|passwd|token|secret|api_?key)")
+    worth = text.rlike(f"[0-9@]|{SECRET_NAME}")
     return F.when(worth, F.when(text.rlike(ANY), F.array_join(replaced, "")).otherwise(text)).otherwise(text)
 
 
@@ -70,6 +85,7 @@ def pseudonym(value: Column, key: str) -> Column:
         (value.rlike(f"^(?:{PHONE})$"), _laid_out(value, _phone(digits, key))),
         (value.rlike(f"^(?:{SOCIAL})$"), _laid_out(value, _social(digits, key))),
         (value.rlike(f"^(?:{ADDRESS})$"), _address(value, key)),
+        (~value.rlike(f"^(?:{CARD})$"), _laid_out(value, _abroad(value, digits, key))),
     ]
     chosen = F.when(*cases[0])
     for case in cases[1:]:
@@ -104,9 +120,8 @@ def permuted_letters(value: Column, key: str) -> Column:
     half = F.floor(F.length(value) / 2).cast("int")
 
     def shifted(part: Column, other: Column, turn: Column) -> Column:
-        digest = _digest(key, turn, other)
-
-        def moved(letter: Column, i: Column) -> Column:
+        def moved(letter: Column, i: Column, digests: Column) -> Column:
+            digest = F.get(digests, F.floor(i / 32).cast("int"))
             shift = F.conv(F.substr(digest, (i % 32) * 2 + 1, F.lit(2)), 16, 10).cast("int")
 
             def within(alphabet: str) -> Column:
@@ -118,7 +133,16 @@ def permuted_letters(value: Column, key: str) -> Column:
             )
 
         letters = F.filter(F.split(part, ""), lambda x: x != "")
-        return F.array_join(F.transform(letters, moved), "")
+        # Each digest serves 32 letters.  They are made once for all letters of the part.
+        blocks = F.sequence(F.lit(0), F.floor(F.length(part) / 32).cast("int"))
+        first = F.array(_digest(key, turn, other))
+        digests = F.transform(
+            first,
+            lambda d: F.transform(blocks, lambda n: F.when(n == 0, d).otherwise(_digest(key, n, d))),
+        )
+        return F.array_join(
+            F.flatten(F.transform(digests, lambda d: F.transform(letters, lambda x, i: moved(x, i, d)))), ""
+        )
 
     def one_round(halves: Column, turn: Column) -> Column:
         a, b = halves["a"], halves["b"]
@@ -163,8 +187,8 @@ def _part(digits: Column, start: int, length: int) -> Column:
 
 
 def _credential(value: Column, key: str) -> Column:
-    name = F.regexp_extract(value, r"^(.*?[=:]\s*[\"']?)([A-Za-z0-9]+)$", 1)
-    secret = F.regexp_extract(value, r"^(.*?[=:]\s*[\"']?)([A-Za-z0-9]+)$", 2)
+    parts = r"(?s)^(.*?[=:]\s*[\"']?)([A-Za-z0-9]++)$"
+    name, secret = F.regexp_extract(value, parts, 1), F.regexp_extract(value, parts, 2)
     return F.concat(name, permuted_letters(secret, key))
 
 
@@ -182,7 +206,32 @@ def _date(value: Column, key: str) -> Column:
         other = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted(day, left, right, key).cast("int"))
         case = value.rlike(pattern), F.when(day.between(0, left * right - 1), F.date_format(other, layout))
         out = F.when(*case) if out is None else out.when(*case)
-    return out
+    return F.coalesce(out, *(F.when(value.rlike(p), _month_first(value, m, key)) for p, m in MONTH_FIRST.items()))
+
+
+def _month_first(value: Column, layout: str, key: str) -> Column:
+    """Another day after the 12th of its month, so that it can't be read day first either."""
+    date = F.try_to_timestamp(value, F.lit(layout)).cast("date")
+    month = (F.year(date) - 1900) * 12 + F.month(date) - 1
+
+    def last(number: Column) -> Column:
+        """The last day of the month that a number stands for."""
+        return F.last_day(F.add_months(F.lit(FIRST_DAY).cast("date"), (number % 2_400).cast("int")))
+
+    def day(number: Column) -> Column:
+        return (F.floor(number / 2_400) + 13).cast("int")
+
+    def walked(number: Column, turn: Column) -> Column:
+        # One in 34 numbers is a day like February 30, from which the permutation goes on.
+        done = (turn > 1) & (day(number) <= F.dayofmonth(last(number)))
+        return F.when(done, number).otherwise(permuted(number, 19, 2_400, key))
+
+    start = ((F.dayofmonth(date) - 13) * 2_400 + month).cast("long")
+    other = F.aggregate(F.sequence(F.lit(1), F.lit(20)), start, walked)
+    shown = F.transform(
+        F.array(other), lambda n: F.date_format(F.date_add(F.trunc(last(n), "month"), day(n) - 1), layout)
+    )
+    return F.when((F.dayofmonth(date) > 12) & month.between(0, 2_399), F.get(shown, F.lit(0)))
 
 
 def _phone(digits: Column, key: str) -> Column:
@@ -210,6 +259,14 @@ def _phone(digits: Column, key: str) -> Column:
     )
 
 
+def _abroad(value: Column, digits: Column, key: str) -> Column:
+    """The country's code and the digit after it stay, which tells mobile numbers in many countries."""
+    kept = F.when(
+        value.rlike(r"^(?:\+|00)"), F.regexp_extract(digits, f"^(?:00)?{COUNTRY}0?[0-9]", 0)
+    ).otherwise(F.regexp_extract(digits, "^0?[0-9]", 0))
+    return F.concat(kept, permuted_letters(F.substr(digits, F.length(kept) + 1), key))
+
+
 def _social(digits: Column, key: str) -> Column:
     """Areas run from 001 to 899 without 666; groups and serials start from 1."""
     area, group, serial = _part(digits, 1, 3), _part(digits, 4, 2), _part(digits, 6, 4)

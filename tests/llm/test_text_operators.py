@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from datetime import date
 from itertools import combinations
 
 import pyarrow as pa
@@ -224,6 +225,34 @@ def test_phone_numbers_of_any_area_code_are_replaced(spark):
         assert usual(other) == usual(number)
 
 
+def test_common_formats_are_replaced(spark):
+    """The values are made up for the test."""
+    values = ["12/31/1999", "02-29-1984", "31-12-1999", "212 555 0100", "+1 212 555 0100", "+12125550100"]
+    values += ["+49 30 1234567", "+49 (0)171 1234567", "0049 171 1234567", "030/1234567", "+33 6 12 34 56 78"]
+    values += ["06 12 34 56 78", "+34 612 345 678", "612 34 56 78", "+7 912 345-67-89"]
+    secrets = ["access_token=abcdef123456", "client_secret: 'abcdef123456", '"api_key": "abcdef123456']
+    secrets += ["password=" + "abcdef123456" * 2_000]
+    same = ["13/31/1999", "02/30/1999", "12 345 678", "in 1999 31 12"]
+    df = spark.createDataFrame([(f"x {v} y",) for v in values + secrets + same], "v string")
+    found = {r.v[2:-2]: r.p[2:-2] for r in df.select("v", pseudonyms.pseudonymized("v", "k").alias("p")).collect()}
+    for value in values:
+        assert found[value] != value and re.sub(r"\d", "9", found[value]) == re.sub(r"\d", "9", value)
+    for value in secrets:
+        name, secret = re.fullmatch(r"(.*[=:]\W*)(\w+)", value).groups()
+        assert found[value].startswith(name) and secret[:12] not in found[value] and len(found[value]) == len(value)
+    assert all(found[value] == value for value in same)
+    assert found["+33 6 12 34 56 78"].endswith(found["06 12 34 56 78"][1:])
+
+
+def test_month_first_dates_stay_apart(spark):
+    days = spark.sql("SELECT explode(sequence(DATE'1999-01-01', DATE'2004-12-31')) AS d").where("day(d) > 12")
+    dates = days.select(F.date_format("d", "MM/dd/yyyy").alias("v"))
+    found = [r.p for r in dates.select(pseudonyms.pseudonym(F.col("v"), "k").alias("p")).collect()]
+    assert len(set(found)) == len(found) == 221 * 6 + 2
+    for month, day, year in (map(int, p.split("/")) for p in found):
+        assert date(year, month, day) and day > 12 and 1900 <= year < 2100
+
+
 def test_permutation_reaches_every_number(spark):
     numbers = spark.range(319 * 7).select(pseudonyms.permuted(F.col("id"), 319, 7, "k").alias("p"))
     assert sorted(r.p for r in numbers.collect()) == list(range(319 * 7))
