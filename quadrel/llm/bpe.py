@@ -1,10 +1,15 @@
 """Byte-pair encoding and decoding with a published vocabulary.
 
-Texts are cut into words, and every distinct word of a batch is encoded once.  A *pair
-occurrence index* over these words tells which pairs stand where.  The lowest active
-rank is merged at all its positions, and the pairs so formed enter the index, until
-nothing is left to merge.  A pair holds only tokens of lower ranks, so a rank that is
-done never becomes active again.
+Texts are cut into words, and the words of new chunks of text are encoded together.
+An array holds the rank of the pair at each position.  In each round every word merges
+its own lowest rank wherever it stands, and the ranks beside the merges are looked up
+anew, until nothing is left to merge.  Words are short, so there are few rounds, and each
+is a handful of array operations over all words.
+
+A word of more than :data:`LONG_WORD` bytes would need many rounds.  It gets a *pair
+occurrence index* of its own, from each rank to its positions, and ranks are merged in
+ascending order.  A pair holds only tokens of lower ranks, so a rank that is done never
+becomes active again.
 
 The vocabulary file is read once where the query is planned and travels with
 the tasks; its size is fixed and does not grow with the data.
@@ -167,7 +172,7 @@ class Codec:
     def _merged_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The number of the word and the token, for all tokens of all words in order.
 
-        The index holds, for every position of every word, the rank of the pair that
+        ``ranks`` holds, for every position of every word, the rank of the pair that
         starts there.  Each round applies the lowest active rank of each word at all
         its positions and looks up the pairs formed.  A long word would keep all rounds
         to itself and is merged alone.
