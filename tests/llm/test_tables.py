@@ -84,6 +84,23 @@ def test_context_limits_match_cutting_every_document(spark):
         assert r.shorter_share == pytest.approx(1 - r.longer_documents / len(lengths))
 
 
+def test_any_context_limit_is_answered(spark):
+    lengths, limits = [0, 3, 3, 1024, 1500, 1500, 5000], [0, 2, 3, 1030, 2048, 4096, 5000, 9000, 2048]
+    rows = spark.createDataFrame([(n,) for n in lengths], "n int")
+    histogram = token_counts.length_histogram(rows, F.col("n"))
+    found = token_counts.context_limits(histogram, limits).collect()
+    assert sorted(r.context_limit for r in found) == sorted(set(limits))
+    for r in found:
+        kept = sum(min(n, r.context_limit) for n in lengths)
+        assert (r.kept_tokens, r.cut_tokens) == (kept, sum(lengths) - kept)
+        assert (r.documents, r.longer_documents) == (
+            lengths.count(r.context_limit),
+            sum(n > r.context_limit for n in lengths),
+        )
+        assert r.shorter_share == pytest.approx(1 - r.longer_documents / len(lengths))
+    assert token_counts.context_limits(histogram.limit(0), limits).collect() == []
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 1000, 1025])
 def test_places_are_a_permutation(size):
     assert sorted(shards.permuted(np.arange(size), size, "k")) == list(range(size))
