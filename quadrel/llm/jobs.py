@@ -16,6 +16,7 @@ from quadrel.llm import (
     decontamination,
     language_id,
     pseudonyms,
+    secrets,
     shards,
     simhash,
     suffixes,
@@ -147,3 +148,18 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents' tokens in training order; returns where each sequence is."""
     encode = shards.rank_encoder(os.path.join(os.environ["TOKENIZER_DIR"], RANKS), SPLIT)
     return shards.write_shards(table(spark, folder, "documents"), encode, key="training order 1")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, with a digest of those that stated patterns find."""
+    found = table(spark, folder, "documents").select("doc_id", secrets.secrets("text").alias("spans"))
+    stated = F.filter("spans", lambda span: span["kind"] != secrets.ENTROPY)
+    kinds = F.transform("spans", lambda span: span["kind"])
+    counts = [F.size(F.filter(kinds, lambda k: k == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERNS]
+    return found.select(
+        "doc_id", *counts, F.sha2(_listed(stated), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
+    )
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
