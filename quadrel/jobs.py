@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from quadrel.plans import maintenance as m
+from quadrel.plans import progress
 from quadrel.plans import reports as r
-from quadrel.schemas import INSTRUCTOR, STUDENT
-from quadrel.sources import loading
+from quadrel.schemas import INSTRUCTOR, STUDENT, TABLE_NAMES
+from quadrel.plans.timetable import exam_timetable as _timetable
+from quadrel.sources import constraints, loading
 from quadrel.sources.storage import (
     is_directory,
     new_location,
@@ -355,6 +357,21 @@ def late_enrollments(spark, sf_dir):
     return r.late_enrollments(read_delivered(spark, sf_dir, "takes"))
 
 
+def academic_progress(spark, sf_dir):
+    t = _t(spark, sf_dir)
+    return progress.academic_progress(t.takes, t.course)
+
+
+def cohort_retention(spark, sf_dir):
+    return progress.cohort_retention(_t(spark, sf_dir).takes)
+
+
+def exam_timetable(spark, sf_dir, run_dir: str | None = None):
+    """Exam slots for all sections; pass the ``run_dir`` of a stopped run to resume it."""
+    run_dir = run_dir or new_location(spark, "exam_timetable")
+    return _timetable(spark, _t(spark, sf_dir).takes, run_dir)
+
+
 # ---------------------------------------------------------------- table changes
 
 
@@ -445,9 +462,50 @@ def maintenance_run(spark, sf_dir, run_dir: str | None = None):
     return out["recompute_credits"]
 
 
+def maintenance_changes(spark, sf_dir, run_dir: str | None = None):
+    """What :func:`maintenance_run` would delete and change, old values beside new.
+
+    The run works in a folder of its own, so the published tables stay as they are.
+    """
+    t = _t(spark, sf_dir)
+    run_dir = run_dir or new_location(spark, "maintenance_changes")
+    new = m.maintenance_run(spark, run_dir, t.student, t.instructor, t.course, t.takes, t.teaches)
+    return m.maintenance_changes(
+        t.student, new["recompute_credits"], t.instructor, new["recompute_salaries"]
+    )
+
+
+def correct_department_names(spark, sf_dir):
+    """Writes both tables of people with their departments spelled as in the catalog.
+
+    Returns the corrected rows with the old and the new name.
+    """
+    t = _t(spark, sf_dir)
+    corrections = []
+    for name, save in (("student", _save_student), ("instructor", _save_instructor)):
+        marked = m.with_catalog_department(t.table(name), t.course)
+        save(spark, m.correct_department_names(marked), f"correct_department_names/{name}")
+        corrections.append(
+            marked.where(F.col("catalog_name").isNotNull()).select(
+                F.lit(name).alias("table_name"),
+                "id",
+                F.col("dept_name").alias("old_dept_name"),
+                F.col("catalog_name").alias("dept_name"),
+            )
+        )
+    return corrections[0].unionByName(corrections[1])
+
+
 # ---------------------------------------------------------------- loading
 
 
+def load_with_constraints(spark, sf_dir):
+    """Loads the export's rows with sound references; returns a count of rows per table."""
+    t = _t(spark, sf_dir)
+    tables = {name: t.table(name) for name in TABLE_NAMES}
+    return constraints.load_with_constraints(spark, tables, new_location(spark, "load_with_constraints"))
+
+
 def load_dataset(spark, sf_dir):
     """Loads the export into typed tables at a new location; one row per table."""
     return loading.load_dataset(spark, sf_dir, new_location(spark, "load_dataset"))

@@ -151,3 +151,47 @@ def update_from(
             for c in target.columns
         ]
     )
+
+
+def version_changes(old: DataFrame, new: DataFrame, key: str, column: str) -> DataFrame:
+    """What a change did to one column: a row for every deleted, inserted or updated row.
+
+    ``old`` and ``new`` are two versions of a table that is unique on ``key``. Columns:
+    ``key``, ``change``, ``old_<column>`` and ``new_<column>``. From NULL to a value is an
+    update, from NULL to NULL is none.
+    """
+    before = old.select(key, F.struct(column).alias("__old"))
+    after = new.select(key, F.struct(column).alias("__new"))
+    joined = keyed_join(before, after, [key], "full")
+    change = (
+        F.when(F.col("__new").isNull(), "deleted")
+        .when(F.col("__old").isNull(), "inserted")
+        .when(~F.col(f"__old.{column}").eqNullSafe(F.col(f"__new.{column}")), "updated")
+    )
+    found = joined.select(
+        key,
+        change.alias("change"),
+        F.col(f"__old.{column}").alias(f"old_{column}"),
+        F.col(f"__new.{column}").alias(f"new_{column}"),
+    )
+    return found.where(F.col("change").isNotNull())
+
+
+def standard_spelling(target: DataFrame, column: str, names: DataFrame, name: str) -> DataFrame:
+    """``target`` with ``name``: how ``column`` should be spelled, NULL where it stays.
+
+    ``names`` has one column of standard names. A value that equals just one of them but
+    for case, in any alphabet, and white space at its ends is to be spelled like it.
+    Standard names themselves, unknown values and those that several names fit stay.
+    """
+    standard = names.toDF(name).where(F.col(name).isNotNull()).distinct()
+    by_form = standard.groupBy(_plain(F.col(name)).alias("__form")).agg(
+        F.count("*").alias("__names"), F.min(name).alias(name)
+    )
+    lookup = by_form.where(F.col("__names") == 1).select("__form", name)
+    marked = lookup_join(target.withColumn("__form", _plain(F.col(column))), lookup, ["__form"], "left")
+    return marked.select(*target.columns, F.when(F.col(name) != F.col(column), F.col(name)).alias(name))
+
+
+def _plain(text: Column) -> Column:
+    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))

@@ -17,8 +17,10 @@ from quadrel.operators.changes import (
     delete_where,
     insert_missing,
     insert_select,
+    standard_spelling,
     update_from,
     update_lookup,
+    version_changes,
 )
 from quadrel.plans import reports
 from quadrel.plans.enrollment import (
@@ -122,6 +124,34 @@ def raise_salary_per_section(
     )
 
 
+def with_catalog_department(people: DataFrame, course: DataFrame) -> DataFrame:
+    """Students or instructors with ``catalog_name``, NULL unless their department is misspelled."""
+    return standard_spelling(people, "dept_name", course.select("dept_name"), "catalog_name")
+
+
+def correct_department_names(marked: DataFrame) -> DataFrame:
+    """The table under :func:`with_catalog_department` with misspelled departments corrected."""
+    corrected = marked.withColumn("dept_name", F.coalesce("catalog_name", "dept_name"))
+    return corrected.drop("catalog_name")
+
+
+def maintenance_changes(
+    student: DataFrame, new_student: DataFrame, instructor: DataFrame, new_instructor: DataFrame
+) -> DataFrame:
+    """Every student and instructor row that a maintenance run deleted or changed.
+
+    Old values stand beside new ones, for approval before the new tables are published.
+    """
+    credits = version_changes(student, new_student, "id", "tot_cred")
+    salaries = version_changes(instructor, new_instructor, "id", "salary")
+    both = credits.withColumn("table_name", F.lit("student")).unionByName(
+        salaries.withColumn("table_name", F.lit("instructor")), allowMissingColumns=True
+    )
+    return both.select(
+        "table_name", "id", "change", "old_tot_cred", "new_tot_cred", "old_salary", "new_salary"
+    )
+
+
 # ---------------------------------------------------------------- the run
 
 

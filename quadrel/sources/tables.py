@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrel.schemas import SCHEMAS, TABLE_NAMES
+from quadrel.sources.storage import is_directory
 
 
 def raw_path(root: str, name: str) -> str:
@@ -35,6 +36,19 @@ def read_delivered(spark: SparkSession, root: str, name: str) -> DataFrame:
     )
 
 
+def read_arriving(spark: SparkSession, root: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
+    """Streams table ``name`` of an export folder, some files at a time.
+
+    A table stored as one file is picked out of the export folder by its name, since a
+    stream reads folders.
+    """
+    path = raw_path(root, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(root)
+
+
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Registers the six tables of ``root`` as temporary views of the session.
 
