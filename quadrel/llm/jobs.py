@@ -7,6 +7,7 @@ settings and returns the full result.
 from __future__ import annotations
 
 import os
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,9 +87,14 @@ def held_out(id_column: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 4 == 2, F.lit(False))
 
 
+@cache
+def _random_key() -> str:
+    return os.urandom(32).hex()
+
+
 def pseudonym_key() -> str:
-    """The environment variable PSEUDONYM_KEY; without it, a fixed key for trial runs."""
-    return os.environ.get("PSEUDONYM_KEY", "trial run")
+    """The environment variable PSEUDONYM_KEY, or else a random key for this run alone."""
+    return os.environ.get("PSEUDONYM_KEY") or _random_key()
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:

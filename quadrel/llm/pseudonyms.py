@@ -18,7 +18,14 @@ ROUNDS = 8
 
 #: What is looked for.  Each starts and ends where no word or number goes on.
 SECRET_NAME = "(?i:password|passwd|token|secret|api_?key)"
-CREDENTIAL = SECRET_NAME + r"\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9]{8,}+"
+#: A secret goes on up to its closing quote or white space, whatever signs it has. After a
+#: colon and a space, an unquoted word is only a secret if it has a digit or a capital within:
+#: "the secret: patience" is prose.
+QUOTED = r"""(?:"[^"\r\n]++"|'[^'\r\n]++')"""
+CREDENTIAL = (
+    SECRET_NAME + r"""\b["']?\s{0,3}(?:[=:]>?\s{0,3}""" + QUOTED + r"""|(?:=>?\s{0,3}|:)["']?[^\s"']{4,}+"""
+    r"""|:\s{1,3}["']?(?=[^\s"']{6})(?=[^\s"']*?(?:\d|[a-z][A-Z]))[^\s"']++)"""
+)
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 DATE = r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}|\d\d-\d\d-\d{4})(?!\w|[./-]\d)"
 PHONE = r"(?<![\w+])(?:(?:(?:\+|00)?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10})(?![\w]|[.-]\d)"
@@ -187,9 +194,9 @@ def _part(digits: Column, start: int, length: int) -> Column:
 
 
 def _credential(value: Column, key: str) -> Column:
-    parts = r"(?s)^(.*?[=:]\s*[\"']?)([A-Za-z0-9]++)$"
-    name, secret = F.regexp_extract(value, parts, 1), F.regexp_extract(value, parts, 2)
-    return F.concat(name, permuted_letters(secret, key))
+    parts = r"""(?s)^(.*?[=:]>?\s*["']?)(.*?)(["']?)$"""
+    name, secret, quote = (F.regexp_extract(value, parts, i) for i in (1, 2, 3))
+    return F.concat(name, permuted_letters(secret, key), quote)
 
 
 def _email(value: Column, key: str) -> Column:

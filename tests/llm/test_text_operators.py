@@ -3,6 +3,7 @@
 All names, numbers, addresses and credentials in these texts are made up for the tests.
 """
 
+import hashlib
 import os
 import random
 import re
@@ -12,6 +13,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -269,3 +271,61 @@ def test_empty_tables_give_empty_results(documents, operator, spark):
         "tokens": lambda: none.select(bpe.encode("text", jobs.vocabulary())),
     }
     assert results[operator]().collect() == []
+
+
+def test_whole_secrets_are_replaced_and_prose_is_not(spark):
+    """The credentials are made up for the test."""
+    secrets = [
+        "api_key=sk_live_abc123def456", "secret=aB3/xY9+kLm2Qw8z", "password=hunter2!", "password=Tr0ub4dor-3xyz",
+        "token: dGhpcyBpcyBhIHRlc3Q+/w==", "password=monkey", 'password: "correct horse battery"', "passwd:letmein",
+        "secret => 'Zebra'", "token=" + "k9-" * 20_000,
+    ]
+    prose = ["The secret: patience.", "Password: required", "a token of thanks", "tokens: 12345678", "no secret = no"]
+    df = spark.createDataFrame([(f"x {v} y",) for v in secrets + prose], "v string")
+    found = {r.v[2:-2]: r.p[2:-2] for r in df.select("v", pseudonyms.pseudonymized("v", "k").alias("p")).collect()}
+    for value in prose:
+        assert found[value] == value
+    for value in secrets:
+        name, secret = re.fullmatch(r"(\w+[ =:>]+[\"']?)(.*)", value).groups()
+        new = found[value].removeprefix(name)
+        assert found[value].startswith(name) and len(new) == len(secret)
+        kept = [a == b for a, b in zip(secret, new) if a.isalnum()]
+        assert sum(kept) < len(kept) / 2
+    assert df.limit(0).select(pseudonyms.pseudonymized("v", "k")).collect() == []
+
+
+def test_numbers_are_permuted_as_by_a_network_in_plain_python(spark):
+    left, right, key = 319, 229, "k"
+
+    def permuted(value):
+        a, b = divmod(value, right)
+        for turn in range(1, pseudonyms.ROUNDS + 1):
+            half = b if turn % 2 else a
+            shift = int(hashlib.sha256(f"{key}|{turn}|{half}".encode()).hexdigest()[:12], 16)
+            a, b = ((a + shift) % left, b) if turn % 2 else (a, (b + shift) % right)
+        return a * right + b
+
+    numbers = spark.range(500).select("id", pseudonyms.permuted(F.col("id"), left, right, key).alias("p"))
+    assert all(r.p == permuted(r.id) for r in numbers.collect())
+
+
+def test_without_a_key_a_run_draws_its_own(monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    assert len(jobs.pseudonym_key()) == 64 and jobs.pseudonym_key() == jobs.pseudonym_key()
+    monkeypatch.setenv("PSEUDONYM_KEY", "mine")
+    assert jobs.pseudonym_key() == "mine"
+
+
+def simhash_of(text):
+    """The fingerprint of three-word shingles, bit by bit."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_match_counting_bits_one_by_one(spark):
+    texts = ["", " \t", "One", "one two", "a b c d e f", "É a B\x0bc a B c", "x y " * 500, None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in simhash.near_duplicates(df, words=3).collect():
+        assert r.fingerprint % 2**64 == simhash_of(texts[r.doc_id] or "")
