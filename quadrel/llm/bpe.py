@@ -1,15 +1,9 @@
 """Byte-pair encoding and decoding with a published vocabulary.
 
-Texts are cut into words, and the words of new chunks of text are encoded together.
-An array holds the rank of the pair at each position.  In each round every word merges
-its own lowest rank wherever it stands, and the ranks beside the merges are looked up
-anew, until nothing is left to merge.  Words are short, so there are few rounds, and each
-is a handful of array operations over all words.
-
-A word of more than :data:`LONG_WORD` bytes would need many rounds.  It gets a *pair
-occurrence index* of its own, from each rank to its positions, and ranks are merged in
-ascending order.  A pair holds only tokens of lower ranks, so a rank that is done never
-becomes active again.
+Texts are cut into words, and the words of new chunks of text are encoded together by a
+*pair occurrence index*: it maps each pair of symbols, by its rank, to all positions where
+the pair stands. Ranks are merged in ascending order. A pair holds only tokens of lower
+ranks, so a rank that is done never becomes active again.
 
 The vocabulary file is read once where the query is planned and travels with
 the tasks; its size is fixed and does not grow with the data.
@@ -19,7 +13,6 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -39,10 +32,8 @@ GROUP_CHARS = 2_000_000
 PIECE_CHARS = 1_000_000
 #: Marks in the list of symbols: a word's end, and a symbol merged into the one before.
 END, TAKEN = -1, -2
-#: The rank of two symbols that don't merge.
-NO_PAIR = 1 << 40
-#: Words with more letters are merged one by one.
-LONG_WORD = 100
+#: Words share an index until they have so many letters, which bounds its memory.
+MERGED_LETTERS = 500_000
 
 
 def read_vocabulary(path: str) -> str:
@@ -163,76 +154,40 @@ class Codec:
             return
         words = [(chunk,) if chunk.isalpha() else self._words.findall(chunk) for chunk in chunks]
         chunk = np.repeat(np.arange(len(chunks)), list(map(len, words)))
-        word, tokens = self._merged_together([word.encode() for own in words for word in own])
+        word, tokens = self._merged_words([word.encode() for own in words for word in own])
         sizes = np.bincount(chunk[word], minlength=len(chunks))
         self._starts = np.append(self._starts, len(self._tokens) + np.cumsum(sizes) - sizes)
         self._sizes = np.append(self._sizes, sizes)
         self._tokens = np.append(self._tokens, tokens.astype(np.int32))
 
-    def _merged_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of the word and the token, for all tokens of all words in order.
-
-        ``ranks`` holds, for every position of every word, the rank of the pair that
-        starts there.  Each round applies the lowest active rank of each word at all
-        its positions and looks up the pairs formed.  A long word would keep all rounds
-        to itself and is merged alone.
+    def _merged_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the word and the token, for all tokens of all words in order."""
+        found, start, letters = [], 0, 0
+        for end, word in enumerate(words, 1):
+            letters += len(word)
+            if letters >= MERGED_LETTERS or end == len(words):
+                own, tokens = self._merged(words[start:end])
+                found.append((own + start, tokens))
+                start, letters = end, 0
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _merged(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Merges words by an index from each pair's rank to its positions in all of them.
+
+        A mark ends each word, and no pair holds a mark. Ranks are applied in ascending
+        order, each at all its positions from left to right, and the pairs that a merge
+        forms on either side go into the index.
         """
-        alone = [(i, self._merged_alone(w)) for i, w in enumerate(words) if len(w) > LONG_WORD]
-        done_words = [np.empty(0, np.int64), *(np.full(len(tokens), i) for i, tokens in alone)]
-        done_symbols = [np.empty(0, np.int64), *(np.array(tokens) for _, tokens in alone)]
-        numbers = np.array([i for i, w in enumerate(words) if len(w) <= LONG_WORD], np.int64)
-        words = [words[i] for i in numbers.tolist()]
-        letters = np.frombuffer(b"".join(words), np.uint8)
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        word = np.repeat(numbers, sizes)
-        symbols = self._first[letters]
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         ends = np.cumsum(sizes) - 1
-        symbols[ends] = self._last[letters[ends]]
-        ranks = self._ranks_at(np.arange(len(word)), symbols, word)
-        while len(symbols):
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            lowest = np.minimum.reduceat(ranks, starts)
-            counts = np.diff(starts, append=len(word))
-            active = np.repeat(lowest < NO_PAIR, counts)
-            if not active.all():
-                done_words.append(word[~active])
-                done_symbols.append(symbols[~active])
-                symbols, word, ranks = symbols[active], word[active], ranks[active]
-                counts, lowest = counts[lowest < NO_PAIR], lowest[lowest < NO_PAIR]
-                if not len(symbols):
-                    break
-            at = np.flatnonzero(ranks == np.repeat(lowest, counts))
-            # Where the same pair overlaps itself, the left one of two is merged.
-            run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-            at = at[(np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0]
-            symbols[at] = self._merges[ranks[at], 2]
-            kept = np.ones(len(symbols), bool)
-            kept[at + 1] = False
-            at -= np.arange(len(at))
-            symbols, word, ranks = symbols[kept], word[kept], ranks[kept]
-            changed = np.append(at, at[at > 0] - 1)
-            ranks[changed] = self._ranks_at(changed, symbols, word)
-        word, symbols = np.concatenate(done_words), np.concatenate(done_symbols)
-        order = np.argsort(word, kind="stable")
-        return word[order], symbols[order]
-
-    def _ranks_at(self, at: np.ndarray, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The ranks of the pairs that start at some positions, or NO_PAIR."""
-        following = np.minimum(at + 1, len(word) - 1)
-        pairs = (symbols[at] << 32) | symbols[following]
-        found = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
-        merges = (self._pairs[found] == pairs) & (word[at] == word[following]) & (at < following)
-        return np.where(merges, self._pair_order[found], NO_PAIR)
-
-    def _merged_alone(self, letters: bytes) -> list[int]:
-        """The tokens of a long word, whose index maps each rank to its positions."""
-        symbols = [*self._first[list(letters[:-1])].tolist(), int(self._last[letters[-1]]), END]
+        letters = np.frombuffer(b"".join(word + b" " for word in words), np.uint8)
+        first = self._first[letters]
+        first[ends - 1] = self._last[letters[ends - 1]]
+        first[ends] = END
+        positions = self._positions(first)
+        symbols = first.tolist()
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
-        positions: dict[int, list[int]] = defaultdict(list)
-        for at, pair in enumerate(zip(symbols, islice(symbols, 1, None))):
-            if (rank := self._ranks.get(pair)) is not None:
-                positions[rank].append(at)
         active = list(positions)
         heapify(active)
         while active:
@@ -245,17 +200,28 @@ class Codec:
                 symbols[at], symbols[second] = token, TAKEN
                 after[at] = third = after[second]
                 before[third] = at
-                first = before[at]
-                for start, pair in (at, (token, symbols[third])), (first, (symbols[first], token)):
+                beside = before[at]
+                for start, pair in (at, (token, symbols[third])), (beside, (symbols[beside], token)):
                     if (formed := self._ranks.get(pair)) is not None:
-                        if formed not in positions:
+                        if formed in positions:
+                            positions[formed].append(start)
+                        else:
+                            positions[formed] = [start]
                             heappush(active, formed)
-                        positions[formed].append(start)
-        tokens, at = [], 0
-        while symbols[at] != END:
-            tokens.append(symbols[at])
-            at = after[at]
-        return tokens
+        tokens = np.array(symbols)
+        kept = tokens >= 0
+        return np.repeat(np.arange(len(words)), sizes)[kept], tokens[kept]
+
+    def _positions(self, symbols: np.ndarray) -> dict[int, list[int]]:
+        """Where each rank's pair starts."""
+        pairs = (symbols[:-1] << 32) | symbols[1:]
+        found = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        at = np.flatnonzero((self._pairs[found] == pairs) & (symbols[:-1] >= 0) & (symbols[1:] >= 0))
+        ranks = self._pair_order[found[at]]
+        order = np.argsort(ranks, kind="stable")
+        starts = np.flatnonzero(np.diff(ranks[order], prepend=-1))
+        parts = np.split(at[order], starts[1:])
+        return {rank: part.tolist() for rank, part in zip(ranks[order][starts].tolist(), parts)}
 
 
 def _groups(texts: Sequence[str | None]) -> Iterator[Sequence[str | None]]:
