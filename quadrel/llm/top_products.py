@@ -14,7 +14,7 @@ What is left is multiplied out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,10 @@ FIRST = 1_024
 COORDINATE_COSINE = 0.5
 NO_BOUND = -(2**63)
 
-_PACKED = "dimension int, part int, ids array<long>, numbers array<long>, least array<long>"
+#: Room for rounding in comparisons of lengths.
+SLACK = 1e-9
+
+_PACKED = "dimension int, part int, reach double, ids array<long>, numbers array<long>, least array<long>"
 
 
 def top_products(
@@ -52,31 +55,49 @@ def top_products(
     asked = _clean(queries, id_column, vector_column).withColumn(
         "least", _bound([(r["id"], r["vector"]) for r in longest.collect()], k)("id", "vector")
     )
-    # Every block of queries meets every part of the candidates.
-    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = _pairs(candidates, asked)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        found.mapInArrow(_best(k), "query_id long, vec_id long, score long")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", "score")
+    )
+
+
+def _pairs(candidates: DataFrame, asked: DataFrame) -> DataFrame:
+    """Buckets of candidates with the blocks of queries for which they can hold a result.
+
+    A bucket has a ``reach``, the length of its longest vector, and a block the least length
+    that any of its queries needs to get its ``least`` score. Buckets that fall short of a
+    block are left out by the join, before any vector is compared or moved on. Queries
+    that need about the same length share a block.
+    """
+    parts = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = (
-        candidates.withColumn("least", F.lit(NO_BOUND))
-        .repartitionByRange("dimension", F.desc("length"), "id")
-        .sortWithinPartitions("dimension", F.desc("length"), "id")
-        .mapInArrow(_packed(BUCKET, parts), _PACKED)
-        .select("dimension", "part", F.struct("ids", "numbers").alias("bucket"))
+        candidates.select("dimension", "id", "vector", F.col("length").alias("reach"), F.lit(NO_BOUND).alias("least"))
+        .repartitionByRange("dimension", F.desc("reach"), "id")
+        .sortWithinPartitions("dimension", F.desc("reach"), "id")
+        .mapInArrow(_packed(BUCKET, parts, max), _PACKED)
+        .select("dimension", "part", F.col("reach").alias("longest"), F.struct("ids", "numbers").alias("bucket"))
     )
+    needed = F.when(F.col("least") > 0, F.col("least") / F.col("length")).otherwise(0.0)
     blocks = (
-        asked.sortWithinPartitions("dimension")
-        .mapInArrow(_packed(BLOCK, parts), _PACKED)
+        asked.select("dimension", "id", "vector", needed.alias("reach"), "least")
+        .repartitionByRange("dimension", "reach", "id")
+        .sortWithinPartitions("dimension", "reach", "id")
+        .mapInArrow(_packed(BLOCK, parts, min), _PACKED)
         .select(
             "dimension",
             F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+            F.col("reach").alias("needed"),
             F.struct("ids", "numbers", "least").alias("block"),
         )
     )
-    found = buckets.join(blocks, ["dimension", "part"]).select("dimension", "bucket", "block")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.mapInArrow(_best(k), "query_id long, vec_id long, score long")
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+    # Every block meets every part of the candidates, but only buckets within its reach.
+    same_part = (buckets.dimension == blocks.dimension) & (buckets.part == blocks.part)
+    return buckets.join(blocks, same_part & (F.col("longest") >= F.col("needed") * (1 - SLACK))).select(
+        buckets.dimension, "bucket", "block"
     )
 
 
@@ -124,8 +145,12 @@ def _bound(first: list[tuple[int, list[int]]], k: int):
     return least
 
 
-def _packed(size: int, parts: int):
-    """Packs rows of one dimension, as they come, into one row for each ``size``."""
+def _packed(size: int, parts: int, reached: Callable):
+    """Packs rows of one dimension, as they come, into one row for each ``size``.
+
+    ``reached`` tells a pack's ``reach`` from those of its first and last row, which are
+    sorted by it.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,12 +163,14 @@ def _packed(size: int, parts: int):
                     # Neighbouring buckets go to different parts.
                     part = (int(ids[0]) * 0x9E3779B1 >> 12) % parts
                     numbers = own.column("vector").flatten().to_numpy()
-                    columns = [[dimensions[a]], [part], [ids], [numbers], [own.column("least").to_numpy()]]
+                    reaches = own.column("reach")
+                    reach = reached(reaches[0].as_py(), reaches[-1].as_py())
+                    columns = [[dimensions[a]], [part], [reach], [ids], [numbers], [own.column("least").to_numpy()]]
                     longs = pa.list_(pa.int64())
-                    types = [pa.int32(), pa.int32(), longs, longs, longs]
+                    types = [pa.int32(), pa.int32(), pa.float64(), longs, longs, longs]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(columns, types)],
-                        names=["dimension", "part", "ids", "numbers", "least"],
+                        names=["dimension", "part", "reach", "ids", "numbers", "least"],
                     )
 
     return pack
@@ -184,16 +211,15 @@ def _in_reach(rows: np.ndarray, lengths: np.ndarray, query: np.ndarray, least: i
     most = lengths.max(initial=0) * length
     if least <= 0 or not most:
         return np.arange(len(rows)) if least <= 0 else np.arange(0)
-    slack = 1e-9
-    cosine = least / most - slack
+    cosine = least / most - SLACK
     if cosine > 1:
         return np.arange(0)
     if cosine < COORDINATE_COSINE:
-        return np.flatnonzero(lengths * length >= least * (1 - slack))
+        return np.flatnonzero(lengths * length >= least * (1 - SLACK))
     # A unit vector at this cosine from the query's has a coordinate near the query's.
     at = int(np.abs(query).argmax())
     own = query[at] / length
-    spread = np.sqrt(max(0.0, 1 - own**2) * (1 - cosine**2)) + slack
+    spread = np.sqrt(max(0.0, 1 - own**2) * (1 - cosine**2)) + SLACK
     # Up to the query's own value, a vector may come closer than the bound asks.
     low = own * cosine - spread if own > -cosine else -1.0
     high = own * cosine + spread if own < cosine else 1.0

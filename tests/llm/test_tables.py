@@ -73,6 +73,21 @@ def test_top_products_match_multiplying_all(spark):
             assert found.get(own, {}) == wanted
 
 
+def test_buckets_out_of_reach_never_meet_the_queries(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "BUCKET", 50)
+    monkeypatch.setattr(top_products, "BLOCK", 5)
+    rows = [(i, 5, [2_000 - i] * 5, 5**0.5 * (2_000 - i)) for i in range(2_000)]
+    candidates = spark.createDataFrame(rows, "id long, dimension int, vector array<long>, length double")
+    asked = candidates.where("id % 200 = 0")
+    anything = top_products._pairs(candidates, asked.withColumn("least", F.lit(-1).cast("long"))).count()
+    # Products with one of the ten longest vectors are the least that the queries ask for.
+    least = asked.withColumn("least", 5 * 1_990 * F.col("vector")[0])
+    reached = top_products._pairs(candidates, least)
+    assert reached.count() < anything / 10
+    assert {i for r in reached.collect() for i in r.bucket.ids} >= set(range(11))
+    assert top_products.top_products(candidates.limit(0), asked.limit(0), id_column="id").collect() == []
+
+
 def test_context_limits_match_cutting_every_document(spark):
     lengths = [0, 3, 3, 1024, 1500, 1500, 5000]
     rows = spark.createDataFrame([(n,) for n in lengths] + [(None,)], "n int")
