@@ -70,25 +70,31 @@ def write_shards(
     document's sequences it is), ``n_tokens``, ``slot`` (its place in the training
     order, from 0 without gaps), ``shard`` (the file's path) and ``record`` (its number
     in the file).  There are as many files as the session has shuffle partitions, or
-    fewer.  Null and empty texts have no sequence.  Rows without an id come as if they
-    had the id after the largest.  Rows that share an id have places next to each other.
+    fewer.  Null and empty texts have no sequence.  Rows without an id are
+    spread by a hash of their text.  Rows that share an id, or have none and share a text,
+    have places next to each other.
     """
     spark = documents.sparkSession
     folder = folder or new_location(spark, "shards")
     rows = documents.select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
     )
-    bounds = rows.agg(F.min("id"), F.max("id"), F.max(F.octet_length("text"))).first()
-    least, most, longest = (x or 0 for x in bounds)
+    bounds = rows.agg(
+        F.min("id"), F.max("id"), F.max(F.octet_length("text")), F.count_if(F.col("id").isNull())
+    ).first()
+    least, most, longest, unnamed = (x or 0 for x in bounds)
+    # Rows without an id get numbers after the largest one, by their text.
+    number = most + 1 + F.pmod(F.xxhash64("text"), F.lit(max(1, unnamed)))
+    rows = rows.withColumn("id", F.coalesce("id", number))
     # No text has more tokens than bytes.
     parts = longest // length + 1
-    size = (most - least + 2) * parts
+    size = (most - least + 1 + max(1, unnamed)) * parts
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     width = -(-size // shards)
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").fill_null(most + 1).to_numpy()
+            ids = batch.column("id").to_numpy()
             found = []
             for own, tokens in zip(ids.tolist(), encode(batch.column("text").to_pylist())):
                 data = array("H", tokens).tobytes()

@@ -40,6 +40,8 @@ KNOWN = 1 << 14
 DIGEST = 16
 #: Bundles that a task remembers to tell which ones repeat.
 REMEMBERED = 250_000
+#: Repeated anchors that a task remembers.
+SETTLED = 1_000_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 _MARKS = "slot long, id long, place long, span long"
@@ -155,9 +157,11 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A bundle is told by its first string, its number of strings and its anchor.  Of
     equal anchors in a step only one is sent under its hash; all of them are known to be
-    repeated and carry a flag.  The others go under a hash of their text's id.  So a passage in many documents crosses the
-    network under one hash only once per step.
+    repeated and carry a flag.  The others go under a hash of their text's id.  The same
+    holds for anchors that the task has sent twice before, which is enough for those two to
+    be found.  So however many documents hold a passage, few rows meet under its hash.
     """
+    once, twice = np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
         column = batch.column("bytes")
         edges = np.frombuffer(column.buffers()[1], np.int32)[column.offset :][: len(column) + 1]
@@ -173,6 +177,12 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             again[1:] = slots[1:] == slots[:-1]
             known = again.copy()
             known[:-1] |= again[1:]
+            sent = np.flatnonzero(~again)
+            keys = slots[sent] & ~0xFFFF
+            settled, second = _among(keys, twice), _among(keys, once)
+            again[sent[settled]] = known[sent[settled]] = True
+            twice = _remembered(twice, keys[second & ~settled], SETTLED)
+            once = _remembered(once, keys[~second & ~settled], REMEMBERED)
             slots[again] = _mixed(own.view(np.uint64)).view(np.int64)[again]
             spans[known] |= KNOWN
             # Fewer bits of the hash are enough, and zeros take no room when moved.
@@ -182,6 +192,20 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _record([slots[back], own[back], places[text], spans[back]], ["slot", "id", "place", "span"])
 
 
+def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Tells which keys the sorted array ``known`` has."""
+    if not len(known):
+        return np.zeros(len(keys), bool)
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+
+
+def _remembered(known: np.ndarray, new: np.ndarray, most: int) -> np.ndarray:
+    """The sorted array with new keys, which starts anew when it is full."""
+    if len(known) > most:
+        known = known[:0]
+    return np.sort(np.concatenate([known, new]), kind="stable")
+
+
 def _record(columns: list, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Marks the items of a transaction that are verdicts.
 VERDICT = "verdict="
+#: What is added to pages.
+ADDED = ("host", "path", "rule", "verdict")
 
 
 class Rule(NamedTuple):
@@ -129,18 +131,15 @@ def judged(
     """
     url = F.col(url_column)
     host, path = host_of(url), path_of(url)
-    marked = pages.withColumn("stated", stated_rule(host, path, rules)).withColumns(
-        {
-            "tokens": tokens(url),
-            "host": host,
-            "path": path,
-            "rule": F.col("stated.rule"),
-            "verdict": F.col("stated.verdict"),
-        }
-    )
-    learned = mined_rules(marked.select("tokens", "verdict"), support, confidence)
-    open_pages = marked.where("rule IS NULL")
-    found = marked.join(mined_verdicts(open_pages, learned), "tokens", "left")
-    return found.withColumn("verdict", F.coalesce("verdict", "mined", F.lit(default))).drop(
-        "tokens", "stated", "mined"
+    marked = pages.select(
+        F.struct("*").alias("page"),
+        tokens(url).alias("tokens"),
+        host.alias("host"),
+        path.alias("path"),
+        stated_rule(host, path, rules).alias("stated"),
     )
+    learned = mined_rules(marked.select("tokens", "stated.verdict"), support, confidence)
+    found = marked.join(mined_verdicts(marked.where("stated IS NULL"), learned), "tokens", "left")
+    kept = [F.col("page").getField(c).alias(c) for c in pages.columns if c not in ADDED]
+    verdict = F.coalesce("stated.verdict", "mined", F.lit(default)).alias("verdict")
+    return found.select(*kept, "host", "path", "stated.rule", verdict)

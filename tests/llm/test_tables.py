@@ -55,6 +55,19 @@ def test_mined_rules_follow_their_confidence(spark):
     assert verdicts == {("a", "b"): "block", ("b", "c"): "block"}
 
 
+def test_mined_verdicts_reach_pages_and_their_columns_stay(spark):
+    """Against going through all rules for each page; the addresses are made up."""
+    urls = [f"http://a{i % 5}.org/{'ads' if i % 3 else 'news'}/{i}" for i in range(60)]
+    urls += [f"http://b{i % 4}.net/{'ads' if i % 2 else 'news'}/{i}" for i in range(40)]
+    pages = spark.createDataFrame([(u, i, i, i, i) for i, u in enumerate(urls)], "url string, mined int, tokens int, stated int, page int")
+    stated = [url_rules.Rule("org", "/ads", "block"), url_rules.Rule("org", "/", "allow")]
+    found = url_rules.judged(pages, stated).collect()
+    assert found[0].asDict().keys() == {"url", "mined", "tokens", "stated", "page", "host", "path", "rule", "verdict"}
+    assert sorted(r.mined for r in found) == sorted(r.page for r in found) == list(range(100))
+    for r in found:
+        assert r.verdict == ("block" if "/ads/" in r.url else "allow")
+
+
 def test_top_products_match_multiplying_all(spark):
     choose = random.Random(1)
     rows = [(i, [choose.randint(-9, 9) * (1 + i % 4) for _ in range(5)]) for i in range(300)]
@@ -141,6 +154,23 @@ def test_token_files_give_back_every_text(spark, scratch):
     assert [x.tolist() for x in later] == [x.tolist() for x in stored[30:]]
 
 
+def test_rows_without_an_id_are_spread_over_the_shards(spark, scratch):
+    rows = [(i if i % 2 else None, f"text {i}") for i in range(800)] + [(5, "again")] * 3
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def letters(batch):
+        return [[ord(c) for c in text] for text in batch]
+
+    index = shards.write_shards(df, letters, "k", folder=f"file://{scratch}/out").collect()
+    assert sorted(r.slot for r in index) == list(range(803))
+    assert sum(r.doc_id is None for r in index) == 400
+    sizes = {}
+    for r in index:
+        sizes[r.shard] = sizes.get(r.shard, 0) + 1
+    assert max(sizes.values()) < 2 * min(sizes.values())
+    assert shards.write_shards(df.limit(0), letters, "k", folder=f"file://{scratch}/none").collect() == []
+
+
 def test_pipeline_stages_keep_the_columns_and_decide(spark, export):
     docs = spark.read.parquet(f"{export}/documents.parquet")
     odd = docs.limit(3).withColumns({"text": F.lit(None).cast("string"), "lang": F.lit(None).cast("string")})
@@ -157,6 +187,13 @@ def test_pipeline_stages_keep_the_columns_and_decide(spark, export):
     assert result.where(F.size("token_ids") == 0).count() == 0
 
 
+def test_documents_with_equal_digests_both_stay(spark, export, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "row_digest", lambda: F.lit(1))
+    texts = ["one quiet river under the stone bridge", "seven paper lanterns in a copper field", None]
+    docs = spark.createDataFrame([(i, t, "en", "s", 9) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.without_near_copies(spark, docs, export).count() == 3
+
+
 def test_language_scores_on_held_out_documents(spark, export):
     found = jobs.document_languages(spark, export).where("held_out")
     truth = spark.read.parquet(f"{export}/documents.parquet").select("doc_id", "lang")

@@ -329,3 +329,16 @@ def test_fingerprints_match_counting_bits_one_by_one(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for r in simhash.near_duplicates(df, words=3).collect():
         assert r.fingerprint % 2**64 == simhash_of(texts[r.doc_id] or "")
+
+
+def test_few_rows_meet_under_the_hash_of_a_frequent_passage(monkeypatch):
+    """A passage in every document is sent twice by a task, and known in all others."""
+    monkeypatch.setattr(suffixes, "STEP", 4_096)
+    passage = prose(1, 40)
+    texts = [f"{prose(i + 2, 30)} {passage}".encode() for i in range(300)]
+    ids = pa.array(range(300), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts, pa.binary())], names=["id", "place", "bytes"])
+    rows = [r for found in suffixes._marked(iter([batch])) for r in found.to_pylist()]
+    assert max(Counter(slot for slot, _ in {(r["slot"], r["id"]) for r in rows}).values()) <= 3
+    flagged = {r["id"] for r in rows if r["span"] & suffixes.KNOWN}
+    assert len(flagged) >= 290
