@@ -7,7 +7,7 @@ results, and a lost executor costs no more than its own stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrel.llm import bpe, decontamination, jobs, language_id, pseudonyms, simhash
@@ -34,17 +34,19 @@ def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return found.where(kept).select("document.*")
 
 
+def row_digest() -> Column:
+    """128 bits that tell rows apart, also those that share an id."""
+    return F.struct(F.xxhash64("*").alias("a"), F.xxhash64(F.lit(1), "*").alias("b"))
+
+
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: the one with the smallest id."""
     ship_package(spark)
-    rows = docs.select(F.struct("*").alias("document"), F.xxhash64("*").alias("row"))
-    identified = rows.select(
-        F.struct(F.isnull("document.doc_id"), "document.doc_id", "row").alias("id"),
-        F.col("document.text").alias("text"),
-    )
-    found = simhash.near_duplicates(identified, "id", "text", words=3)
-    kept = found.where("id = component_id").select("id.row").distinct()
-    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_digest().alias("row"))
+    rows = docs.select(F.struct("*").alias("document"), key.alias("id"))
+    found = simhash.near_duplicates(rows.select("id", F.col("document.text").alias("text")), "id", "text", words=3)
+    kept = found.where("id = component_id").select("id").distinct()
+    return rows.join(kept, "id", "left_semi").dropDuplicates(["id"]).select("document.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
