@@ -33,7 +33,7 @@ PIECE_CHARS = 1_000_000
 #: Marks in the list of symbols: a word's end, and a symbol merged into the one before.
 END, TAKEN = -1, -2
 #: Words share an index until they have so many letters, which bounds its memory.
-MERGED_LETTERS = 500_000
+MERGED_LETTERS = 1_000_000
 
 
 def read_vocabulary(path: str) -> str:
@@ -83,7 +83,8 @@ class Codec:
         made[self._merges[:, 2]] = np.arange(len(merges))
         if (made[self._merges[:, :2]].max(axis=1) >= np.arange(len(merges))).any():
             raise ValueError("a pair comes before one of its tokens is formed")
-        self._ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self._merges.tolist())}
+        self._triples = list(map(tuple, self._merges.tolist()))
+        self._ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self._triples)}
         pairs = (self._merges[:, 0] << 32) | self._merges[:, 1]
         self._pair_order = np.argsort(pairs)
         self._pairs = pairs[self._pair_order]
@@ -190,24 +191,36 @@ class Codec:
         before = list(range(-1, len(symbols) - 1))
         active = list(positions)
         heapify(active)
+        rank_of = self._ranks.get
         while active:
             rank = heappop(active)
-            left, right, token = self._merges[rank].tolist()
-            for at in sorted(positions.pop(rank)):
+            left, right, token = self._triples[rank]
+            starts = positions.pop(rank)
+            if len(starts) > 1:
+                starts.sort()
+            for at in starts:
                 second = after[at]
                 if symbols[at] != left or symbols[second] != right:
                     continue  # an earlier merge took one of the two
-                symbols[at], symbols[second] = token, TAKEN
+                symbols[at] = token
+                symbols[second] = TAKEN
                 after[at] = third = after[second]
                 before[third] = at
+                formed = rank_of((token, symbols[third]))
+                if formed is not None:
+                    if formed in positions:
+                        positions[formed].append(at)
+                    else:
+                        positions[formed] = [at]
+                        heappush(active, formed)
                 beside = before[at]
-                for start, pair in (at, (token, symbols[third])), (beside, (symbols[beside], token)):
-                    if (formed := self._ranks.get(pair)) is not None:
-                        if formed in positions:
-                            positions[formed].append(start)
-                        else:
-                            positions[formed] = [start]
-                            heappush(active, formed)
+                formed = rank_of((symbols[beside], token))
+                if formed is not None:
+                    if formed in positions:
+                        positions[formed].append(beside)
+                    else:
+                        positions[formed] = [beside]
+                        heappush(active, formed)
         tokens = np.array(symbols)
         kept = tokens >= 0
         return np.repeat(np.arange(len(words)), sizes)[kept], tokens[kept]
