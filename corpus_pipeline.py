@@ -14,17 +14,26 @@ from quadrel.llm import bpe, decontamination, jobs, language_id, pseudonyms, sim
 from quadrel.llm.shipping import ship_package
 from quadrel.sources.storage import save_and_reload
 
+#: Documents that Spark hands to a Python worker at a time. Long texts make its default of
+#: 10,000 take hundreds of megabytes.
+DOCUMENTS_PER_BATCH = 1_000
 #: Below this probability a text's language is a guess among several.
 LEAST_CERTAINTY = 0.3
 
 
+def prepare(spark: SparkSession) -> None:
+    """Sends the package to the workers and bounds what they hold at a time."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DOCUMENTS_PER_BATCH))
+
+
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without text in any language, such as null texts and bare numbers.
 
     The model learns from the documents that name their language; if none does, only
     texts without letters go.
     """
-    ship_package(spark)
+    prepare(spark)
     model = language_id.fit(docs)
     found = docs.select(F.struct("*").alias("document"), language_id.predict("text", model).alias("p"))
     if model.languages:
@@ -41,7 +50,7 @@ def row_digest() -> Column:
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: the one with the smallest id."""
-    ship_package(spark)
+    prepare(spark)
     key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_digest().alias("row"))
     rows = docs.select(F.struct("*").alias("document"), key.alias("id"))
     found = simhash.near_duplicates(rows.select("id", F.col("document.text").alias("text")), "id", "text", words=3)
@@ -51,6 +60,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark table."""
+    prepare(spark)
     found = decontamination.matches("text", jobs.table(spark, sf_dir, "benchmark"))
     rows = docs.select(F.struct("*").alias("document"), found.alias("matches"))
     return rows.where(F.size("matches") == 0).select("document.*")
@@ -64,7 +74,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids, and the text that they decode to."""
-    ship_package(spark)
+    prepare(spark)
     words = jobs.vocabulary()
     ids = docs.select("doc_id", "lang", "source", bpe.encode("text", words).alias("token_ids"))
     return ids.withColumn("decoded", bpe.decode("token_ids", words))

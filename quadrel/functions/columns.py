@@ -28,14 +28,6 @@ def earns_credit(grade: Column | str = "grade") -> Column:
     return g.isNotNull() & (g != F.lit(FAILING_GRADE))
 
 
-def all_true(*conditions: Column) -> Column:
-    """``p AND q AND ...``."""
-    result = F.lit(True)
-    for c in conditions:
-        result = result & c
-    return result
-
-
 def term_number(year: Column | str = "year", semester: Column | str = "semester") -> Column:
     """A number that orders terms in time: later terms get larger numbers.
 

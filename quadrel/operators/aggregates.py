@@ -51,15 +51,3 @@ def rows_at_max(df: DataFrame, column: str) -> DataFrame:
 def min_max(df: DataFrame, column: str, max_name: str, min_name: str) -> DataFrame:
     """One row holding the largest and smallest value of ``column``."""
     return df.agg(F.max(column).alias(max_name), F.min(column).alias(min_name))
-
-
-def group_having(
-    df: DataFrame, keys: Sequence[str], measure, name: str, keep
-) -> DataFrame:
-    """``GROUP BY keys`` with one aggregate, keeping groups where ``keep`` holds.
-
-    ``keep`` is a function of the aggregate column, for example
-    ``lambda c: c > 85``.
-    """
-    grouped = df.groupBy(*keys).agg(measure.alias(name))
-    return grouped.where(keep(F.col(name)))
