@@ -183,7 +183,8 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             again[sent[settled]] = known[sent[settled]] = True
             twice = _remembered(twice, keys[second & ~settled], SETTLED)
             once = _remembered(once, keys[~second & ~settled], REMEMBERED)
-            slots[again] = _mixed(own.view(np.uint64)).view(np.int64)[again]
+            # These only need to be spread, for which a few bits do.
+            slots[again] = _mixed(own.view(np.uint64)).view(np.int64)[again] & ~((1 << 40) - 1)
             spans[known] |= KNOWN
             # Fewer bits of the hash are enough, and zeros take no room when moved.
             slots &= ~0xFFFF
