@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -25,7 +26,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Chunks of text kept with their tokens between batches; beyond it the store starts anew.
-REMEMBERED_CHUNKS = 200_000
+REMEMBERED_CHUNKS = 400_000
 #: Texts are encoded together until they hold so many characters.
 GROUP_CHARS = 2_000_000
 #: Texts are cut at white space into pieces of about so many characters.
@@ -33,7 +34,7 @@ PIECE_CHARS = 1_000_000
 #: Marks in the list of symbols: a word's end, and a symbol merged into the one before.
 END, TAKEN = -1, -2
 #: Words share an index until they have so many letters, which bounds its memory.
-MERGED_LETTERS = 1_000_000
+MERGED_LETTERS = 200_000
 
 
 def read_vocabulary(path: str) -> str:
@@ -84,7 +85,12 @@ class Codec:
         if (made[self._merges[:, :2]].max(axis=1) >= np.arange(len(merges))).any():
             raise ValueError("a pair comes before one of its tokens is formed")
         self._triples = list(map(tuple, self._merges.tolist()))
-        self._ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self._triples)}
+        #: For each token, the ranks of its pairs by the token that follows or goes before.
+        self._following: dict[int, dict[int, int]] = {}
+        self._leading: dict[int, dict[int, int]] = {}
+        for rank, (a, b, _) in enumerate(self._triples):
+            self._following.setdefault(a, {})[b] = rank
+            self._leading.setdefault(b, {})[a] = rank
         pairs = (self._merges[:, 0] << 32) | self._merges[:, 1]
         self._pair_order = np.argsort(pairs)
         self._pairs = pairs[self._pair_order]
@@ -186,15 +192,17 @@ class Codec:
         first[ends - 1] = self._last[letters[ends - 1]]
         first[ends] = END
         positions = self._positions(first)
-        symbols = first.tolist()
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
+        # Arrays of small integers take an eighth of the memory of lists.
+        symbols = array("i", first.astype(np.intc).tobytes())
+        after = array("i", range(1, len(symbols) + 1))
+        before = array("i", range(-1, len(symbols) - 1))
         active = list(positions)
         heapify(active)
-        rank_of = self._ranks.get
         while active:
             rank = heappop(active)
             left, right, token = self._triples[rank]
+            following = self._following.get(token, {})
+            leading = self._leading.get(token, {})
             starts = positions.pop(rank)
             if len(starts) > 1:
                 starts.sort()
@@ -206,22 +214,22 @@ class Codec:
                 symbols[second] = TAKEN
                 after[at] = third = after[second]
                 before[third] = at
-                formed = rank_of((token, symbols[third]))
-                if formed is not None:
+                if symbols[third] in following:
+                    formed = following[symbols[third]]
                     if formed in positions:
                         positions[formed].append(at)
                     else:
                         positions[formed] = [at]
                         heappush(active, formed)
                 beside = before[at]
-                formed = rank_of((symbols[beside], token))
-                if formed is not None:
+                if symbols[beside] in leading:
+                    formed = leading[symbols[beside]]
                     if formed in positions:
                         positions[formed].append(beside)
                     else:
                         positions[formed] = [beside]
                         heappush(active, formed)
-        tokens = np.array(symbols)
+        tokens = np.frombuffer(symbols, np.intc)
         kept = tokens >= 0
         return np.repeat(np.arange(len(words)), sizes)[kept], tokens[kept]
 
