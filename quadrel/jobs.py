@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from quadrel.plans import maintenance as m
-from quadrel.plans import progress
+from quadrel.plans import planning, progress
 from quadrel.plans import reports as r
 from quadrel.schemas import INSTRUCTOR, STUDENT, TABLE_NAMES
 from quadrel.plans.timetable import exam_timetable as _timetable
@@ -362,6 +362,26 @@ def academic_progress(spark, sf_dir):
     return progress.academic_progress(t.takes, t.course)
 
 
+def class_ranks(spark, sf_dir):
+    t = _t(spark, sf_dir)
+    return progress.class_ranks(t.takes, t.course)
+
+
+def issue_transcripts(spark, sf_dir):
+    t = _t(spark, sf_dir)
+    return progress.issue_transcripts(t.student, t.takes, t.course)
+
+
+def forecast_enrollment(spark, sf_dir):
+    t = _t(spark, sf_dir)
+    return planning.forecast_enrollment(t.course, t.takes)
+
+
+def release_student_records(spark, sf_dir):
+    t = _t(spark, sf_dir)
+    return planning.release_student_records(t.student, t.takes)
+
+
 def cohort_retention(spark, sf_dir):
     return progress.cohort_retention(_t(spark, sf_dir).takes)
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from quadrel.plans import progress, reports
+from quadrel.plans import planning, progress, reports
 from quadrel.schemas import TABLE_NAMES
 
 
@@ -18,7 +18,7 @@ def _parameters(report) -> dict[str, inspect.Parameter]:
 def named_reports() -> dict:
     """Every report that needs nothing but the six tables, by name."""
     found = {}
-    for module in (reports, progress):
+    for module in (reports, progress, planning):
         for name, report in inspect.getmembers(module, inspect.isfunction):
             needed = [p for p, given in _parameters(report).items() if given.default is given.empty]
             if report.__module__ == module.__name__ and needed and set(needed) <= set(TABLE_NAMES):

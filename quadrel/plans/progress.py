@@ -1,4 +1,4 @@
-"""Reports that follow students over time: progress by term, and retention by cohort."""
+"""Reports that follow students over time: progress, ranks, transcripts and retention."""
 
 from __future__ import annotations
 
@@ -28,6 +28,14 @@ def _average(points: Column, credits: Column) -> Column:
     return F.when(credits != 0, points / (10 * credits)).cast("double")
 
 
+def _graded(takes: DataFrame, course: DataFrame) -> DataFrame:
+    """Enrollments with their credits, grade points in ``tenths`` and the points' ``weight``."""
+    tenths = F.create_map(*(F.lit(x) for pair in GRADE_TENTHS.items() for x in pair))[F.col("grade")]
+    credits = course.select("course_id", "credits")
+    rows = lookup_join(enrollments(takes), credits, ["course_id"], "left", key_source=takes)
+    return rows.withColumns({"tenths": tenths, "weight": F.when(tenths.isNotNull(), F.col("credits"))})
+
+
 def academic_progress(takes: DataFrame, course: DataFrame) -> DataFrame:
     """Credits earned and grade point averages of every student, term by term.
 
@@ -40,11 +48,7 @@ def academic_progress(takes: DataFrame, course: DataFrame) -> DataFrame:
     Enrollments are added up by student and term first. The running sums then go over one
     row a term, so no task depends on how many enrollments a student has.
     """
-    tenths = F.create_map(*(F.lit(x) for pair in GRADE_TENTHS.items() for x in pair))[F.col("grade")]
-    credits = course.select("course_id", "credits")
-    rows = lookup_join(enrollments(takes), credits, ["course_id"], "left", key_source=takes)
-    rows = rows.withColumns({"tenths": tenths, "weight": F.when(tenths.isNotNull(), F.col("credits"))})
-    terms = rows.groupBy("id", "year", "semester").agg(
+    terms = _graded(takes, course).groupBy("id", "year", "semester").agg(
         F.coalesce(F.sum(F.when(earns_credit("grade"), F.col("credits"))), F.lit(0)).alias("earned"),
         F.coalesce(F.sum(F.col("tenths") * F.col("weight")), F.lit(0)).alias("points"),
         F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
@@ -65,6 +69,75 @@ def academic_progress(takes: DataFrame, course: DataFrame) -> DataFrame:
     )
 
 
+def class_ranks(takes: DataFrame, course: DataFrame) -> DataFrame:
+    """Every enrolled student's grade point average and its rank in the entry year.
+
+    ``gpa`` is the last one of :func:`academic_progress`. Equal averages share a rank. They
+    are quotients of whole numbers, which give the same double exactly where they are equal
+    (below 30 million credits a student). Students without an average have no rank.
+
+    An entry year may hold a large share of all students, so students aren't sorted. Ranks
+    are counted over the different averages of a year, which are few, and joined back.
+    """
+    students = (
+        _graded(takes, course)
+        .groupBy("id")
+        .agg(
+            F.min("year").alias("class_year"),
+            _average(F.sum(F.col("tenths") * F.col("weight")), F.sum("weight")).alias("gpa"),
+        )
+        # Null matches nothing in a join; no average is as low as -1.
+        .withColumn("place", F.coalesce("gpa", F.lit(-1.0)))
+    )
+    averages = students.groupBy("class_year", "place").agg(F.count("gpa").alias("n"))
+    year = Window.partitionBy("class_year")
+    higher = year.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = averages.select(
+        "class_year",
+        "place",
+        (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).alias("rank"),
+        F.sum("n").over(year).alias("ranked"),
+    )
+    return students.join(ranks, ["class_year", "place"]).select(
+        "id", "class_year", "gpa", F.when(F.col("gpa").isNotNull(), F.col("rank")).alias("class_rank"), "ranked"
+    )
+
+
+TERMS = (
+    "array<struct<year: int, semester: string, earned: bigint, courses: array<struct<"
+    "course_id: string, sec_id: string, title: string, credits: int, grade: string>>>>"
+)
+
+
+def issue_transcripts(student: DataFrame, takes: DataFrame, course: DataFrame) -> DataFrame:
+    """One document per student: the courses of each term in order, with credits earned.
+
+    Students without enrollments get an empty list of terms and a total of 0. Courses
+    missing from the catalog are listed without title and credits. Retaken courses are
+    listed and count each time, and a repeated row once.
+    """
+    catalog = course.select("course_id", "title", "credits")
+    rows = lookup_join(enrollments(takes), catalog, ["course_id"], "left", key_source=takes)
+    entry = F.struct("course_id", "sec_id", "title", "credits", "grade")
+    terms = rows.groupBy("id", "year", "semester").agg(
+        F.coalesce(F.sum(F.when(earns_credit("grade"), F.col("credits"))), F.lit(0)).alias("earned"),
+        F.sort_array(F.collect_list(entry)).alias("courses"),
+    )
+    place = semester_position().alias("place")
+    students = terms.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("year", place, "semester", "earned", "courses"))).alias("terms"),
+        F.sum("earned").alias("total_earned"),
+    )
+    listed = F.transform("terms", lambda t: F.struct(t.year, t.semester, t.earned, t.courses))
+    return student.join(students, "id", "left").select(
+        "id",
+        "name",
+        "dept_name",
+        F.coalesce(listed.cast(TERMS), F.array().cast(TERMS)).alias("terms"),
+        F.coalesce("total_earned", F.lit(0)).alias("total_earned"),
+    )
+
+
 def cohort_retention(takes: DataFrame) -> DataFrame:
     """How many students of each entry year are enrolled in that and every later year.
 
