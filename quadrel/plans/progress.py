@@ -76,8 +76,9 @@ def class_ranks(takes: DataFrame, course: DataFrame) -> DataFrame:
     are quotients of whole numbers, which give the same double exactly where they are equal
     (below 30 million credits a student). Students without an average have no rank.
 
-    An entry year may hold a large share of all students, so students aren't sorted. Ranks
-    are counted over the different averages of a year, which are few, and joined back.
+    An entry year may hold a large share of all students, so it is never sorted as a whole.
+    Averages are counted by thousandths first. An average's rank is the number of students
+    in higher thousandths and of those ahead of it in its own.
     """
     students = (
         _graded(takes, course)
@@ -90,14 +91,21 @@ def class_ranks(takes: DataFrame, course: DataFrame) -> DataFrame:
         .withColumn("place", F.coalesce("gpa", F.lit(-1.0)))
     )
     averages = students.groupBy("class_year", "place").agg(F.count("gpa").alias("n"))
-    year = Window.partitionBy("class_year")
-    higher = year.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = averages.select(
+    averages = averages.withColumn("band", F.floor(F.col("place") * 1000))
+    year, before = Window.partitionBy("class_year"), (Window.unboundedPreceding, -1)
+    bands = averages.groupBy("class_year", "band").agg(F.sum("n").alias("n")).select(
         "class_year",
-        "place",
-        (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).alias("rank"),
+        "band",
+        F.sum("n").over(year.orderBy(F.desc("band")).rowsBetween(*before)).alias("above"),
         F.sum("n").over(year).alias("ranked"),
     )
+    ahead = Window.partitionBy("class_year", "band").orderBy(F.desc("place")).rowsBetween(*before)
+    ranks = averages.withColumn("ahead", F.sum("n").over(ahead)).join(bands, ["class_year", "band"]).select(
+        "class_year",
+        "place",
+        (F.coalesce("above", F.lit(0)) + F.coalesce("ahead", F.lit(0)) + 1).alias("rank"),
+        "ranked",
+    )
     return students.join(ranks, ["class_year", "place"]).select(
         "id", "class_year", "gpa", F.when(F.col("gpa").isNotNull(), F.col("rank")).alias("class_rank"), "ranked"
     )
