@@ -6,7 +6,7 @@ a bound on the cosine, which is tighter the shorter the bucket's vectors are:
 
 * above one, the bucket holds nothing for the query;
 * a high bound leaves only vectors whose coordinate, where the query is largest, lies
-  near the query's own;
+  near the query's own, which is worth a look where vectors are long;
 * a low bound only leaves out vectors that are too short.
 
 What is left is multiplied out.
@@ -28,6 +28,8 @@ FIRST = 1_024
 #: From this cosine on, a single coordinate leaves out more than the length does.
 COORDINATE_COSINE = 0.5
 NO_BOUND = -(2**63)
+#: Shorter vectors are multiplied out sooner than a coordinate of each is compared.
+LONG = 512
 
 #: Room for rounding in comparisons of lengths.
 SLACK = 1e-9
@@ -95,8 +97,10 @@ def _pairs(candidates: DataFrame, asked: DataFrame) -> DataFrame:
         )
     )
     # Every block meets every part of the candidates, but only buckets within its reach.
+    # Merged, since the blocks' copies shrink so well in a shuffle that they pass for small,
+    # but no machine need hold them all.
     same_part = (buckets.dimension == blocks.dimension) & (buckets.part == blocks.part)
-    return buckets.join(blocks, same_part & (F.col("longest") >= F.col("needed") * (1 - SLACK))).select(
+    return buckets.hint("merge").join(blocks, same_part & (F.col("longest") >= F.col("needed") * (1 - SLACK))).select(
         buckets.dimension, "bucket", "block"
     )
 
@@ -121,25 +125,29 @@ def _matrix(numbers: pa.ListScalar, rows: int) -> np.ndarray:
     return numbers.values.to_numpy().reshape(rows, -1)
 
 
-def _products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact inner products; floating point is used only where it is exact too."""
-    most = float(np.abs(rows).max(initial=0)) * float(np.abs(query).max(initial=0))
-    if most * len(query) < 2**53:
-        return (rows.astype(np.float64) @ query.astype(np.float64)).astype(np.int64)
-    return rows @ query
+def _quick(rows: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as floating point if their inner products are exact in it too."""
+    most = float(np.abs(rows).max(initial=0)) * float(np.abs(queries).max(initial=0))
+    if most * rows.shape[1] < 2**53:
+        return rows.astype(np.float64), queries.astype(np.float64)
+    return rows, queries
 
 
 def _bound(first: list[tuple[int, list[int]]], k: int):
     """A score that a query's k-th result has at least, from a few long vectors."""
+    alike: dict[int, list[tuple[int, list[int]]]] = {}
+    for own, vector in first:
+        alike.setdefault(len(vector), []).append((own, vector))
+    known = {n: (np.array([i for i, _ in of]), np.array([v for _, v in of], np.int64)) for n, of in alike.items()}
 
     @F.arrow_udf("long")
     def least(ids: pa.Array, vectors: pa.Array) -> pa.Array:
         out = []
         for own, vector in zip(ids.to_pylist(), vectors):
             query = vector.values.to_numpy()
-            rows = np.array([v for i, v in first if i != own and len(v) == len(query)], np.int64)
-            scores = np.sort(_products(rows, query)) if len(rows) >= k else [NO_BOUND] * k
-            out.append(int(scores[-k]))
+            others, rows = known.get(len(query), (np.empty(0), np.empty((0, len(query)), np.int64)))
+            rows, asked = _quick(rows[others != own], query)
+            out.append(int(np.sort(rows @ asked)[-k]) if len(rows) >= k else NO_BOUND)
         return pa.array(out, pa.int64())
 
     return least
@@ -183,21 +191,15 @@ def _best(k: int):
         for batch in batches:
             for bucket, block in zip(batch.column("bucket"), batch.column("block")):
                 ids = bucket["ids"].values.to_numpy()
-                rows = _matrix(bucket["numbers"], len(ids))
-                lengths = np.linalg.norm(rows.astype(np.float64), axis=1)
-                asked = block["ids"].values.to_numpy()
-                found = [np.empty((3, 0), np.int64)]
-                for own, query, least in zip(
-                    asked, _matrix(block["numbers"], len(asked)), block["least"].values.to_numpy()
-                ):
-                    left = _in_reach(rows, lengths, query, int(least))
-                    left = left[ids[left] != own]
-                    scores = _products(rows[left], query)
-                    reached = scores >= least
-                    left, scores = left[reached], scores[reached]
-                    order = np.lexsort((ids[left], -scores))[:k]
-                    found.append(np.stack([0 * order + own, ids[left[order]], scores[order]]))
-                columns = np.concatenate(found, axis=1)
+                asked, least = block["ids"].values.to_numpy(), block["least"].values.to_numpy()
+                rows, queries = _quick(_matrix(bucket["numbers"], len(ids)), _matrix(block["numbers"], len(asked)))
+                query, row, scores = _reached(rows, queries, least)
+                other = ids[row] != asked[query]
+                query, found, scores = query[other], ids[row[other]], scores[other].astype(np.int64)
+                order = np.lexsort((found, -scores, query))
+                query = query[order]
+                first = np.arange(len(query)) - np.searchsorted(query, query) < k
+                columns = [asked[query[first]], found[order][first], scores[order][first]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c) for c in columns], names=["query_id", "vec_id", "score"]
                 )
@@ -205,6 +207,25 @@ def _best(k: int):
     return best
 
 
+def _reached(rows: np.ndarray, queries: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, row and product of every pair that reaches the query's ``least`` score."""
+    lengths = np.linalg.norm(rows.astype(np.float64), axis=1)
+    most = lengths.max(initial=0) * np.linalg.norm(queries.astype(np.float64), axis=1)
+    able = np.flatnonzero(least <= most * (1 + SLACK))
+    if rows.shape[1] < LONG:
+        scores = queries[able] @ rows.T
+        query, row = np.nonzero(scores >= least[able, None])
+        return able[query], row, scores[query, row]
+    found = [(able[:0], able[:0], queries[:0, 0])]
+    for query in able:
+        left = _in_reach(rows, lengths, queries[query], int(least[query]))
+        scores = rows[left] @ queries[query]
+        reached = scores >= least[query]
+        found.append((np.full(reached.sum(), query), left[reached], scores[reached]))
+    query, row, scores = map(np.concatenate, zip(*found))
+    return query, row, scores
+
+
 def _in_reach(rows: np.ndarray, lengths: np.ndarray, query: np.ndarray, least: int) -> np.ndarray:
     """The bucket's vectors that can score ``least`` or more."""
     length = float(np.linalg.norm(query.astype(np.float64)))

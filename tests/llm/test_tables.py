@@ -86,6 +86,29 @@ def test_top_products_match_multiplying_all(spark):
             assert found.get(own, {}) == wanted
 
 
+@pytest.mark.parametrize("dimension", [6, top_products.LONG])
+def test_every_product_that_reaches_its_bound_is_found(dimension):
+    choose = np.random.default_rng(dimension)
+    rows = choose.integers(-50, 50, (200, dimension)) * choose.integers(1, 5, (200, 1))
+    queries = np.concatenate([rows[:20] + choose.integers(-3, 3, (20, dimension)), choose.integers(-9, 9, (9, dimension))])
+    products = queries @ rows.T
+    least = np.sort(products, axis=1)[:, -3]
+    least[0] = 10**12
+    query, row, scores = top_products._reached(rows, queries, least)
+    wanted = {(q, r, products[q, r]) for q, r in zip(*np.nonzero(products >= least[:, None]))}
+    assert set(zip(query, row, scores)) == wanted and len(query) == len(wanted)
+
+
+def test_blocks_of_queries_are_never_broadcast(spark):
+    """Their copies look small once compressed, but grow with the table."""
+    vectors = spark.range(300).select("id", F.array(F.col("id"), F.lit(1)).cast("array<long>").alias("vector"))
+    found = top_products.top_products(vectors, vectors.where("id % 20 = 0"), k=3, id_column="id")
+    assert found.count() == 45
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_buckets_out_of_reach_never_meet_the_queries(spark, monkeypatch):
     monkeypatch.setattr(top_products, "BUCKET", 50)
     monkeypatch.setattr(top_products, "BLOCK", 5)
