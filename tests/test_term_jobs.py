@@ -5,6 +5,7 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 from decimal import Decimal
 from types import SimpleNamespace
@@ -82,6 +83,21 @@ def test_a_restart_loses_no_change_and_revives_no_drop(spark, scratch, monkeypat
         assert_same_rows(spark_rows(_apply(spark, f"{scratch}/in", f"{scratch}/run")), AFTER)
 
 
+@pytest.mark.parametrize("job", ["changes"])
+def test_streams_keep_no_state_that_grows_with_the_enrollments(spark, scratch, job):
+    if job == "changes":
+        _arrive(spark, f"{scratch}/in", CHANGES)
+        _apply(spark, f"{scratch}/in", f"{scratch}/run")
+    else:
+        spark.createDataFrame(BEFORE, TAKES).write.parquet(f"{scratch}/in")
+        found = enrollment_stream.section_enrollment_stream(
+            spark, f"{scratch}/in", f"{scratch}/run/counts", f"{scratch}/run/checkpoint"
+        )
+        assert sum(r.student_count for r in found.collect()) == len(BEFORE)
+    assert os.path.isdir(f"{scratch}/run/checkpoint/commits")
+    assert not os.path.exists(f"{scratch}/run/checkpoint/state")
+
+
 # ---------------------------------------------------------------- exam timetable
 
 
