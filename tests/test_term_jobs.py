@@ -83,7 +83,7 @@ def test_a_restart_loses_no_change_and_revives_no_drop(spark, scratch, monkeypat
         assert_same_rows(spark_rows(_apply(spark, f"{scratch}/in", f"{scratch}/run")), AFTER)
 
 
-@pytest.mark.parametrize("job", ["changes"])
+@pytest.mark.parametrize("job", ["changes", "counts"])
 def test_streams_keep_no_state_that_grows_with_the_enrollments(spark, scratch, job):
     if job == "changes":
         _arrive(spark, f"{scratch}/in", CHANGES)
