@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from quadrel.operators.joins import keyed_join, lookup_join
 
 
+def distinct_rows(df: DataFrame, *by: str) -> DataFrame:
+    """Distinct rows of a large table in which few rows repeat, dealt to tasks by ``by``.
+
+    Plain ``distinct`` first gathers the different rows of each input file's part in
+    memory, which is nearly all of them here.  Dealing the rows out first leaves each
+    task one partition's rows.  Steps that group by ``by`` afterwards move nothing
+    again.  By default rows are dealt by all columns.
+    """
+    return df.repartition(*(by or df.columns)).distinct()
+
+
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct rows of ``left`` that do not occur in ``right`` (``EXCEPT``).
 

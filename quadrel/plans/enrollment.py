@@ -8,12 +8,10 @@
   not failing.
 * **section enrollment**: distinct enrollments counted per section key.
 
-Copies are removed by ``distinct``, which Spark runs partly in every map task
-before the shuffle, so the shuffle carries at most one row per key and task:
-even a row delivered so often that its copies are a large share of the table
-costs no more than any other.  Counts and sums likewise use partial (map-side)
-aggregation, so a section or course with a large share of all enrollments is
-no slower than a small one.  Joins to the course catalog go through
+Enrollments are dealt to tasks by student before copies are removed, so no task holds
+more than its share of them, and sums by student need no further shuffle.  Counts and
+sums use partial (map-side) aggregation, so a section or course with a large share of all
+enrollments is no slower than a small one.  Joins to the course catalog go through
 :func:`quadrel.operators.joins.lookup_join`, which broadcasts the catalog
 only after measuring it.
 """
@@ -25,17 +23,18 @@ from pyspark.sql import functions as F
 
 from quadrel.functions.columns import earns_credit
 from quadrel.operators.joins import lookup_join
+from quadrel.operators.setops import distinct_rows
 from quadrel.schemas import ENROLLMENT_KEY, SECTION_KEY
 
 
 def enrollments(takes: DataFrame) -> DataFrame:
     """Distinct enrollment rows, all six columns."""
-    return takes.distinct()
+    return distinct_rows(takes, "id")
 
 
 def enrollment_keys(takes: DataFrame) -> DataFrame:
     """Distinct enrollment keys (student and section), without the grade."""
-    return takes.select(*ENROLLMENT_KEY).distinct()
+    return distinct_rows(takes.select(*ENROLLMENT_KEY), "id")
 
 
 def teaching_assignments(teaches: DataFrame) -> DataFrame:
