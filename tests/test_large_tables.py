@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from quadrel import jobs
+from quadrel.sources.loading import typed
+from quadrel.sources.tables import read_raw
 
 REPORTS = [
     "graded_enrollments_per_year",
@@ -27,3 +29,7 @@ def _gathers_before_shuffle(df) -> bool:
 @pytest.mark.parametrize("name", REPORTS)
 def test_enrollments_are_dealt_out_before_copies_are_removed(spark, sf0001, name):
     assert not _gathers_before_shuffle(getattr(jobs, name)(spark, sf0001))
+
+
+def test_loaded_enrollments_are_dealt_out_before_copies_are_removed(spark, sf0001):
+    assert not _gathers_before_shuffle(typed(read_raw(spark, sf0001, "takes"), "takes"))
