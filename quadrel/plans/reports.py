@@ -209,7 +209,7 @@ def popular_courses(takes: DataFrame, threshold: int = 35) -> DataFrame:
 
 def repeated_enrollments(takes: DataFrame) -> DataFrame:
     """Enrollment keys delivered more than once, with their number of copies."""
-    counts = takes.groupBy(*ENROLLMENT_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    counts = takes.repartition("id").groupBy(*ENROLLMENT_KEY).agg(F.count(F.lit(1)).alias("copies"))
     return counts.where(F.col("copies") > F.lit(1))
 
 

@@ -10,6 +10,7 @@ from quadrel.sources.tables import read_raw
 
 REPORTS = [
     "graded_enrollments_per_year",
+    "repeated_enrollments",
 ]
 
 
