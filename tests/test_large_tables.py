@@ -12,6 +12,7 @@ REPORTS = [
     "graded_enrollments_per_year",
     "repeated_enrollments",
     "retakes_after_pass",
+    "forecast_enrollment",
 ]
 
 
