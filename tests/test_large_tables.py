@@ -13,6 +13,7 @@ REPORTS = [
     "repeated_enrollments",
     "retakes_after_pass",
     "forecast_enrollment",
+    "passing_enrollments",
 ]
 
 
