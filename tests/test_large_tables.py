@@ -14,6 +14,7 @@ REPORTS = [
     "retakes_after_pass",
     "forecast_enrollment",
     "passing_enrollments",
+    "enrollments_per_year",
 ]
 
 
