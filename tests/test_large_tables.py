@@ -15,6 +15,7 @@ REPORTS = [
     "forecast_enrollment",
     "passing_enrollments",
     "enrollments_per_year",
+    "grade_distribution",
 ]
 
 
