@@ -16,6 +16,7 @@ REPORTS = [
     "passing_enrollments",
     "enrollments_per_year",
     "grade_distribution",
+    "enrollments_with_sections",
 ]
 
 
