@@ -17,6 +17,7 @@ REPORTS = [
     "enrollments_per_year",
     "grade_distribution",
     "enrollments_with_sections",
+    "release_student_records",
 ]
 
 
