@@ -18,6 +18,7 @@ REPORTS = [
     "grade_distribution",
     "enrollments_with_sections",
     "release_student_records",
+    "graded_enrollments",
 ]
 
 
