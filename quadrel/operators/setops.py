@@ -9,16 +9,35 @@ from pyspark.sql import functions as F
 
 from quadrel.operators.joins import keyed_join, lookup_join
 
+#: Rows that a task gets on average where it has to hold or sort them.
+TASK_ROWS = 1_000_000
+
+
+def dealt(df: DataFrame, *by: str, ranges: bool = False) -> DataFrame:
+    """``df`` dealt to tasks by ``by``, to as many more tasks as it has more rows.
+
+    With ``ranges`` each task gets a range of ``by``, else the rows are dealt by a hash.
+
+    A task that holds or sorts its share then needs the same memory for a table of any
+    size, and doesn't spill.  The rows are counted first, which reads few columns or none.
+    """
+    deal = df.repartitionByRange if ranges else df.repartition
+    tasks = -(-df.count() // TASK_ROWS)
+    if tasks <= 1:
+        return deal(*by)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return deal(max(tasks, partitions), *by)
+
 
 def distinct_rows(df: DataFrame, *by: str) -> DataFrame:
     """Distinct rows of a large table in which few rows repeat, dealt to tasks by ``by``.
 
     Plain ``distinct`` first gathers the different rows of each input file's part in
-    memory, which is nearly all of them here.  Dealing the rows out first leaves each
-    task one partition's rows.  Steps that group by ``by`` afterwards move nothing
-    again.  By default rows are dealt by all columns.
+    memory, which is nearly all of them here.  Dealing the rows out first (see
+    :func:`dealt`) leaves each task a bounded share of them.  Steps that group by ``by``
+    afterwards move nothing again.  By default rows are dealt by all columns.
     """
-    return df.repartition(*(by or df.columns)).distinct()
+    return dealt(df, *(by or df.columns)).distinct()
 
 
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quadrel import jobs
+from quadrel.operators import setops
 from quadrel.sources.loading import typed
 from quadrel.sources.tables import read_raw
 
@@ -42,3 +45,17 @@ def test_enrollments_are_dealt_out_before_copies_are_removed(spark, sf0001, name
 
 def test_loaded_enrollments_are_dealt_out_before_copies_are_removed(spark, sf0001):
     assert not _gathers_before_shuffle(typed(read_raw(spark, sf0001, "takes"), "takes"))
+
+
+#: Reports whose tasks must not grow with the table.
+BOUNDED = [
+    "retakes_after_pass",
+]
+
+
+@pytest.mark.parametrize("name", BOUNDED)
+def test_larger_tables_are_dealt_to_more_tasks(spark, sf0001, name, monkeypatch):
+    monkeypatch.setattr(setops, "TASK_ROWS", 100)
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert dealt and min(map(int, dealt)) > 8
