@@ -129,6 +129,14 @@ def test_timetable_keeps_both_laws(spark, scratch, block_sections):
     assert timetable.exam_timetable(spark, takes.limit(0), f"{scratch}/none").collect() == []
 
 
+def test_timetable_takes_few_turns_for_many_sections(spark, scratch):
+    takes = spark.range(5_000).selectExpr(
+        "CAST(id AS string) AS id", "CAST(id AS string) AS course_id", "'1' AS sec_id", "'Fall' AS semester", "2009 AS year", "'A' AS grade"
+    )
+    assert timetable.exam_timetable(spark, takes, f"{scratch}/run").count() == 5_000
+    assert len(os.listdir(f"{scratch}/run/slots")) == 1
+
+
 # ---------------------------------------------------------------- loads that check references
 
 
