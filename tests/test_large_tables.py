@@ -8,7 +8,7 @@ import pytest
 
 from quadrel import jobs
 from quadrel.operators import setops
-from quadrel.sources.loading import typed
+from quadrel.sources.loading import prepared, typed
 from quadrel.sources.tables import read_raw
 
 REPORTS = [
@@ -66,3 +66,8 @@ def test_larger_tables_are_dealt_to_more_tasks(spark, sf0001, name, monkeypatch)
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     dealt = re.findall(r"hashpartitioning\(id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
     assert dealt and min(map(int, dealt)) > 8
+
+
+def test_a_load_moves_enrollments_once(spark, sf0001):
+    plan = prepared(read_raw(spark, sf0001, "takes"), "takes")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
