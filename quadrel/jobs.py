@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from quadrel.plans import maintenance as m
 from quadrel.plans import planning, progress
 from quadrel.plans import reports as r
+from quadrel.plans.enrollment import section_counts
 from quadrel.schemas import INSTRUCTOR, STUDENT, TABLE_NAMES
 from quadrel.plans.timetable import exam_timetable as _timetable
 from quadrel.sources import constraints, loading
@@ -577,6 +578,8 @@ def hand_in_run(spark, sf_dir, run_dir: str | None = None):
     """
     t = _t(spark, sf_dir)
     run_dir = run_dir or new_location(spark, "hand_in_run")
+    # Six tasks ask for section sizes, so the sections are counted once.
+    counted = stored_step(spark, f"{run_dir}/section_counts", lambda: section_counts(t.takes))
     reads = [
         ("1", "instructors_in_department", lambda: r.instructors_in_department(t.instructor)),
         ("2", "courses_by_credits", lambda: r.courses_by_credits(t.course)),
@@ -586,12 +589,12 @@ def hand_in_run(spark, sf_dir, run_dir: str | None = None):
         ("6", "students_with_grade", lambda: r.students_with_grade(t.student, t.takes, t.course)),
         ("7", "idle_instructor_ids", lambda: r.idle_instructor_ids(t.instructor, t.teaches)),
         ("8", "idle_instructors", lambda: r.idle_instructors(t.instructor, t.teaches)),
-        ("9", "section_enrollment", lambda: r.section_enrollment(t.takes)),
-        ("10A", "enrollment_range", lambda: r.enrollment_range(t.takes)),
-        ("10B", "enrollment_range", lambda: r.enrollment_range(t.takes)),
-        ("11A", "fullest_sections", lambda: r.fullest_sections(t.takes)),
-        ("11B", "fullest_sections", lambda: r.fullest_sections(t.takes)),
-        ("12", "enrollment_range_all", lambda: r.enrollment_range_all(t.course_section, t.takes)),
+        ("9", "section_enrollment", lambda: r.year_enrollment(counted)),
+        ("10A", "enrollment_range", lambda: r.count_range(counted)),
+        ("10B", "enrollment_range", lambda: r.count_range(counted)),
+        ("11A", "fullest_sections", lambda: r.highest_counts(counted)),
+        ("11B", "fullest_sections", lambda: r.highest_counts(counted)),
+        ("12", "enrollment_range_all", lambda: r.count_range_all(t.course_section, counted)),
         ("13", "instructor_sections", lambda: r.instructor_sections(t.teaches)),
         ("14", "instructors_teaching_all",
          lambda: r.instructors_teaching_all(t.instructor, t.teaches, t.course)),

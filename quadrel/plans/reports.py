@@ -402,13 +402,22 @@ def students_in_every_department(
 
 def section_enrollment(takes: DataFrame, year: int = 2009) -> DataFrame:
     """Enrollment of each non-empty section of ``year``, by course and section."""
-    counts = section_counts(takes.where(F.col("year") == F.lit(year)))
-    return sort_rows(counts, "course_id", "sec_id", "semester")
+    return year_enrollment(section_counts(takes.where(F.col("year") == F.lit(year))), year)
+
+
+def year_enrollment(counts: DataFrame, year: int = 2009) -> DataFrame:
+    """:func:`section_enrollment` from the ``counts`` of all sections."""
+    return sort_rows(counts.where(F.col("year") == F.lit(year)), "course_id", "sec_id", "semester")
 
 
 def enrollment_range(takes: DataFrame) -> DataFrame:
     """Largest and smallest enrollment over sections with at least one student."""
-    return min_max(section_counts(takes, "n"), "n", "max", "min")
+    return count_range(section_counts(takes))
+
+
+def count_range(counts: DataFrame) -> DataFrame:
+    """:func:`enrollment_range` from the ``counts`` of all sections."""
+    return min_max(counts, "student_count", "max", "min")
 
 
 def enrollment_range_per_year(takes: DataFrame) -> DataFrame:
@@ -420,7 +429,12 @@ def enrollment_range_per_year(takes: DataFrame) -> DataFrame:
 
 def fullest_sections(takes: DataFrame) -> DataFrame:
     """All sections tied for the largest enrollment."""
-    return rows_at_max(section_counts(takes, "enrollment_count"), "enrollment_count")
+    return highest_counts(section_counts(takes))
+
+
+def highest_counts(counts: DataFrame) -> DataFrame:
+    """:func:`fullest_sections` from the ``counts`` of all sections."""
+    return rows_at_max(counts.withColumnRenamed("student_count", "enrollment_count"), "enrollment_count")
 
 
 def section_size_histogram(takes: DataFrame) -> DataFrame:
@@ -434,8 +448,12 @@ def section_size_histogram(takes: DataFrame) -> DataFrame:
 
 def section_enrollment_all(course_section: DataFrame, takes: DataFrame) -> DataFrame:
     """Every catalog section with its enrollment, empty sections as 0."""
+    return with_counts(course_section, section_counts(takes))
+
+
+def with_counts(course_section: DataFrame, counts: DataFrame) -> DataFrame:
+    """:func:`section_enrollment_all` from the ``counts`` of all sections."""
     sections = course_section.select(*SECTION_KEY)
-    counts = section_counts(takes)
     joined = keyed_join(sections, counts, list(SECTION_KEY), "left")
     return joined.select(
         *SECTION_KEY, coalesce_default("student_count", 0).cast("bigint").alias("student_count")
@@ -454,11 +472,13 @@ def year_sections_with_enrollment(
 
 def enrollment_range_all(course_section: DataFrame, takes: DataFrame) -> DataFrame:
     """Largest and smallest enrollment over all catalog sections, empty ones as 0."""
+    return count_range_all(course_section, section_counts(takes))
+
+
+def count_range_all(course_section: DataFrame, counts: DataFrame) -> DataFrame:
+    """:func:`enrollment_range_all` from the ``counts`` of all sections."""
     return min_max(
-        section_enrollment_all(course_section, takes),
-        "student_count",
-        "max_enrollment",
-        "min_enrollment",
+        with_counts(course_section, counts), "student_count", "max_enrollment", "min_enrollment"
     )
 
 

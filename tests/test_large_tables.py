@@ -8,8 +8,11 @@ import pytest
 
 from quadrel import jobs
 from quadrel.operators import setops
+from quadrel.plans import reports
 from quadrel.sources.loading import prepared, typed
-from quadrel.sources.tables import read_raw
+from quadrel.sources.storage import latest_version
+from quadrel.sources.tables import Tables, read_raw
+from tests.helpers import assert_same_rows, spark_rows
 
 REPORTS = [
     "graded_enrollments_per_year",
@@ -71,3 +74,18 @@ def test_larger_tables_are_dealt_to_more_tasks(spark, sf0001, name, monkeypatch)
 def test_a_load_moves_enrollments_once(spark, sf0001):
     plan = prepared(read_raw(spark, sf0001, "takes"), "takes")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_hand_in_run_counts_sections_once(spark, sf0001, scratch):
+    jobs.hand_in_run(spark, sf0001, f"{scratch}/run")
+    stored = lambda name: spark.read.parquet(latest_version(spark, f"{scratch}/run/{name}"))
+    takes, sections = Tables(spark, sf0001).takes, Tables(spark, sf0001).course_section
+    assert stored("section_counts").count() == takes.select("course_id", "sec_id", "semester", "year").distinct().count()
+    for name, expected in {
+        "section_enrollment": reports.section_enrollment(takes),
+        "enrollment_range": reports.enrollment_range(takes),
+        "fullest_sections": reports.fullest_sections(takes),
+        "enrollment_range_all": reports.enrollment_range_all(sections, takes),
+    }.items():
+        assert stored(name).columns == expected.columns
+        assert_same_rows(spark_rows(stored(name)), spark_rows(expected))
