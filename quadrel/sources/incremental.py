@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrel.operators.joins import keyed_join
+from quadrel.operators.setops import distinct_rows
 from quadrel.schemas import ENROLLMENT_KEY, TAKES
 from quadrel.sources.loading import PARTITION_COLUMNS, laid_out
 from quadrel.sources.storage import read_written
@@ -28,10 +29,10 @@ def new_enrollments(table: DataFrame, batch: DataFrame) -> DataFrame:
     dozen at most, are read first and become a filter on the table's partitions,
     so only those years are scanned.
     """
-    rows = batch.select(*TAKES.fieldNames()).distinct()
+    rows = distinct_rows(batch.select(*TAKES.fieldNames()), *ENROLLMENT_KEY)
     years = [row["year"] for row in batch.select("year").distinct().collect()]
     present = table.select(*ENROLLMENT_KEY).where(F.col("year").isin(years))
-    return keyed_join(rows, present.distinct(), list(ENROLLMENT_KEY), "left_anti")
+    return keyed_join(rows, present, list(ENROLLMENT_KEY), "left_anti")
 
 
 def append_enrollments(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
@@ -40,6 +41,6 @@ def append_enrollments(spark: SparkSession, table_path: str, batch: DataFrame) -
     Returns the grown table, read back from storage.
     """
     table = read_written(spark, table_path, TAKES)
-    added = laid_out(new_enrollments(table, batch), "takes")
+    added = laid_out(new_enrollments(table, batch), "takes", source=batch)
     added.write.mode("append").partitionBy(*PARTITION_COLUMNS["takes"]).parquet(table_path)
     return read_written(spark, table_path, TAKES)

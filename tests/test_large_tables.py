@@ -9,6 +9,7 @@ import pytest
 from quadrel import jobs
 from quadrel.operators import setops
 from quadrel.plans import reports
+from quadrel.sources.incremental import new_enrollments
 from quadrel.sources.loading import prepared, typed
 from quadrel.sources.storage import latest_version
 from quadrel.sources.tables import Tables, read_raw
@@ -89,3 +90,10 @@ def test_hand_in_run_counts_sections_once(spark, sf0001, scratch):
     }.items():
         assert stored(name).columns == expected.columns
         assert_same_rows(spark_rows(stored(name)), spark_rows(expected))
+
+
+def test_a_large_batch_is_dealt_to_more_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(setops, "TASK_ROWS", 100)
+    takes = read_raw(spark, sf0001, "takes")
+    plan = new_enrollments(takes.where("year < 2010"), takes)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
