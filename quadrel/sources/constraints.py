@@ -11,7 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrel.operators.joins import match_flag
+from quadrel.operators.joins import anti_join, lookup_join, match_flag
+from quadrel.operators.setops import dealt
 from quadrel.schemas import SCHEMAS, SECTION_KEY, TABLE_NAMES
 from quadrel.sources.loading import PARTITION_COLUMNS, laid_out, loaded_path, read_loaded
 from quadrel.sources.storage import read_written, write_new
@@ -65,11 +66,23 @@ def _checked(spark: SparkSession, table: DataFrame, name: str, out_root: str) ->
     """
     columns = SCHEMAS[name].fieldNames()
     typed = table.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields))
-    rows = typed.groupBy(*columns).agg(F.count("*").alias("copies"))
+    # Enrollments are dealt out by student, where the join with students needs them.
+    by_student = "student" in REFERENCES.get(name, {})
+    rows = (dealt(typed, "id") if by_student else typed).groupBy(*columns).agg(F.count("*").alias("copies"))
     reasons = []
     for parent, key in REFERENCES.get(name, {}).items():
         known = read_loaded(spark, f"{out_root}/loaded", parent)
-        rows = match_flag(rows, known, key, f"_{parent}", key_source=typed)
+        if parent == "course_section":
+            # Few sections are unknown: those are looked up, so that the rows stay in place.
+            unknown = anti_join(typed.select(*key).dropna().distinct(), known, key, left_unique=True)
+            path = write_new(unknown.withColumn("_unknown", F.lit(True)), f"{out_root}/unknown/{name}")
+            rows = lookup_join(rows, read_written(spark, path), key, "left", key_source=typed)
+            given = F.lit(True)
+            for column in key:
+                given = given & F.col(column).isNotNull()
+            reasons.append(F.when(~given | F.col("_unknown").isNotNull(), parent))
+            continue
+        rows = match_flag(rows, known, key, f"_{parent}", left_unique=parent == "student", key_source=typed)
         reasons.append(F.when(~F.col(f"_{parent}"), parent))
     broken = F.array_compact(F.array(*reasons)).cast("array<string>")
     path = write_new(rows.select(*columns, "copies", broken.alias("reasons")), f"{out_root}/checked/{name}")

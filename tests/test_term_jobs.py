@@ -288,3 +288,17 @@ def test_retention_has_a_row_for_every_later_year(spark):
         (2001, 2001, 2, 2, 1.0), (2001, 2003, 2, 1, 0.5), (2001, 2005, 2, 0, 0.0),
         (2003, 2003, 1, 1, 1.0), (2003, 2005, 1, 0, 0.0), (2005, 2005, 1, 1, 1.0),
     }
+
+
+def test_only_unknown_sections_are_looked_up(spark, scratch):
+    sections = [("1", "1", "Fall", 2009), ("1", "2", "Fall", 2009)]
+    given = tables(
+        spark,
+        student=[("a", "A", None, 0)],
+        course=[("1", "One", None, 3)],
+        course_section=sections[:1],
+        takes=[("a", *s, None) for s in sections] + [("a", None, "1", "Fall", 2009, None)],
+    )
+    load_with_constraints(spark, given, f"{scratch}/out")
+    assert [tuple(r)[:4] for r in spark.read.parquet(f"{scratch}/out/unknown/takes").collect()] == sections[1:]
+    assert spark.read.parquet(f"{scratch}/out/rejected/takes").count() == 2
