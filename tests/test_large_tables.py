@@ -61,6 +61,7 @@ BOUNDED = [
     "enrollments_with_sections",
     "release_student_records",
     "graded_enrollments",
+    "issue_transcripts",
 ]
 
 
