@@ -62,6 +62,7 @@ BOUNDED = [
     "release_student_records",
     "graded_enrollments",
     "issue_transcripts",
+    "course_histories",
 ]
 
 
