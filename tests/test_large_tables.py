@@ -7,7 +7,7 @@ import re
 import pytest
 
 from quadrel import jobs
-from quadrel.operators import setops
+from quadrel.operators import joins, setops
 from quadrel.plans import reports
 from quadrel.sources.incremental import new_enrollments
 from quadrel.sources.loading import prepared, typed
@@ -99,3 +99,23 @@ def test_a_large_batch_is_dealt_to_more_tasks(spark, sf0001, monkeypatch):
     takes = read_raw(spark, sf0001, "takes")
     plan = new_enrollments(takes.where("year < 2010"), takes)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("task_rows", [100, 1_000])
+def test_joins_of_larger_tables_are_dealt_to_more_tasks(spark, sf0001, monkeypatch, task_rows):
+    expected = spark_rows(jobs.enrollments_with_sections(spark, sf0001))
+    monkeypatch.setattr(setops, "TASK_ROWS", task_rows)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = jobs.enrollments_with_sections(spark, sf0001)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(spark_rows(joined), expected)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan
+    sides = [line for line in plan.splitlines() if "Exchange hashpartitioning(course_id" in line]
+    tasks = -(-read_raw(spark, sf0001, "takes").count() // task_rows)
+    dealt = [line for line in sides if f", {tasks})" in line]
+    assert tasks > 8 and len(dealt) == 2, plan
